@@ -53,8 +53,8 @@ def parse_day_month_or_iso_date(c: str | Column) -> Column:
     else is null.
     """
     t = trim_unicode(col_(c))
-    dmy = F.when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(t, F.lit("dd-MM-yyyy")))
-    iso = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    dmy = F.when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(t, "dd-MM-yyyy"))
+    iso = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
     return F.coalesce(dmy, iso)
 
 

@@ -81,7 +81,7 @@ def train_rolling_models(spark: SparkSession, root: str, n: int = TRAIN_SESSIONS
         linear_score("intercept", "coefficients", F.col("__last_row")).alias("fitted_last"),
     )
     if store:
-        out_root = out_root or output_root(spark)
+        out_root = out_root or output_root(spark, root)
         out = out.checkpoint()
         _store_models(out, out_root, "rolling", horizon=0)
     return out
@@ -125,7 +125,7 @@ def predict_latest_close(spark: SparkSession, root: str, as_of: str | _dt.date |
         round_half_up(score, 2).alias("predicted_close"),
     )
     if store:
-        out_root = out_root or output_root(spark)
+        out_root = out_root or output_root(spark, root)
         path = os.path.join(out_root, "predictions")
         write_run_partition(out.withColumn("run_date", F.lit(day)), path)
         out = (read_stored(spark, path).where(F.col("run_date") == F.lit(day))
@@ -154,7 +154,7 @@ def _holdout(spark: SparkSession, root: str, cutoff: str | _dt.date, horizon: in
                              min_rows=MIN_TRAIN_ROWS, where=is_train,
                              extra={"last_date": F.max(F.when(is_train, F.col("label_date")))})
     if store:
-        out_root = out_root or output_root(spark)
+        out_root = out_root or output_root(spark, root)
         models = models.checkpoint()
         _store_models(models, out_root, model_set, horizon=horizon)
     test = rows.where(F.col("label_date") > cut)
@@ -301,7 +301,7 @@ def forecast_last_session(spark: SparkSession, root: str, n: int = TRAIN_SESSION
         F.col("__held_row.close").alias("actual_close"),
     ).withColumn("abs_error", F.abs(F.col("predicted_close") - F.col("actual_close")))
     if store:
-        out_root = out_root or output_root(spark)
+        out_root = out_root or output_root(spark, root)
         out = out.checkpoint()
         _store_models(out, out_root, "last_session", horizon=0)
         run = out.withColumn("run_date", F.col("prediction_date"))

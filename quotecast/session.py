@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,13 +55,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_root(spark: SparkSession) -> str:
+def output_root(spark: SparkSession, tables: str | None = None) -> str:
     """Root folder for stored outputs: the configured one, else a folder
-    below the shared checkpoint directory."""
-    root = spark.conf.get(OUTPUT_ROOT_CONF, None)
-    if root:
-        return root
-    return os.path.join(checkpoint_dir(spark), "quotecast-output")
+    below the shared checkpoint directory.
+
+    With ``tables`` (the root of the landed tables a job reads) the outputs
+    of different data sets are kept apart.
+    """
+    base = spark.conf.get(OUTPUT_ROOT_CONF, None) or os.path.join(checkpoint_dir(spark),
+                                                                  "quotecast-output")
+    if tables:
+        label = re.sub(r"[^A-Za-z0-9_.-]+", "_", tables.strip("/")) or "root"
+        return os.path.join(base, label)
+    return base
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -57,3 +57,11 @@ def append_log(df: DataFrame, path: str) -> str:
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table written by one of the writers above."""
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table exists, through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

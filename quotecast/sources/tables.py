@@ -76,7 +76,7 @@ def read_bar_history_csv(spark: SparkSession, path: str, symbol: str,
         elif field.name == "loaded_at":
             cols.append(F.to_timestamp(F.lit(loaded_at)).alias("loaded_at"))
         elif field.name == "trading_date":
-            cols.append(F.try_to_date(F.col("trading_date").cast("string"), F.lit("yyyy-MM-dd"))
+            cols.append(F.try_to_date(F.col("trading_date").cast("string"), "yyyy-MM-dd")
                         .alias("trading_date"))
         elif field.name in df.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
