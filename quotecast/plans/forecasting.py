@@ -66,7 +66,18 @@ def train_rolling_models(spark: SparkSession, root: str, n: int = TRAIN_SESSIONS
     value on the newest training row.  With ``out_root`` each symbol's model
     replaces its stored predecessor; other symbols' models stay.
     """
-    feats = add_bar_features(history(spark, root), lags=None)
+    out = rolling_models(history(spark, root), n)
+    if store:
+        out_root = out_root or output_root(spark, root)
+        out = out.checkpoint()
+        _store_models(out, out_root, "rolling", horizon=0)
+    return out
+
+
+def rolling_models(bars: DataFrame, n: int = TRAIN_SESSIONS) -> DataFrame:
+    """The six-feature same-session models of a bar history (one row per
+    (symbol, trading_date)); see ``train_rolling_models``."""
+    feats = add_bar_features(bars, lags=None)
     complete = feats.where(all_present(SIX_FEATURES + ["pct_change"]))
     train = complete.withColumn("__rn", F.row_number().over(_newest_first())).where(F.col("__rn") <= n)
     last_row = F.max_by(F.array(*[F.col(c) for c in SIX_FEATURES]), F.col("trading_date"))
@@ -75,16 +86,11 @@ def train_rolling_models(spark: SparkSession, root: str, n: int = TRAIN_SESSIONS
         "last_date": F.max("trading_date"),
         "__last_row": last_row,
     })
-    out = models.select(
+    return models.select(
         "symbol", "train_rows", "first_date", "last_date", "feature_names", "intercept",
         "coefficients",
         linear_score("intercept", "coefficients", F.col("__last_row")).alias("fitted_last"),
     )
-    if store:
-        out_root = out_root or output_root(spark, root)
-        out = out.checkpoint()
-        _store_models(out, out_root, "rolling", horizon=0)
-    return out
 
 
 def _score_by_name(features: list[str]):
@@ -95,6 +101,32 @@ def _score_by_name(features: list[str]):
     return named
 
 
+SCORING_FEATURES = ["open", "high", "low", "close", "prev_close", "change", "pct_change", "lagged_avg"]
+
+
+def score_latest(bars: DataFrame, models: DataFrame, day: _dt.date) -> DataFrame:
+    """Score each symbol's newest complete bar with its model (one row per
+    symbol: model_id, feature_names, coefficients, intercept), dated ``day``.
+
+    Coefficients are matched to features by name; the value is rounded
+    half-up to 2 places and is null for an unusable model.
+    """
+    feats = add_bar_features(bars, lags=DEFAULT_LAGS)
+    complete = feats.where(all_present(SCORING_FEATURES))
+    newest = (complete.groupBy("symbol")
+              .agg(F.max(F.struct("trading_date", *SCORING_FEATURES)).alias("r"))
+              .select("symbol", F.col("r.trading_date").alias("feature_date"),
+                      *[F.col(f"r.{c}").alias(c) for c in SCORING_FEATURES]))
+    joined = newest.join(models, "symbol")
+    values = _score_by_name(SCORING_FEATURES)
+    score = F.when(F.size("coefficients") == F.size("feature_names"),
+                   F.col("intercept") + dot("coefficients", values))
+    return joined.select(
+        "symbol", F.lit(day).alias("prediction_date"), "feature_date", "model_id",
+        round_half_up(score, 2).alias("predicted_close"),
+    )
+
+
 def predict_latest_close(spark: SparkSession, root: str, as_of: str | _dt.date | None = None,
                          store: bool = True, out_root: str | None = None) -> DataFrame:
     """Score each symbol's newest complete bar on or before ``as_of`` with its
@@ -107,23 +139,8 @@ def predict_latest_close(spark: SparkSession, root: str, as_of: str | _dt.date |
     dated on the newest session in the bar table.
     """
     day = as_date(as_of) if as_of is not None else newest_session(spark, root)
-    feats = add_bar_features(history(spark, root, through=day), lags=DEFAULT_LAGS)
-    needed = ["open", "high", "low", "close", "prev_close", "change", "pct_change", "lagged_avg"]
-    complete = feats.where(all_present(needed))
-    newest = (complete.groupBy("symbol")
-              .agg(F.max(F.struct("trading_date", *needed)).alias("r"))
-              .select("symbol", F.col("r.trading_date").alias("feature_date"),
-                      *[F.col(f"r.{c}").alias(c) for c in needed]))
     models = read_table(spark, root, "linear_models").where(utc_date("trained_at") <= F.lit(day))
-    models = current_models(models)
-    joined = newest.join(models, "symbol")
-    values = _score_by_name(needed)
-    score = F.when(F.size("coefficients") == F.size("feature_names"),
-                   F.col("intercept") + dot("coefficients", values))
-    out = joined.select(
-        "symbol", F.lit(day).alias("prediction_date"), "feature_date", "model_id",
-        round_half_up(score, 2).alias("predicted_close"),
-    )
+    out = score_latest(history(spark, root, through=day), current_models(models), day)
     if store:
         out_root = out_root or output_root(spark, root)
         path = os.path.join(out_root, "predictions")
