@@ -139,19 +139,67 @@ def linear_score(intercept: str | Column, coefficients: str | Column,
     return F.when(F.size(ccol) == F.size(values), icol + dot(ccol, values))
 
 
-def rolling_ols(df: DataFrame, features: list[str], label: str, window: Window,
+def trailing_moments(df: DataFrame, features: list[str], label: str, n: int,
+                     key: str = "symbol", order: str = "trading_date") -> DataFrame:
+    """Add the moments of the ``n`` rows before each row of a key's ordered
+    series: __n (rows with every value present), means and population
+    covariances, under the names ``solve_moments`` reads.
+
+    Frame sums are differences of running sums (a running sum is one pass;
+    ``lag`` reads the value ``n`` rows back), so the cost per row does not
+    grow with ``n``.  Values are first centred on their key's mean, which
+    keeps the running sums of products small and the differences precise.
+    """
+    w_key = Window.partitionBy(key)
+    w_ord = Window.partitionBy(key).orderBy(order)
+    w_run = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    names = list(features) + [label]
+    ok = F.lit(True)
+    for c in names:
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    staged = df.withColumn("__ok", ok)
+    shifts = {f"__s{i}": F.avg(F.when(F.col("__ok"), F.col(c))).over(w_key)
+              for i, c in enumerate(names)}
+    staged = staged.withColumns(shifts)
+    centred = [F.when(F.col("__ok"), F.col(c) - F.col(f"__s{i}")) for i, c in enumerate(names)]
+    k = len(features)
+    terms = {"__q": F.when(F.col("__ok"), 1).otherwise(0)}
+    for i in range(k + 1):
+        terms[f"__q{i}"] = F.coalesce(centred[i], F.lit(0.0))
+        for j in range(i, k + 1):
+            terms[f"__q{i}_{j}"] = F.coalesce(centred[i] * centred[j], F.lit(0.0))
+    staged = staged.withColumns({name: F.sum(expr).over(w_run) for name, expr in terms.items()})
+
+    def frame(name: str) -> Column:
+        return (F.lag(F.col(name), 1, 0).over(w_ord) - F.lag(F.col(name), n + 1, 0).over(w_ord))
+
+    staged = staged.withColumns({f"__f{name[3:]}": frame(name) for name in terms})
+    cnt = F.col("__f")
+    mean = {i: F.try_divide(F.col(f"__f{i}"), cnt) for i in range(k + 1)}
+
+    def cov(i: int, j: int) -> Column:
+        return F.try_divide(F.col(f"__f{i}_{j}"), cnt) - mean[i] * mean[j]
+
+    out = {"__n": cnt, "__my": mean[k] + F.col(f"__s{k}")}
+    out.update({_mx(i): mean[i] + F.col(f"__s{i}") for i in range(k)})
+    out.update({_cxx(i, j): cov(i, j) for i in range(k) for j in range(i, k)})
+    out.update({_cxy(i): cov(i, k) for i in range(k)})
+    staged = staged.withColumns(out)
+    # The frame sums of centred values stay available (e.g. as a scale for
+    # deciding that a variance is rounding noise).
+    return staged.select(*df.columns, *out.keys(), *[f"__f{name[3:]}" for name in terms])
+
+
+def rolling_ols(df: DataFrame, features: list[str], label: str, n: int,
                 min_rows: int) -> DataFrame:
-    """Fit label ~ features over a sliding window frame for every row and
-    predict the row itself.
+    """Fit label ~ features on the ``n`` rows before each row of a symbol's
+    series and predict the row itself.
 
-    ``window`` must be a row frame over the group's ordered series (for
-    example the 210 rows before the current one).  Adds train_rows (int)
-    and prediction (null when fewer than ``min_rows`` rows are in frame).
+    Adds train_rows (int) and prediction (null when fewer than ``min_rows``
+    rows are in the frame).
     """
     k = len(features)
-    frame_cols = {name: expr.over(window)
-                  for name, expr in zip(moment_names(k), _plain_moments(features, label))}
-    staged = df.withColumns(frame_cols)
+    staged = trailing_moments(df, features, label, n)
     keep = df.columns
     out_schema = T.StructType(list(df.schema.fields) + [
         T.StructField("train_rows", T.IntegerType()),
@@ -176,12 +224,3 @@ def rolling_ols(df: DataFrame, features: list[str], label: str, window: Window,
             yield out
 
     return staged.mapInPandas(solve, out_schema)
-
-
-def _plain_moments(features: list[str], label: str) -> list[Column]:
-    k = len(features)
-    cols = [F.count(F.lit(1)), F.avg(label)]
-    cols += [F.avg(features[i]) for i in range(k)]
-    cols += [F.covar_pop(features[i], features[j]) for i in range(k) for j in range(i, k)]
-    cols += [F.covar_pop(features[i], label) for i in range(k)]
-    return cols

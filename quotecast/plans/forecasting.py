@@ -21,7 +21,9 @@ from quotecast.operators.dedup import current_models
 from quotecast.operators.features import (
     DEFAULT_LAGS, SIX_FEATURES, THREE_FEATURES, add_bar_features, series_window,
 )
-from quotecast.operators.regression import fit_grouped_ols, linear_score, rolling_ols
+from quotecast.operators.regression import (
+    fit_grouped_ols, linear_score, rolling_ols, trailing_moments,
+)
 from quotecast.plans.common import as_date, history, newest_session
 from quotecast.session import output_root
 from quotecast.sources.sinks import read_stored, write_partitions, write_run_partition
@@ -227,23 +229,24 @@ def walk_forward_one_feature(spark: SparkSession, root: str, n: int = TRAIN_SESS
     """Refit close ~ prev_close for every session at once over the ``n``
     sessions before it, and predict the session from its prev_close.
 
-    Uses Spark's regression aggregates over a sliding row frame; pairs with a
-    missing or NaN value are skipped.
+    The frame moments come from running sums (see ``trailing_moments``), so
+    the cost per session does not grow with ``n``; pairs with a missing or
+    NaN value are skipped.  Slope and intercept are null with fewer than two
+    pairs or when prev_close does not vary in the frame.
     """
     feats = history(spark, root).withColumn("prev_close", F.lag("close").over(series_window()))
-    both = all_present(["close", "prev_close"])
-    y = F.when(both, F.col("close"))
-    x = F.when(both, F.col("prev_close"))
-    frame = series_window().rowsBetween(-n, -1)
-    fitted = feats.select(
-        "symbol", "trading_date", "prev_close",
-        F.regr_count(y, x).over(frame).alias("n_pairs"),
-        F.regr_slope(y, x).over(frame).alias("slope"),
-        F.regr_intercept(y, x).over(frame).alias("intercept"),
-    )
-    return fitted.select(
-        "symbol", "trading_date", "n_pairs", "slope", "intercept",
-        (F.col("intercept") + F.col("slope") * F.col("prev_close")).alias("prediction"),
+    moments = trailing_moments(feats.select("symbol", "trading_date", "prev_close", "close"),
+                               ["prev_close"], "close", n)
+    var_x, cov_xy = F.col("__c0_0"), F.col("__cy0")
+    # Treat a variance below the rounding noise of the centred sums as zero.
+    scale = F.try_divide(F.col("__f0_0"), F.col("__n"))
+    varies = (F.col("__n") >= 2) & (var_x > F.lit(1e-9) * scale)
+    slope = F.when(varies, cov_xy / var_x)
+    intercept = F.col("__my") - slope * F.col("__m0")
+    return moments.select(
+        "symbol", "trading_date", F.col("__n").cast("long").alias("n_pairs"),
+        slope.alias("slope"), intercept.alias("intercept"),
+        (intercept + slope * F.col("prev_close")).alias("prediction"),
     )
 
 
@@ -256,9 +259,8 @@ def walk_forward_refit(spark: SparkSession, root: str, n: int = TRAIN_SESSIONS)
     a session are exactly those whose label date is on or before it.
     """
     rows = _three_feature_frame(spark, root, horizon=1)
-    frame = series_window().rowsBetween(-n, -1)
     fitted = rolling_ols(rows.select("symbol", "trading_date", "label_date", "label", *THREE_FEATURES),
-                         THREE_FEATURES, "label", frame, MIN_TRAIN_ROWS)
+                         THREE_FEATURES, "label", n, MIN_TRAIN_ROWS)
     return (fitted.where(F.col("train_rows") >= MIN_TRAIN_ROWS)
             .select("symbol", "trading_date", "label_date", "label", "prediction", "train_rows"))
 
@@ -323,9 +325,10 @@ def forecast_last_session(spark: SparkSession, root: str, n: int = TRAIN_SESSION
         _store_models(out, out_root, "last_session", horizon=0)
         run = out.withColumn("run_date", F.col("prediction_date"))
         write_run_partition(run.select("run_date", "symbol", "prediction_date", "feature_date",
-                                       "predicted_close"), os.path.join(out_root, "predictions"))
+                                       "predicted_close"),
+                            os.path.join(out_root, "last_session", "predictions"))
         write_run_partition(run.select("run_date", "symbol", "prediction_date", "predicted_close",
                                        "actual_close", "abs_error"),
-                            os.path.join(out_root, "evaluations"))
+                            os.path.join(out_root, "last_session", "evaluations"))
     return out.select("symbol", "prediction_date", "feature_date", "predicted_close",
                       "actual_close", "abs_error")

@@ -32,8 +32,12 @@ def write_snapshot(df: DataFrame, root: str, name: str) -> str:
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> str:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite")
+    partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows are first clustered by the partition columns so that each output
+    partition is written by one task as one file, not one file per task.
+    """
+    (df.repartition(*partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))
