@@ -16,14 +16,19 @@ def as_date(value: str | _dt.date) -> _dt.date:
 
 
 def history(spark: SparkSession, root: str, cluster_by_symbol: bool = True,
-            through: str | _dt.date | None = None) -> DataFrame:
+            through: str | _dt.date | None = None,
+            columns: list[str] | None = None) -> DataFrame:
     """The bar history, one row per (symbol, trading_date), latest load wins.
 
     ``through`` keeps sessions on or before that date; the filter reaches the
-    Parquet scan.  With ``cluster_by_symbol`` the dedup shuffle partitions by
-    symbol so that the per-symbol windows that follow reuse it.
+    Parquet scan.  ``columns`` (value columns besides the key and load time)
+    prunes the scan to what a job reads.  With ``cluster_by_symbol`` the
+    dedup shuffle partitions by symbol so that the per-symbol windows that
+    follow reuse it.
     """
     bars = read_table(spark, root, "price_bars")
+    if columns is not None:
+        bars = bars.select("symbol", "trading_date", *columns, "loaded_at")
     if through is not None:
         bars = bars.where(F.col("trading_date") <= F.lit(as_date(through)))
     return current_bars(bars, cluster_by_symbol=cluster_by_symbol)

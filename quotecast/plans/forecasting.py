@@ -29,6 +29,7 @@ from quotecast.session import output_root
 from quotecast.sources.sinks import read_stored, write_partitions, write_run_partition
 from quotecast.sources.tables import read_table
 
+OHLC = ["open", "high", "low", "close"]
 TRAIN_SESSIONS = 210
 HOLDOUT_CUTOFF = "2025-11-30"
 MIN_TRAIN_ROWS = 4
@@ -53,7 +54,7 @@ def _store_models(models: DataFrame, out_root: str, model_set: str, horizon: int
 def bar_features(spark: SparkSession, root: str, lags: tuple[int, ...] = DEFAULT_LAGS) -> DataFrame:
     """Per-session features for every symbol: prev_close, change,
     pct_change and the lagged average of closes at ``lags`` rows back."""
-    feats = add_bar_features(history(spark, root), lags=lags)
+    feats = add_bar_features(history(spark, root, columns=["close"]), lags=lags)
     return feats.select("symbol", "trading_date", "close", "prev_close", "change",
                         "pct_change", "lagged_avg")
 
@@ -68,7 +69,7 @@ def train_rolling_models(spark: SparkSession, root: str, n: int = TRAIN_SESSIONS
     value on the newest training row.  With ``out_root`` each symbol's model
     replaces its stored predecessor; other symbols' models stay.
     """
-    out = rolling_models(history(spark, root), n)
+    out = rolling_models(history(spark, root, columns=OHLC), n)
     if store:
         out_root = out_root or output_root(spark, root)
         out = out.checkpoint()
@@ -142,7 +143,7 @@ def predict_latest_close(spark: SparkSession, root: str, as_of: str | _dt.date |
     """
     day = as_date(as_of) if as_of is not None else newest_session(spark, root)
     models = read_table(spark, root, "linear_models").where(utc_date("trained_at") <= F.lit(day))
-    out = score_latest(history(spark, root, through=day), current_models(models), day)
+    out = score_latest(history(spark, root, through=day, columns=OHLC), current_models(models), day)
     if store:
         out_root = out_root or output_root(spark, root)
         path = os.path.join(out_root, "predictions")
@@ -153,8 +154,8 @@ def predict_latest_close(spark: SparkSession, root: str, as_of: str | _dt.date |
 
 
 def _three_feature_frame(spark: SparkSession, root: str, horizon: int) -> DataFrame:
-    feats = add_bar_features(history(spark, root), lags=DEFAULT_LAGS,
-                             with_pct=horizon == 0, label_horizon=horizon)
+    feats = add_bar_features(history(spark, root, columns=OHLC if horizon == 0 else ["close"]),
+                             lags=DEFAULT_LAGS, with_pct=horizon == 0, label_horizon=horizon)
     if horizon == 0:
         usable = feats.where(all_present(["open", "high", "low", "close", "prev_close", "change",
                                           "pct_change", "lagged_avg"]))
@@ -234,7 +235,8 @@ def walk_forward_one_feature(spark: SparkSession, root: str, n: int = TRAIN_SESS
     NaN value are skipped.  Slope and intercept are null with fewer than two
     pairs or when prev_close does not vary in the frame.
     """
-    feats = history(spark, root).withColumn("prev_close", F.lag("close").over(series_window()))
+    feats = history(spark, root, columns=["close"]).withColumn(
+        "prev_close", F.lag("close").over(series_window()))
     moments = trailing_moments(feats.select("symbol", "trading_date", "prev_close", "close"),
                                ["prev_close"], "close", n)
     var_x, cov_xy = F.col("__c0_0"), F.col("__cy0")
@@ -270,7 +272,7 @@ def score_stored_models(spark: SparkSession, root: str) -> DataFrame:
     model, matching coefficients to features by name; unusable models (null
     intercept, mismatched arrays) are skipped."""
     feature_pool = ["open", "high", "low", "close", "prev_close", "change", "lagged_avg"]
-    feats = add_bar_features(history(spark, root), lags=DEFAULT_LAGS, with_pct=False)
+    feats = add_bar_features(history(spark, root, columns=OHLC), lags=DEFAULT_LAGS, with_pct=False)
     models = current_models(read_table(spark, root, "linear_models"))
     models = models.where(F.col("intercept").isNotNull()
                           & (F.size("coefficients") == F.size("feature_names")))
@@ -296,7 +298,7 @@ def forecast_last_session(spark: SparkSession, root: str, n: int = TRAIN_SESSION
     prediction run and the evaluation run are stored, each keyed by the
     held-back session date.
     """
-    feats = add_bar_features(history(spark, root), lags=None)
+    feats = add_bar_features(history(spark, root, columns=OHLC), lags=None)
     w_all = Window.partitionBy("symbol")
     feats = feats.withColumn("__held", F.col("trading_date") == F.max("trading_date").over(w_all))
     complete = all_present(SIX_FEATURES + ["pct_change"]) & ~F.col("__held")

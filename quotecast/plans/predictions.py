@@ -95,7 +95,7 @@ def evaluate_predictions(spark: SparkSession, root: str, run_date: str | _dt.dat
 
 def _current_evaluations(spark: SparkSession, root: str) -> DataFrame:
     preds = current_predictions(read_table(spark, root, "predictions"))
-    bars = history(spark, root, cluster_by_symbol=False)
+    bars = history(spark, root, cluster_by_symbol=False, columns=["close"])
     return preds.join(bars.withColumnRenamed("trading_date", "prediction_date"),
                       ["symbol", "prediction_date"])
 
@@ -134,7 +134,7 @@ def pending_evaluations(spark: SparkSession, root: str) -> DataFrame:
 
 def _evaluated_rows(spark: SparkSession, root: str, with_ref: bool = False) -> DataFrame:
     preds = current_predictions(read_table(spark, root, "predictions"))
-    bars = history(spark, root)
+    bars = history(spark, root, cluster_by_symbol=with_ref, columns=["close"])
     if with_ref:
         bars = bars.withColumn("__ref", F.lag("close").over(
             Window.partitionBy("symbol").orderBy("trading_date")))
@@ -187,7 +187,7 @@ def approx_abs_error_median_by_symbol(spark: SparkSession, root: str) -> DataFra
 def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol: exact count and approximate 1, 5, 50, 95 and 99 percent
     quantiles of the unrounded daily percent change."""
-    bars = history(spark, root)
+    bars = history(spark, root, columns=["close"])
     r = percent_change("close", F.lag("close").over(Window.partitionBy("symbol").orderBy("trading_date")))
     rets = bars.select("symbol", r.alias("r")).where(is_present("r"))
     probs = [0.01, 0.05, 0.5, 0.95, 0.99]
