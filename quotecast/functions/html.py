@@ -54,8 +54,11 @@ def nth_class_text(html: str | Column, token: str, n: int) -> Column:
     """Text of the n-th (0-based) element holding ``token``; null if absent."""
     if n == 0:
         pattern = class_token_pattern(token)
-        # regexp_extract gives '' on no match; keep a miss apart from an empty element.
-        inner = F.when(col_(html).rlike(pattern), F.regexp_extract(col_(html), pattern, 2))
+        # One scan of the page for the whole first match ('' when there is
+        # none, which keeps a miss apart from an empty element), then the
+        # inner markup is taken from that short match.
+        whole = F.regexp_extract(col_(html), pattern, 0)
+        inner = F.when(whole != "", F.regexp_extract(whole, pattern, 2))
     else:
         inner = F.get(class_texts(html, token), n)
     return element_text(inner)
@@ -81,11 +84,13 @@ def quote_fields(html: str | Column) -> dict[str, Column]:
     ``px-stat`` holds the day range 'low - high'; open = third ``px-kv``;
     change_percent_text = first ``px-pct`` kept as text.
     """
-    range_text = nth_class_text(html, "px-stat", 1)
-    low_text, high_text = split_range(range_text)
+    # Both px-stat fields come from one scan (the same expression is
+    # evaluated once per row by subexpression elimination).
+    stats = class_texts(html, "px-stat")
+    low_text, high_text = split_range(element_text(F.get(stats, 1)))
     return {
         "close": parse_grouped_number(nth_class_text(html, "px-last", 0)),
-        "prev_close": parse_grouped_number(nth_class_text(html, "px-stat", 0)),
+        "prev_close": parse_grouped_number(element_text(F.get(stats, 0))),
         "day_low": parse_grouped_number(low_text),
         "day_high": parse_grouped_number(high_text),
         "open": parse_grouped_number(nth_class_text(html, "px-kv", 2)),

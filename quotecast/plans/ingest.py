@@ -25,7 +25,14 @@ from quotecast.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "quote_pages")
+    """Landed pages, spread over the cluster's cores when the scan yields
+    fewer partitions than that (a small table in few row groups); parsing
+    is CPU work per page, and a large scan is already split finely."""
+    pages = read_table(spark, root, "quote_pages")
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores)
+    return pages
 
 
 def quote_page_fields(spark: SparkSession, root: str) -> DataFrame:
