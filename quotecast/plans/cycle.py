@@ -42,7 +42,7 @@ def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date |
 
     # 1. ingest: a new snapshot of the loads, pages included.
     loads = ingest_quote_pages(spark, root, store=True, out_root=base)
-    bars = current_bars(loads, cluster_by_symbol=True)
+    bars = current_bars(loads)
     day = as_date(as_of) if as_of is not None else loads.agg(F.max("trading_date")).first()[0]
     bars = bars.where(F.col("trading_date") <= F.lit(day))
 

@@ -19,11 +19,14 @@ def test_feature_plan_is_keyed_and_jvm_only(spark):
     assert "EvalPython" not in plan and "MapInPandas" not in plan
 
 
-def test_forecast_plan_shuffles_once(spark):
+def test_forecast_plan_reduces_loads_before_the_symbol_shuffle(spark):
     df = forecasting.forecast_last_session(spark, os.path.join(data_dir(), "sf0.01"), store=False)
     plan = _plan(df)
-    assert plan.count("Exchange hashpartitioning") == 1
+    # One shuffle on (symbol, trading_date) after partial aggregation, one on
+    # symbol for the windows and the per-symbol fit; nothing else.
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "SinglePartition" not in plan
+    assert "partial_max" in plan
 
 
 def test_scans_read_only_needed_columns(spark):
