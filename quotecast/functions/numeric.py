@@ -34,12 +34,6 @@ def all_present(cols: list[str | Column]) -> Column:
     return out
 
 
-def nan_to_null(c: str | Column) -> Column:
-    """Map NaN to null so that aggregates which skip nulls also skip NaN."""
-    c = col_(c)
-    return F.when(~F.isnan(c), c)
-
-
 def percent_change(close: str | Column, prev: str | Column) -> Column:
     """(close - prev) / prev * 100, unrounded; null when prev is 0 or null."""
     close, prev = col_(close), col_(prev)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotecast.functions.numeric import all_present, percent_change, round_half_up
+from quotecast.functions.numeric import percent_change, round_half_up
 
 SIX_FEATURES = ["open", "high", "low", "close", "prev_close", "change"]
 THREE_FEATURES = ["prev_close", "change", "lagged_avg"]
@@ -58,8 +58,3 @@ def add_bar_features(bars: DataFrame, lags: tuple[int, ...] | None = DEFAULT_LAG
         derived["label"] = F.lead("close", label_horizon).over(w)
         derived["label_date"] = F.lead("trading_date", label_horizon).over(w)
     return out.withColumns(derived)
-
-
-def complete(cols: list[str]) -> Column:
-    """Row filter: every listed column is non-null and not NaN."""
-    return all_present(cols)

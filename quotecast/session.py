@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -70,8 +69,3 @@ def output_root(spark: SparkSession, tables: str | None = None) -> str:
         label = re.sub(r"[^A-Za-z0-9_.-]+", "_", tables.strip("/")) or "root"
         return os.path.join(base, label)
     return base
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, never-reused folder below the shared checkpoint directory."""
-    return os.path.join(checkpoint_dir(spark), "quotecast-scratch", f"{label}-{uuid.uuid4().hex}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,8 +82,3 @@ def read_bar_history_csv(spark: SparkSession, path: str, symbol: str,
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def safe_name(text: str) -> str:
-    """A file-system friendly label."""
-    return re.sub(r"[^A-Za-z0-9_.-]+", "_", text)

@@ -47,8 +47,3 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
         combined = stored.select(*columns, BUCKET).unionByName(incoming)
     merged = latest_per_key(combined, [BUCKET] + keys, order_by).checkpoint()
     write_partitions(merged, path, [BUCKET])
-
-
-def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The stored table without its bucket column."""
-    return read_stored(spark, path).select(*columns)

@@ -10,7 +10,6 @@ import re
 from html.parser import HTMLParser
 
 import duckdb
-import pytest
 
 from conftest import assert_same_rows, data_dir, write_tables
 from quotecast.plans import ingest
