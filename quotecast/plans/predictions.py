@@ -16,7 +16,7 @@ from quotecast.functions.text import format_run_keys
 from quotecast.operators.dedup import current_bars, current_models, current_predictions
 from quotecast.plans.common import as_date, history
 from quotecast.session import output_root
-from quotecast.sources.sinks import write_run_partition
+from quotecast.sources.sinks import write_changed_partitions, write_run_partition
 from quotecast.sources.tables import read_table
 
 # Rank accuracy of the approximate percentiles: the relative rank error is at
@@ -104,7 +104,9 @@ def evaluation_backfill(spark: SparkSession, root: str, store: bool = True,
                         out_root: str | None = None) -> DataFrame:
     """Evaluate every current prediction whose actual session exists, so late
     actuals are scored too.  With ``store`` the evaluations are written
-    partitioned by run date, replacing only the recomputed runs."""
+    partitioned by run date; of the recomputed runs, only those whose rows
+    changed (a late actual, a corrected load, a rewritten prediction) are
+    replaced."""
     out = _current_evaluations(spark, root).select(
         "symbol", "run_date", "prediction_date", "predicted_close",
         F.col("close").alias("actual_close"),
@@ -112,7 +114,7 @@ def evaluation_backfill(spark: SparkSession, root: str, store: bool = True,
     if store:
         out_root = out_root or output_root(spark, root)
         out = out.checkpoint()
-        write_run_partition(out, os.path.join(out_root, "evaluation_backfill"))
+        write_changed_partitions(out, os.path.join(out_root, "evaluation_backfill"), ["run_date"])
     return out
 
 

@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_snapshot_path(root: str, name: str) -> str:
@@ -49,6 +50,42 @@ def write_run_partition(df: DataFrame, path: str, run_col: str = "run_date") ->
     return write_partitions(df, path, [run_col])
 
 
+def write_changed_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> str:
+    """Replace only the partitions whose rows differ from the stored ones.
+
+    A backfill recomputes many runs, most of them unchanged.  Beside the
+    table a small digest table keeps, per partition, the row count and two
+    order-free hashes of its rows (a sum and an XOR of row hashes).  The
+    recomputed rows are digested with one aggregation, compared with the
+    stored digests, and only the partitions whose digest changed are
+    rewritten; the stored table itself is not read.  ``df`` is read more
+    than once, so pass a checkpointed frame.  Partitions are written before
+    the digests, so a failure in between only makes the next run rewrite
+    them again.  A partition that no longer has any row is left as stored.
+    """
+    spark = df.sparkSession
+    digests_path = path.rstrip("/") + "_digests"
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    digests = df.groupBy(*partition_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.pmod(row_hash, F.lit(2 ** 31))).alias("hash_sum"),
+        F.bit_xor(row_hash).alias("hash_xor"),
+    ).checkpoint()
+    if path_exists(spark, path) and path_exists(spark, digests_path):
+        old = spark.read.parquet(digests_path).select(*digests.columns)
+        changed = digests.exceptAll(old).select(*partition_cols)
+        rows = df.join(changed, partition_cols, "left_semi").select(*df.columns)
+        if not rows.isEmpty():
+            write_partitions(rows, path, partition_cols)
+        kept = old.join(digests.select(*partition_cols), partition_cols, "left_anti")
+        merged = kept.select(*digests.columns).unionByName(digests).checkpoint()
+    else:
+        write_partitions(df, path, partition_cols)
+        merged = digests
+    merged.coalesce(1).write.mode("overwrite").parquet(digests_path)
+    return path
+
+
 def append_log(df: DataFrame, path: str) -> str:
     """Append rows to a log table, keeping the rows of earlier runs.
 

@@ -118,3 +118,21 @@ def test_evaluation_without_actual_is_empty(spark, table_root, out_root):
     root = write_tables(table_root, {"predictions": preds})
     errors = [r.abs_error for r in predictions.evaluation_backfill(spark, root, store=False).collect()]
     assert sorted(errors) == [3.0, 4.0]
+
+
+def test_changed_runs_only_are_rewritten(spark, out_root):
+    from quotecast.sources.sinks import write_changed_partitions
+
+    path = os.path.join(out_root, "evals")
+    schema = "run_date date, symbol string, err double"
+    first = spark.createDataFrame([(D(2024, 1, 1), "a", 1.0), (D(2024, 1, 2), "a", 2.0),
+                                   (D(2024, 1, 2), "b", None)], schema)
+    write_changed_partitions(first, path, ["run_date"])
+    untouched = os.path.join(path, "run_date=2024-01-01")
+    before = sorted(os.listdir(untouched))
+    second = spark.createDataFrame([(D(2024, 1, 1), "a", 1.0), (D(2024, 1, 2), "a", 2.5),
+                                    (D(2024, 1, 2), "b", None)], schema)
+    write_changed_partitions(second, path, ["run_date"])
+    assert sorted(os.listdir(untouched)) == before
+    got = sorted((r.run_date, r.symbol, r.err) for r in spark.read.parquet(path).collect())
+    assert got == [(D(2024, 1, 1), "a", 1.0), (D(2024, 1, 2), "a", 2.5), (D(2024, 1, 2), "b", None)]
