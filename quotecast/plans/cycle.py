@@ -26,7 +26,8 @@ from quotecast.plans.common import as_date
 from quotecast.plans.forecasting import TRAIN_SESSIONS, rolling_models, score_latest
 from quotecast.plans.ingest import ingest_quote_pages
 from quotecast.session import output_root
-from quotecast.sources.sinks import read_stored, write_partitions, write_run_partition
+from quotecast.sources.sinks import read_stored, write_run_partition
+from quotecast.sources.upsert import upsert
 
 
 def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date | None = None,
@@ -53,8 +54,9 @@ def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date |
         F.col("last_date").alias("train_end"),
         F.lit(day).alias("trained_for"),
         F.abs(F.xxhash64("symbol", F.lit(day))).alias("model_id"))
-    write_partitions(fitted, models_path, ["symbol"])
-    models = read_stored(spark, models_path).where(F.col("trained_for") == F.lit(day))
+    upsert(spark, models_path, fitted, ["symbol"], ["trained_for"])
+    models = (read_stored(spark, models_path).where(F.col("trained_for") == F.lit(day))
+              .drop("bucket"))
 
     # 3. predict: the run's partition of the prediction table.
     preds_path = os.path.join(base, "predictions")

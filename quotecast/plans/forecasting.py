@@ -26,8 +26,9 @@ from quotecast.operators.regression import (
 )
 from quotecast.plans.common import as_date, history, newest_session
 from quotecast.session import output_root
-from quotecast.sources.sinks import read_stored, write_partitions, write_run_partition
+from quotecast.sources.sinks import read_stored, write_run_partition
 from quotecast.sources.tables import read_table
+from quotecast.sources.upsert import upsert
 
 OHLC = ["open", "high", "low", "close"]
 TRAIN_SESSIONS = 210
@@ -40,7 +41,14 @@ def _newest_first() -> Window:
 
 
 def _store_models(models: DataFrame, out_root: str, model_set: str, horizon: int) -> None:
-    """Store one model per symbol, replacing that symbol's previous model only."""
+    """Store one model per symbol, replacing that symbol's previous model only.
+
+    The model table is kept in hash buckets of the symbol and upserted by
+    symbol (newest training time wins), so a refit of some symbols rewrites
+    only their buckets and thousands of instruments do not become thousands
+    of one-row files.  Each model carries its feature names, so a scorer can
+    match coefficients to features whatever set the model was fitted on.
+    """
     stored = models.select(
         "symbol",
         F.current_timestamp().alias("trained_at"),
@@ -48,7 +56,8 @@ def _store_models(models: DataFrame, out_root: str, model_set: str, horizon: int
         F.col("last_date").alias("train_end"),
         F.lit(horizon).alias("horizon"),
     )
-    write_partitions(stored, os.path.join(out_root, "models", model_set), ["symbol"])
+    upsert(models.sparkSession, os.path.join(out_root, "models", model_set), stored,
+           ["symbol"], ["trained_at"])
 
 
 def bar_features(spark: SparkSession, root: str, lags: tuple[int, ...] = DEFAULT_LAGS) -> DataFrame:

@@ -143,3 +143,16 @@ def test_train_rolling_models_stores_one_model_per_symbol(spark, out_root):
     assert sorted(r.symbol for r in stored) == sorted(r.symbol for r in fitted)
     assert all(r.feature_names == forecasting.SIX_FEATURES for r in stored)
     assert all(r.train_rows == 210 for r in fitted)
+
+
+def test_refitting_one_symbol_leaves_the_others(spark, out_root):
+    root = os.path.join(data_dir(), "sf0.01")
+    fitted = forecasting.train_rolling_models(spark, root, out_root=out_root)
+    path = os.path.join(out_root, "models", "rolling")
+    before = {r.symbol: r.trained_at for r in spark.read.parquet(path).collect()}
+    one = sorted(before)[0]
+    forecasting._store_models(fitted.where(fitted.symbol == one), out_root, "rolling", 0)
+    after = {r.symbol: r.trained_at for r in spark.read.parquet(path).collect()}
+    assert set(after) == set(before)
+    assert after[one] > before[one]
+    assert all(after[s] == before[s] for s in before if s != one)
