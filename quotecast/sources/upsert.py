@@ -34,9 +34,12 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     qualify disappear.
     """
     columns = incoming.columns
+    exists = path_exists(spark, path)
+    if incoming.isEmpty() and (not exists or delete_keys is None or delete_keys.isEmpty()):
+        return
     incoming = incoming.withColumn(BUCKET, bucket_of(bucket_col, buckets))
     combined = incoming
-    if path_exists(spark, path):
+    if exists:
         touched = incoming.select(BUCKET)
         if delete_keys is not None:
             touched = touched.unionByName(

@@ -23,7 +23,7 @@ from quotecast.operators.dedup import current_bars, current_predictions
 from quotecast.plans.ingest import page_close_quotes
 from quotecast.session import output_root
 from quotecast.sources.schemas import BAR_COLUMNS, FEED_BARS, PREDICTIONS, TABLES
-from quotecast.sources.sinks import path_exists, read_stored
+from quotecast.sources.sinks import is_directory, path_exists, read_stored
 from quotecast.sources.upsert import upsert
 
 FEED_LOG_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "change",
@@ -36,12 +36,20 @@ EVALUATION_COLUMNS = ["symbol", "run_date", "prediction_date", "predicted_close"
 
 def table_stream(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table read as a stream of new files, with its declared schema."""
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """A landed table read as a stream of new files, with its declared schema.
+
+    A table landed as a folder (``name.parquet/part-*.parquet``) is streamed
+    from that folder; otherwise every file in the root named ``name`` plus
+    an optional suffix (``name.parquet``, ``name-0002.parquet``, ...) is a
+    landing of the table.
+    """
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    folder = os.path.join(root, f"{name}.parquet")
+    if is_directory(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
 
 
 def _locations(spark: SparkSession, root: str, job: str, out_root: str | None) -> tuple[str, str]:
@@ -205,6 +213,10 @@ def stream_evaluate_predictions(spark: SparkSession, root: str, out_root: str |
         new_bars = current_bars(batch.where(F.col("__kind") == "b").select(*BAR_COLUMNS))
         upsert(spark, preds_path, new_preds, ["symbol", "run_date"], ["written_at", "prediction_id"])
         upsert(spark, bars_path, new_bars, ["symbol", "trading_date"], ["loaded_at"])
+        if not (path_exists(spark, preds_path) and path_exists(spark, bars_path)):
+            # Only one side has arrived so far; its rows wait in the stored state.
+            batch.unpersist()
+            return
         cur_preds = read_stored(spark, preds_path).select(*pred_cols)
         actuals = read_stored(spark, bars_path).select(*BAR_COLUMNS)
         by_pred = cur_preds.join(new_preds.select("symbol", "run_date"), ["symbol", "run_date"],
