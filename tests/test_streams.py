@@ -60,6 +60,21 @@ def test_feed_log_from_several_landings_equals_batch(spark, table_root, out_root
     assert_same_rows(streamed, [tuple(r) for r in batch])
 
 
+def test_dedup_and_page_bars_from_several_landings(spark, table_root, out_root):
+    import duckdb
+
+    from quotecast.plans import ingest
+
+    src = os.path.join(data_dir(), "sf0.01")
+    _split(src, "feed_bars", table_root, 3)
+    _split(src, "quote_pages", table_root, 3)
+    deduped = jobs.stream_dedup_feed_polls(spark, table_root, out_root=out_root).collect()
+    distinct = duckdb.sql(f"select distinct * from '{src}/feed_bars.parquet'").fetchall()
+    assert_same_rows(deduped, distinct)
+    bars = jobs.stream_page_daily_bars(spark, table_root, out_root=out_root).collect()
+    assert_same_rows(bars, [tuple(r) for r in ingest.page_quote_bars(spark, src).collect()])
+
+
 def test_history_stream_equals_batch_merge_after_restart(spark, table_root, out_root):
     src = os.path.join(data_dir(), "sf0.01")
     _split(src, "price_bars", table_root, 2)
