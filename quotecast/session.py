@@ -47,10 +47,16 @@ def build_session(master: str | None = None, app_name: str = "quotecast",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Jobs cut long lineages by writing there.  The setting is read from the
-    session; it is an error to run such a job without one.
+    Jobs cut long lineages by writing there, and stored outputs that must
+    outlive one application (histories, models, stream progress) live below
+    it.  The setting is read from the session; when a checkpoint folder was
+    only set on the context, Spark keeps the application's checkpoints in a
+    sub-folder of the named one, and the named one is returned.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        app_dir = spark.sparkContext.getCheckpointDir()
+        path = os.path.dirname(app_dir.rstrip("/")) if app_dir else None
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return path
