@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 # below the cluster's shared checkpoint folder.
 OUTPUT_ROOT_CONF = "quotecast.output.root"
 
+# Version of the partition layout of stored tables (upserted tables are
+# partitioned by symbol bucket and period); raised whenever it changes.
+STORAGE_LAYOUT = 2
+
 
 def build_session(master: str | None = None, app_name: str = "quotecast",
                   shuffle_partitions: int | None = None,
@@ -71,6 +75,9 @@ def output_root(spark: SparkSession, tables: str | None = None) -> str:
     """
     base = spark.conf.get(OUTPUT_ROOT_CONF, None) or os.path.join(checkpoint_dir(spark),
                                                                   "quotecast-output")
+    # Stored tables of an older partition layout are never read by code that
+    # writes a newer one: each layout has its own folder.
+    base = os.path.join(base, f"layout-{STORAGE_LAYOUT}")
     if tables:
         label = re.sub(r"[^A-Za-z0-9_.-]+", "_", tables.strip("/")) or "root"
         return os.path.join(base, label)

@@ -3,9 +3,9 @@
 Each job reads a landed table as a file stream, keeps its progress (and any
 operator state) in a checkpoint folder, and writes with an idempotent or
 exactly-once sink, so a restart after a stop neither loses nor repeats work.
-``run_*`` functions process whatever has landed (``availableNow``) and
-return the sink table; long-running deployments start the same queries with
-a processing-time trigger instead.
+By default a job processes whatever has landed (``availableNow``) and
+returns the sink table; with ``available_now=False`` the same query keeps
+running on a processing-time trigger.
 
 Checkpoints and sinks live below the output root of the table set.
 """
@@ -103,7 +103,8 @@ def stream_history_upsert(spark: SparkSession, root: str, out_root: str | None =
     checkpoint, table = _locations(spark, root, "history_upsert", out_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, batch.select(*BAR_COLUMNS), ["symbol", "trading_date"], ["loaded_at"])
+        upsert(spark, table, batch.select(*BAR_COLUMNS), ["symbol", "trading_date"], ["loaded_at"],
+               period_col="trading_date")
 
     writer = table_stream(spark, root, "price_bars").writeStream.foreachBatch(apply)
     _run(writer, checkpoint, available_now)
@@ -146,7 +147,8 @@ def stream_feed_log(spark: SparkSession, root: str, out_root: str | None = None,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = _poll_rows(batch).withColumn("__batch", F.lit(batch_id))
-        upsert(spark, table, rows, ["symbol", "source_timestamp"], ["__batch"])
+        upsert(spark, table, rows, ["symbol", "source_timestamp"], ["__batch"],
+               period_col="source_timestamp")
 
     writer = polls.writeStream.outputMode("update").foreachBatch(apply)
     _run(writer, checkpoint, available_now)
@@ -178,7 +180,7 @@ def stream_page_daily_bars(spark: SparkSession, root: str, out_root: str | None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(spark, table, batch.withColumn("__batch", F.lit(batch_id)),
-               ["symbol", "bar_date"], ["__batch"])
+               ["symbol", "bar_date"], ["__batch"], period_col="bar_date")
 
     writer = days.writeStream.outputMode("update").foreachBatch(apply)
     _run(writer, checkpoint, available_now)
@@ -211,8 +213,10 @@ def stream_evaluate_predictions(spark: SparkSession, root: str, out_root: str |
         batch = batch.persist()
         new_preds = current_predictions(batch.where(F.col("__kind") == "p").select(*pred_cols))
         new_bars = current_bars(batch.where(F.col("__kind") == "b").select(*BAR_COLUMNS))
-        upsert(spark, preds_path, new_preds, ["symbol", "run_date"], ["written_at", "prediction_id"])
-        upsert(spark, bars_path, new_bars, ["symbol", "trading_date"], ["loaded_at"])
+        upsert(spark, preds_path, new_preds, ["symbol", "run_date"], ["written_at", "prediction_id"],
+               period_col="run_date")
+        upsert(spark, bars_path, new_bars, ["symbol", "trading_date"], ["loaded_at"],
+               period_col="trading_date")
         if not (path_exists(spark, preds_path) and path_exists(spark, bars_path)):
             # Only one side has arrived so far; its rows wait in the stored state.
             batch.unpersist()
@@ -230,7 +234,7 @@ def stream_evaluate_predictions(spark: SparkSession, root: str, out_root: str |
             F.col("close").alias("actual_close"),
             F.abs(F.col("predicted_close") - F.col("close")).alias("abs_error"))
         upsert(spark, eval_path, evaluated.withColumn("__batch", F.lit(batch_id)),
-               ["symbol", "run_date"], ["__batch"],
+               ["symbol", "run_date"], ["__batch"], period_col="run_date",
                delete_keys=affected.select("symbol", "run_date"))
         batch.unpersist()
 

@@ -136,3 +136,20 @@ def test_changed_runs_only_are_rewritten(spark, out_root):
     assert sorted(os.listdir(untouched)) == before
     got = sorted((r.run_date, r.symbol, r.err) for r in spark.read.parquet(path).collect())
     assert got == [(D(2024, 1, 1), "a", 1.0), (D(2024, 1, 2), "a", 2.5), (D(2024, 1, 2), "b", None)]
+
+
+def test_upsert_rewrites_only_touched_periods(spark, out_root):
+    t = dt.datetime(2025, 6, 1, tzinfo=UTC)
+    path = os.path.join(out_root, "history")
+    old = [("a", D(2024, 5, 2), 1.0, 1.0, 1.0, 1.0, 0.0, 0.0, t)]
+    new = [("a", D(2025, 5, 2), 2.0, 2.0, 2.0, 2.0, 0.0, 0.0, t)]
+    keys = ["symbol", "trading_date"]
+    upsert(spark, path, _loads(spark, old + new), keys, ["loaded_at"], period_col="trading_date")
+    buckets = [d for d in os.listdir(path) if d.startswith("bucket=")]
+    year_2024 = os.path.join(path, buckets[0], "period=2024-01-01")
+    before = sorted(os.listdir(year_2024))
+    later = [("a", D(2025, 5, 2), 3.0, 3.0, 3.0, 3.0, 0.0, 0.0, t + dt.timedelta(days=1))]
+    upsert(spark, path, _loads(spark, later), keys, ["loaded_at"], period_col="trading_date")
+    assert sorted(os.listdir(year_2024)) == before
+    got = sorted((r.trading_date, r.close) for r in spark.read.parquet(path).collect())
+    assert got == [(D(2024, 5, 2), 1.0), (D(2025, 5, 2), 3.0)]
