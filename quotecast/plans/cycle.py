@@ -3,14 +3,15 @@
 Each stage reads the stored output of the stage before it, as the separate
 scheduled scripts of a tracker would, so any stage can be rerun on its own:
 
-1. ingest: landed quote pages become bars added to the bar loads, written
-   as a new history snapshot;
-2. train: one six-feature model per symbol from the snapshot's current
-   bars up to the run date, stored with its feature names and an id;
+1. ingest: the bar loads and the bars read off landed quote pages are
+   upserted into the stored history (latest load per symbol and session),
+   which rewrites only the partitions the loads touch;
+2. train: one six-feature model per symbol from the stored history up to
+   the run date, stored with its feature names and an id;
 3. predict: each symbol's newest complete bar scored with the stored model,
    written as the run date's prediction partition;
-4. evaluate: the stored predictions joined to the snapshot's actual bars,
-   written as the run date's evaluation partition.
+4. evaluate: the stored predictions joined to the stored history's actual
+   bars, written as the run date's evaluation partition.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.operators.dedup import current_bars
 from quotecast.plans.common import as_date
 from quotecast.plans.forecasting import TRAIN_SESSIONS, rolling_models, score_latest
+from quotecast.plans.history import upsert_history
 from quotecast.plans.ingest import ingest_quote_pages
 from quotecast.session import output_root
 from quotecast.sources.sinks import read_stored, write_run_partition
@@ -41,11 +42,11 @@ def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date |
     """
     base = os.path.join(out_root or output_root(spark, root), "daily_cycle")
 
-    # 1. ingest: a new snapshot of the loads, pages included.
-    loads = ingest_quote_pages(spark, root, store=True, out_root=base)
-    bars = current_bars(loads)
-    day = as_date(as_of) if as_of is not None else loads.agg(F.max("trading_date")).first()[0]
-    bars = bars.where(F.col("trading_date") <= F.lit(day))
+    # 1. ingest: upsert loads and page bars into the stored history.
+    loads = ingest_quote_pages(spark, root, store=False)
+    history = upsert_history(spark, loads, os.path.join(base, "history"))
+    day = as_date(as_of) if as_of is not None else history.agg(F.max("trading_date")).first()[0]
+    bars = history.where(F.col("trading_date") <= F.lit(day))
 
     # 2. train: store one model per symbol, replacing that symbol's model.
     models_path = os.path.join(base, "models")

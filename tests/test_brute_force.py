@@ -173,7 +173,15 @@ def test_rolling_models_echo_the_close(spark, root):
 def test_daily_cycle_stages_read_each_other(spark, root, out_root):
     rows = cycle.daily_forecast_cycle(spark, root, out_root=out_root).collect()
     base = os.path.join(out_root, "daily_cycle")
-    for stage in ["bar_history", "models", "predictions", "evaluations"]:
+    for stage in ["history", "models", "predictions", "evaluations"]:
         assert os.path.isdir(os.path.join(base, stage))
     assert rows and all(r.run_date == r.prediction_date for r in rows)
     assert all(r.abs_error == pytest.approx(abs(r.predicted_close - r.actual_close)) for r in rows)
+    # The same-session model echoes the close of the newest complete bar.
+    assert all(r.abs_error < 0.011 for r in rows if r.feature_date == r.prediction_date)
+    again = cycle.daily_forecast_cycle(spark, root, out_root=out_root).collect()
+
+    def key(r):
+        return r.symbol, r.predicted_close, r.actual_close
+
+    assert sorted(map(key, again)) == sorted(map(key, rows))
