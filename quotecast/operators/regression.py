@@ -147,10 +147,10 @@ def trailing_moments(df: DataFrame, features: list[str], label: str, n: int,
 
     Frame sums are differences of running sums (a running sum is one pass;
     ``lag`` reads the value ``n`` rows back), so the cost per row does not
-    grow with ``n``.  Values are first centred on their key's mean, which
-    keeps the running sums of products small and the differences precise.
+    grow with ``n``.  Values are first centred on the key's first complete
+    row, which keeps the running sums of products small and the differences
+    precise.
     """
-    w_key = Window.partitionBy(key)
     w_ord = Window.partitionBy(key).orderBy(order)
     w_run = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     names = list(features) + [label]
@@ -158,7 +158,11 @@ def trailing_moments(df: DataFrame, features: list[str], label: str, n: int,
     for c in names:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
     staged = df.withColumn("__ok", ok)
-    shifts = {f"__s{i}": F.avg(F.when(F.col("__ok"), F.col(c))).over(w_key)
+    # Centre on the series' first complete row: it keeps the running sums
+    # small and, unlike a mean over the series, depends on no later row, so
+    # a later bar cannot change an earlier fit even in the last bit.
+    w_all = w_ord.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shifts = {f"__s{i}": F.first(F.when(F.col("__ok"), F.col(c)), ignorenulls=True).over(w_all)
               for i, c in enumerate(names)}
     staged = staged.withColumns(shifts)
     centred = [F.when(F.col("__ok"), F.col(c) - F.col(f"__s{i}")) for i, c in enumerate(names)]
