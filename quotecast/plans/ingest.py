@@ -1,8 +1,9 @@
 """Ingest jobs: quote pages, feed polls and the legacy quote log.
 
 Pages are parsed with regular expressions on the executors (see
-``functions.html``); feed polls are reduced with one shuffle on the poll key;
-the legacy log is parsed and de-duplicated with built-in expressions.
+``functions.html``); feed polls are reduced per (poll, bar date) with
+map-side combining, then per poll; the legacy log is parsed and
+de-duplicated with built-in expressions.
 """
 
 from __future__ import annotations
@@ -154,12 +155,12 @@ def _poll_bars(feed: DataFrame) -> DataFrame:
     """One row per (poll, bar_date), a poll being (symbol, fetched_at).
 
     Exact repeats collapse; distinct rows on one date keep the largest
-    close.  The input is partitioned by the poll key once, and both the
-    reduction and the per-poll window below run on that partitioning.
+    close.  The reduction combines map-side before its shuffle, so a poll
+    landed many times is collapsed before it reaches one task; the per-poll
+    window then shuffles only the reduced rows (a few per poll).
     """
-    keyed = feed.repartition("symbol", "fetched_at")
     best = F.max(F.struct("close", "open", "high", "low", "volume")).alias("b")
-    return (keyed.groupBy("symbol", "fetched_at", "bar_date").agg(best)
+    return (feed.groupBy("symbol", "fetched_at", "bar_date").agg(best)
             .select("symbol", "fetched_at", "bar_date", "b.*"))
 
 

@@ -123,7 +123,9 @@ def pending_evaluations(spark: SparkSession, root: str) -> DataFrame:
     'awaiting' when it is after the symbol's newest bar (or the symbol has
     none), else 'no_session' (a weekend, holiday or gap that will not fill)."""
     preds = current_predictions(read_table(spark, root, "predictions"))
-    bars = read_table(spark, root, "price_bars").select("symbol", "trading_date")
+    # Distinct sessions first: repeated loads collapse map-side before the
+    # anti-join and the per-symbol maximum shuffle them.
+    bars = read_table(spark, root, "price_bars").select("symbol", "trading_date").distinct()
     unmatched = preds.join(bars.withColumnRenamed("trading_date", "prediction_date"),
                            ["symbol", "prediction_date"], "left_anti")
     newest = bars.groupBy("symbol").agg(F.max("trading_date").alias("__last"))

@@ -29,6 +29,20 @@ def test_forecast_plan_reduces_loads_before_the_symbol_shuffle(spark):
     assert "partial_max" in plan
 
 
+def test_repeated_loads_combine_before_every_shuffle(spark):
+    from quotecast.plans import ingest
+
+    root = os.path.join(data_dir(), "sf0.01")
+    for df in [ingest.ingest_feed_snapshots(spark, root, store=False),
+               forecasting.bar_features(spark, root),
+               predictions.pending_evaluations(spark, root)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        first_exchange = plan.rfind("Exchange hashpartitioning")
+        # Plans print top-down: the deepest (first) shuffle has a partial
+        # aggregate below it.
+        assert "partial_" in plan[first_exchange:] or "HashAggregate" in plan[first_exchange:]
+
+
 def test_scans_read_only_needed_columns(spark):
     root = os.path.join(data_dir(), "sf0.01")
     plan = _plan(forecasting.walk_forward_one_feature(spark, root))
