@@ -63,12 +63,23 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     """
     columns = incoming.columns
     exists = path_exists(spark, path)
-    if incoming.isEmpty() and (not exists or delete_keys is None or delete_keys.isEmpty()):
-        return
     parts = _partitions(incoming, bucket_col, buckets, period_col, grain)
     part_cols = list(parts)
-    incoming = incoming.withColumns(parts)
+    # The incoming rows are read several times below; materialise them once.
+    incoming = incoming.withColumns(parts).checkpoint()
+    if incoming.isEmpty() and (not exists or delete_keys is None or delete_keys.isEmpty()):
+        return
     combined = incoming
+    if exists and delete_keys is None:
+        # Rows already stored exactly as they are change nothing; dropping
+        # them first makes a rerun with the same loads read but not write,
+        # and narrows the rewrite to partitions that really change.
+        stored = (read_stored(spark, path)
+                  .join(incoming.select(*part_cols).distinct(), part_cols, "left_semi")
+                  .select(*columns, *part_cols))
+        incoming = incoming.subtract(stored).checkpoint()
+        if incoming.isEmpty():
+            return
     if exists:
         touched = incoming.select(*part_cols)
         if delete_keys is not None:
