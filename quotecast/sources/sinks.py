@@ -86,6 +86,23 @@ def write_changed_partitions(df: DataFrame, path: str, partition_cols: list[str]
     return path
 
 
+def write_csv(df: DataFrame, path: str, single_file: bool = False,
+              partition_cols: list[str] | None = None) -> str:
+    """Export a table as CSV with a header, for consumers of the tracker's
+    CSV files (a prediction or evaluation run per dated folder).
+
+    ``single_file`` gathers the rows into one part file per output folder;
+    use it only for small exports such as one run, since it funnels the rows
+    through one task.
+    """
+    out = df.coalesce(1) if single_file else df
+    writer = out.write.mode("overwrite").option("header", True)
+    if partition_cols:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
+    writer.csv(path)
+    return path
+
+
 def append_log(df: DataFrame, path: str) -> str:
     """Append rows to a log table, keeping the rows of earlier runs.
 

@@ -24,6 +24,27 @@ def test_csv_bar_history_reads_into_canonical_bars(spark, table_root):
     assert bars[1].close == 102.25 and bars[1].turnover == 12.5 and bars[0].symbol == "IDX"
 
 
+def test_prediction_run_csv_round_trip(spark, out_root):
+    from pyspark.sql import types as T
+
+    from quotecast.sources.sinks import write_csv
+    from quotecast.sources.tables import read_csv
+
+    schema = T.StructType([T.StructField("run_date", T.DateType()),
+                           T.StructField("prediction_date", T.DateType()),
+                           T.StructField("predicted_close", T.DoubleType())])
+    rows = [(dt.date(2024, 3, 4), dt.date(2024, 3, 4), 26328.55),
+            (dt.date(2024, 3, 5), dt.date(2024, 3, 5), None)]
+    path = os.path.join(out_root, "runs_csv")
+    write_csv(spark.createDataFrame(rows, schema), path, single_file=True, partition_cols=["run_date"])
+    day = os.path.join(path, "run_date=2024-03-04")
+    assert len([f for f in os.listdir(day) if f.endswith(".csv")]) == 1
+    back = read_csv(spark, path, schema=T.StructType(schema.fields[1:])).collect()
+    got = sorted((r.prediction_date, r.predicted_close, r.run_date) for r in back)
+    assert got == [(dt.date(2024, 3, 4), 26328.55, dt.date(2024, 3, 4)),
+                   (dt.date(2024, 3, 5), None, dt.date(2024, 3, 5))]
+
+
 def test_column_name_helpers(spark):
     df = spark.createDataFrame([(1, 2)], ["  Prev Close ", "Turnover (₹ Cr)"])
     assert trim_column_names(df).columns == ["Prev Close", "Turnover (₹ Cr)"]
