@@ -38,6 +38,11 @@ def build_session(master: str | None = None, app_name: str = "quotecast",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # Checkpoints that cut a job's lineage are removed once unreferenced.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Streaming state (every distinct feed row, every open poll and day)
+        # grows with the data; RocksDB keeps it on local disk instead of the
+        # executors' heap.  A restarted query keeps the provider it began with.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
