@@ -55,7 +55,7 @@ def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date |
         F.col("last_date").alias("train_end"),
         F.lit(day).alias("trained_for"),
         F.abs(F.xxhash64("symbol", F.lit(day))).alias("model_id"))
-    upsert(spark, models_path, fitted, ["symbol"], ["trained_for"])
+    upsert(spark, models_path, fitted, ["symbol"], ["trained_for"], skip_unchanged=False)
     models = (read_stored(spark, models_path).where(F.col("trained_for") == F.lit(day))
               .drop("bucket"))
 

@@ -57,7 +57,7 @@ def _store_models(models: DataFrame, out_root: str, model_set: str, horizon: int
         F.lit(horizon).alias("horizon"),
     )
     upsert(models.sparkSession, os.path.join(out_root, "models", model_set), stored,
-           ["symbol"], ["trained_at"])
+           ["symbol"], ["trained_at"], skip_unchanged=False)
 
 
 def bar_features(spark: SparkSession, root: str, lags: tuple[int, ...] = DEFAULT_LAGS) -> DataFrame:

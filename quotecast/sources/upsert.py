@@ -53,13 +53,15 @@ def _partitions(df: DataFrame, bucket_col: str, buckets: int, period_col: str |
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
            order_by: list[str], bucket_col: str = "symbol", buckets: int = DEFAULT_BUCKETS,
            period_col: str | None = None, grain: str = DEFAULT_GRAIN,
-           delete_keys: DataFrame | None = None) -> None:
+           delete_keys: DataFrame | None = None, skip_unchanged: bool = True) -> None:
     """Merge ``incoming`` into the table at ``path``.
 
     ``period_col`` (a key column holding a date or timestamp) adds the time
     period to the partitioning.  ``delete_keys`` (rows of ``keys``) first
     removes stored rows with those keys, so recomputed rows replace them
-    outright and keys that no longer qualify disappear.
+    outright and keys that no longer qualify disappear.  ``skip_unchanged``
+    drops incoming rows already stored as they are; turn it off for rows
+    that carry a fresh stamp (a fit time, a batch number) and so never match.
     """
     columns = incoming.columns
     exists = path_exists(spark, path)
@@ -70,7 +72,7 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     if incoming.isEmpty() and (not exists or delete_keys is None or delete_keys.isEmpty()):
         return
     combined = incoming
-    if exists and delete_keys is None:
+    if exists and delete_keys is None and skip_unchanged:
         # Rows already stored exactly as they are change nothing; dropping
         # them first makes a rerun with the same loads read but not write,
         # and narrows the rewrite to partitions that really change.

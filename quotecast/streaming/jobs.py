@@ -148,7 +148,7 @@ def stream_feed_log(spark: SparkSession, root: str, out_root: str | None = None,
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = _poll_rows(batch).withColumn("__batch", F.lit(batch_id))
         upsert(spark, table, rows, ["symbol", "source_timestamp"], ["__batch"],
-               period_col="source_timestamp")
+               period_col="source_timestamp", skip_unchanged=False)
 
     writer = polls.writeStream.outputMode("update").foreachBatch(apply)
     _run(writer, checkpoint, available_now)
@@ -180,7 +180,7 @@ def stream_page_daily_bars(spark: SparkSession, root: str, out_root: str | None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(spark, table, batch.withColumn("__batch", F.lit(batch_id)),
-               ["symbol", "bar_date"], ["__batch"], period_col="bar_date")
+               ["symbol", "bar_date"], ["__batch"], period_col="bar_date", skip_unchanged=False)
 
     writer = days.writeStream.outputMode("update").foreachBatch(apply)
     _run(writer, checkpoint, available_now)
