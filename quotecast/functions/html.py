@@ -33,9 +33,14 @@ def class_token_pattern(token: str) -> str:
 
 
 def unescape_entities(c: str | Column) -> Column:
-    """Decode HTML character entities (named and numeric) on the JVM."""
-    return F.java_method(F.lit("org.apache.commons.text.StringEscapeUtils"),
-                         F.lit("unescapeHtml4"), col_(c))
+    """Decode HTML character entities (named and numeric) on the JVM.
+
+    A null stays null (the reflective call would turn it into the text
+    'null').
+    """
+    c = col_(c)
+    return F.when(c.isNotNull(), F.java_method(F.lit("org.apache.commons.text.StringEscapeUtils"),
+                                               F.lit("unescapeHtml4"), c))
 
 
 def element_text(inner: str | Column) -> Column:
