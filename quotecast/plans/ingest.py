@@ -205,11 +205,14 @@ def ingest_feed_snapshots(spark: SparkSession, root: str, store: bool = True,
 
 def append_new_polls(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
     """Append log rows whose poll is not in the stored log yet; return the log."""
+    columns = log.columns
     if path_exists(spark, path):
         seen = read_stored(spark, path).select("symbol", "source_timestamp")
-        log = log.join(seen, ["symbol", "source_timestamp"], "left_anti").checkpoint()
+        # A join on named columns moves them first; keep the log's order.
+        log = (log.join(seen, ["symbol", "source_timestamp"], "left_anti")
+               .select(*columns).checkpoint())
     append_log(log, path)
-    return read_stored(spark, path)
+    return read_stored(spark, path).select(*columns)
 
 
 def feed_daily_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -145,9 +145,11 @@ def test_feed_log_on_invented_polls(spark, table_root, out_root):
     assert (a.close, a.change, a.percent_change) == (203.13, 3.1296, 1.56)
     assert (b.close, b.change, b.percent_change, b.open) == (50.0, 0.0, 0.0, None)
     assert (c.close, c.change, c.percent_change) == (7.5, 7.5, 0.0)
-    # A rerun appends nothing twice.
-    again = ingest.ingest_feed_snapshots(spark, root, out_root=out_root).collect()
-    assert len(again) == 3
+    # A rerun appends nothing twice and keeps the log's columns in order.
+    again = ingest.ingest_feed_snapshots(spark, root, out_root=out_root)
+    assert again.columns == ["symbol", "date", "open", "high", "low", "close", "change",
+                             "percent_change", "source_timestamp"]
+    assert again.count() == 3
 
 
 def test_stream_feed_log_equals_batch_log_and_survives_restart(spark, out_root):
