@@ -17,6 +17,8 @@ from quotecast.sources.upsert import upsert
 D = dt.date
 UTC = dt.timezone.utc
 
+# Made-up sales and products: a repeated sale, a repeated product row, two
+# ids sharing a name and a sale without a product id.
 SALES = [(D(2023, 1, 10), 100, 2.0, 20.0), (D(2023, 1, 10), 100, 2.0, 20.0),
          (D(2024, 1, 5), 200, 5.0, 40.0), (D(2024, 2, 1), 300, 1.0, 15.0),
          (D(2024, 2, 2), None, 3.0, 9.0)]

@@ -25,6 +25,7 @@ def _split(src: str, table: str, dest: str, parts: int) -> None:
 
 
 def test_evaluations_follow_late_actuals_and_rewrites(spark, table_root, out_root):
+    # Made-up bars and predictions for one symbol.
     t = dt.datetime(2024, 3, 4, 18, tzinfo=UTC)
     bars = [("S", D(2024, 3, 4), 1.0, 1.0, 1.0, 102.0, 0.0, 0.0, t)]
     preds = [(1, D(2024, 3, 4), "S", D(2024, 3, 4), 105.0, None, t),
