@@ -145,53 +145,103 @@ def trailing_moments(df: DataFrame, features: list[str], label: str, n: int,
     series: __n (rows with every value present), means and population
     covariances, under the names ``solve_moments`` reads.
 
-    Frame sums are differences of running sums (a running sum is one pass;
-    ``lag`` reads the value ``n`` rows back), so the cost per row does not
-    grow with ``n``.  Values are first centred on the key's first complete
-    row, which keeps the running sums of products small and the differences
-    precise.
+    The series is cut into blocks of ``n`` rows.  Within a block, values are
+    centred on a fixed reference (the last complete row of the block before)
+    and summed with running sums; a frame of ``n`` rows spans at most two
+    blocks, so its sums are a block's running sum plus the tail of the block
+    before, re-centred on the current block's reference with exact algebra.
+    The cost per row does not grow with ``n``, rounding never accumulates
+    over more than a block, and the references depend on earlier rows only,
+    so a later bar cannot change an earlier fit even in the last bit.
     """
-    w_ord = Window.partitionBy(key).orderBy(order)
-    w_run = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    k = len(features)
     names = list(features) + [label]
+    w_ord = Window.partitionBy(key).orderBy(order)
+    w_all = w_ord.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    w_blk = Window.partitionBy(key, "__blk").orderBy(order)
+    w_blk_run = w_blk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_blk_all = w_blk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     ok = F.lit(True)
     for c in names:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    staged = df.withColumn("__ok", ok)
-    # Centre on the series' first complete row: it keeps the running sums
-    # small and, unlike a mean over the series, depends on no later row, so
-    # a later bar cannot change an earlier fit even in the last bit.
-    w_all = w_ord.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shifts = {f"__s{i}": F.first(F.when(F.col("__ok"), F.col(c)), ignorenulls=True).over(w_all)
-              for i, c in enumerate(names)}
-    staged = staged.withColumns(shifts)
+    staged = df.withColumn("__ok", ok).withColumn("__rn", F.row_number().over(w_ord) - 1)
+    staged = staged.withColumn("__blk", F.floor(F.col("__rn") / F.lit(n)))
+    present = {i: F.when(F.col("__ok"), F.col(c)) for i, c in enumerate(names)}
+    staged = staged.withColumns(
+        {f"__last{i}": F.last(v, ignorenulls=True).over(w_blk_all) for i, v in present.items()}
+        | {f"__first{i}": F.first(v, ignorenulls=True).over(w_all) for i, v in present.items()})
+    # Reference of a block: the last complete row of the block before (n rows
+    # back is always in the block before); the series' first complete row
+    # for the first block or after a block without complete rows.
+    staged = staged.withColumns({
+        f"__s{i}": F.coalesce(F.lag(f"__last{i}", n).over(w_ord), F.col(f"__first{i}"), F.lit(0.0))
+        for i in range(k + 1)})
+
     centred = [F.when(F.col("__ok"), F.col(c) - F.col(f"__s{i}")) for i, c in enumerate(names)]
-    k = len(features)
-    terms = {"__q": F.when(F.col("__ok"), 1).otherwise(0)}
+    terms = {"": F.when(F.col("__ok"), 1).otherwise(0)}
     for i in range(k + 1):
-        terms[f"__q{i}"] = F.coalesce(centred[i], F.lit(0.0))
+        terms[f"{i}"] = F.coalesce(centred[i], F.lit(0.0))
         for j in range(i, k + 1):
-            terms[f"__q{i}_{j}"] = F.coalesce(centred[i] * centred[j], F.lit(0.0))
-    staged = staged.withColumns({name: F.sum(expr).over(w_run) for name, expr in terms.items()})
-
-    def frame(name: str) -> Column:
-        return (F.lag(F.col(name), 1, 0).over(w_ord) - F.lag(F.col(name), n + 1, 0).over(w_ord))
+            terms[f"{i}_{j}"] = F.coalesce(centred[i] * centred[j], F.lit(0.0))
+    staged = staged.withColumns(
+        {f"__r{t}": F.sum(e).over(w_blk_run) for t, e in terms.items()}
+        | {f"__t{t}": F.sum(e).over(w_blk_all) for t, e in terms.items()})
+
+    def lag(c: str, back: int) -> Column:
+        return F.lag(c, back).over(w_ord)
+
+    # Row e = t-1 ends the frame, row a = t-n starts it, row a-1 precedes it.
+    staged = staged.withColumns(
+        {"__blk_e": lag("__blk", 1), "__blk_a": lag("__blk", n), "__blk_a1": lag("__blk", n + 1)}
+        | {f"__sb{i}": lag(f"__s{i}", 1) for i in range(k + 1)}
+        | {f"__sa{i}": lag(f"__s{i}", n) for i in range(k + 1)}
+        | {f"__re{t}": lag(f"__r{t}", 1) for t in terms}
+        | {f"__ta{t}": lag(f"__t{t}", n) for t in terms}
+        | {f"__ra{t}": lag(f"__r{t}", n + 1) for t in terms})
+    head_in_block = F.coalesce(F.col("__blk_a1") == F.col("__blk_a"), F.lit(False))
+    spans_two = F.coalesce(F.col("__blk_a") != F.col("__blk_e"), F.lit(False))
+
+    def zero(c: Column) -> Column:
+        return F.coalesce(c, F.lit(0))
+
+    def part_b(t: str) -> Column:
+        # Frame rows in e's block, centred on e's block reference.
+        same = zero(F.col(f"__re{t}")) - F.when(head_in_block & ~spans_two, F.col(f"__ra{t}")).otherwise(0)
+        return F.when(spans_two, zero(F.col(f"__re{t}"))).otherwise(same)
+
+    def part_a(t: str) -> Column:
+        # Frame rows in the block before e's, centred on that block's reference.
+        tail = F.col(f"__ta{t}") - F.when(head_in_block, F.col(f"__ra{t}")).otherwise(0)
+        return F.when(spans_two, tail).otherwise(0)
+
+    staged = staged.withColumns({f"__pa{t}": part_a(t) for t in terms}
+                                | {f"__pb{t}": part_b(t) for t in terms})
+    delta = {i: F.col(f"__sa{i}") - F.col(f"__sb{i}") for i in range(k + 1)}
+    frame = {"": F.col("__pa") + F.col("__pb")}
+    for i in range(k + 1):
+        frame[f"{i}"] = (F.col(f"__pa{i}") + F.col("__pa") * zero(delta[i])) + F.col(f"__pb{i}")
+        for j in range(i, k + 1):
+            moved = (F.col(f"__pa{i}_{j}") + zero(delta[j]) * F.col(f"__pa{i}")
+                     + zero(delta[i]) * F.col(f"__pa{j}")
+                     + F.col("__pa") * zero(delta[i]) * zero(delta[j]))
+            frame[f"{i}_{j}"] = moved + F.col(f"__pb{i}_{j}")
+    staged = staged.withColumns({f"__f{t}": e for t, e in frame.items()})
 
-    staged = staged.withColumns({f"__f{name[3:]}": frame(name) for name in terms})
     cnt = F.col("__f")
     mean = {i: F.try_divide(F.col(f"__f{i}"), cnt) for i in range(k + 1)}
 
     def cov(i: int, j: int) -> Column:
         return F.try_divide(F.col(f"__f{i}_{j}"), cnt) - mean[i] * mean[j]
 
-    out = {"__n": cnt, "__my": mean[k] + F.col(f"__s{k}")}
-    out.update({_mx(i): mean[i] + F.col(f"__s{i}") for i in range(k)})
+    out = {"__n": cnt, "__my": mean[k] + F.col(f"__sb{k}")}
+    out.update({_mx(i): mean[i] + F.col(f"__sb{i}") for i in range(k)})
     out.update({_cxx(i, j): cov(i, j) for i in range(k) for j in range(i, k)})
     out.update({_cxy(i): cov(i, k) for i in range(k)})
     staged = staged.withColumns(out)
     # The frame sums of centred values stay available (e.g. as a scale for
     # deciding that a variance is rounding noise).
-    return staged.select(*df.columns, *out.keys(), *[f"__f{name[3:]}" for name in terms])
+    return staged.select(*df.columns, *out.keys(), *[f"__f{t}" for t in terms])
 
 
 def rolling_ols(df: DataFrame, features: list[str], label: str, n: int,
