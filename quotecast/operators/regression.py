@@ -156,8 +156,10 @@ def trailing_moments(df: DataFrame, features: list[str], label: str, n: int,
     """
     k = len(features)
     names = list(features) + [label]
-    w_ord = Window.partitionBy(key).orderBy(order)
-    w_all = w_ord.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # After numbering the rows, every window orders by (block, date) within
+    # the key: the same order as by date, and the one the per-block windows
+    # need, so the series is sorted once more and not once per window.
+    w_ord = Window.partitionBy(key).orderBy("__blk", order)
     w_blk = Window.partitionBy(key, "__blk").orderBy(order)
     w_blk_run = w_blk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_blk_all = w_blk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -165,14 +167,14 @@ def trailing_moments(df: DataFrame, features: list[str], label: str, n: int,
     ok = F.lit(True)
     for c in names:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    staged = df.withColumn("__ok", ok).withColumn("__rn", F.row_number().over(w_ord) - 1)
-    staged = staged.withColumn("__blk", F.floor(F.col("__rn") / F.lit(n)))
+    rn = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
+    staged = df.withColumn("__ok", ok).withColumn("__blk", F.floor(rn / F.lit(n)))
     present = {i: F.when(F.col("__ok"), F.col(c)) for i, c in enumerate(names)}
     staged = staged.withColumns(
         {f"__last{i}": F.last(v, ignorenulls=True).over(w_blk_all) for i, v in present.items()}
-        | {f"__first{i}": F.first(v, ignorenulls=True).over(w_all) for i, v in present.items()})
+        | {f"__first{i}": F.first(v, ignorenulls=True).over(w_blk_all) for i, v in present.items()})
     # Reference of a block: the last complete row of the block before (n rows
-    # back is always in the block before); the series' first complete row
+    # back is always in the block before); the block's own first complete row
     # for the first block or after a block without complete rows.
     staged = staged.withColumns({
         f"__s{i}": F.coalesce(F.lag(f"__last{i}", n).over(w_ord), F.col(f"__first{i}"), F.lit(0.0))
@@ -184,47 +186,39 @@ def trailing_moments(df: DataFrame, features: list[str], label: str, n: int,
         terms[f"{i}"] = F.coalesce(centred[i], F.lit(0.0))
         for j in range(i, k + 1):
             terms[f"{i}_{j}"] = F.coalesce(centred[i] * centred[j], F.lit(0.0))
+    # Per row: the block's running sum up to it, and the block's sum from it
+    # to the block's end.
     staged = staged.withColumns(
         {f"__r{t}": F.sum(e).over(w_blk_run) for t, e in terms.items()}
-        | {f"__t{t}": F.sum(e).over(w_blk_all) for t, e in terms.items()})
+        | {f"__u{t}": F.sum(e).over(w_blk_all) - F.sum(e).over(w_blk_run) + e
+           for t, e in terms.items()})
 
     def lag(c: str, back: int) -> Column:
         return F.lag(c, back).over(w_ord)
 
-    # Row e = t-1 ends the frame, row a = t-n starts it, row a-1 precedes it.
+    # The frame of row t is rows t-n .. t-1.  Its part in the block of t-1 is
+    # that block's running sum at t-1 (a frame never starts inside the block
+    # of t-1 after its first row); its part in the block before, if any, is
+    # that block's sum from t-n to its end.
     staged = staged.withColumns(
-        {"__blk_e": lag("__blk", 1), "__blk_a": lag("__blk", n), "__blk_a1": lag("__blk", n + 1)}
+        {"__two": F.coalesce(lag("__blk", n) != lag("__blk", 1), F.lit(False))}
         | {f"__sb{i}": lag(f"__s{i}", 1) for i in range(k + 1)}
         | {f"__sa{i}": lag(f"__s{i}", n) for i in range(k + 1)}
-        | {f"__re{t}": lag(f"__r{t}", 1) for t in terms}
-        | {f"__ta{t}": lag(f"__t{t}", n) for t in terms}
-        | {f"__ra{t}": lag(f"__r{t}", n + 1) for t in terms})
-    head_in_block = F.coalesce(F.col("__blk_a1") == F.col("__blk_a"), F.lit(False))
-    spans_two = F.coalesce(F.col("__blk_a") != F.col("__blk_e"), F.lit(False))
+        | {f"__pb{t}": F.coalesce(lag(f"__r{t}", 1), F.lit(0)) for t in terms}
+        | {f"__pa{t}": F.when(F.col("__two"), lag(f"__u{t}", n)).otherwise(F.lit(0))
+           for t in terms})
 
     def zero(c: Column) -> Column:
-        return F.coalesce(c, F.lit(0))
+        return F.coalesce(c, F.lit(0.0))
 
-    def part_b(t: str) -> Column:
-        # Frame rows in e's block, centred on e's block reference.
-        same = zero(F.col(f"__re{t}")) - F.when(head_in_block & ~spans_two, F.col(f"__ra{t}")).otherwise(0)
-        return F.when(spans_two, zero(F.col(f"__re{t}"))).otherwise(same)
-
-    def part_a(t: str) -> Column:
-        # Frame rows in the block before e's, centred on that block's reference.
-        tail = F.col(f"__ta{t}") - F.when(head_in_block, F.col(f"__ra{t}")).otherwise(0)
-        return F.when(spans_two, tail).otherwise(0)
-
-    staged = staged.withColumns({f"__pa{t}": part_a(t) for t in terms}
-                                | {f"__pb{t}": part_b(t) for t in terms})
-    delta = {i: F.col(f"__sa{i}") - F.col(f"__sb{i}") for i in range(k + 1)}
+    # Re-centre the earlier block's part on the later block's reference.
+    delta = {i: zero(F.col(f"__sa{i}") - F.col(f"__sb{i}")) for i in range(k + 1)}
     frame = {"": F.col("__pa") + F.col("__pb")}
     for i in range(k + 1):
-        frame[f"{i}"] = (F.col(f"__pa{i}") + F.col("__pa") * zero(delta[i])) + F.col(f"__pb{i}")
+        frame[f"{i}"] = F.col(f"__pa{i}") + F.col("__pa") * delta[i] + F.col(f"__pb{i}")
         for j in range(i, k + 1):
-            moved = (F.col(f"__pa{i}_{j}") + zero(delta[j]) * F.col(f"__pa{i}")
-                     + zero(delta[i]) * F.col(f"__pa{j}")
-                     + F.col("__pa") * zero(delta[i]) * zero(delta[j]))
+            moved = (F.col(f"__pa{i}_{j}") + delta[j] * F.col(f"__pa{i}")
+                     + delta[i] * F.col(f"__pa{j}") + F.col("__pa") * delta[i] * delta[j])
             frame[f"{i}_{j}"] = moved + F.col(f"__pb{i}_{j}")
     staged = staged.withColumns({f"__f{t}": e for t, e in frame.items()})
 
