@@ -228,6 +228,36 @@ def model_feature_mismatch(spark: SparkSession, root: str) -> DataFrame:
                                          nf.alias("n_features"), nc.alias("n_coefficients"))
 
 
+def model_drift_by_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """How much each stored model moved from the symbol's previous model with
+    the same feature list: one row per model that has a predecessor, with the
+    largest absolute coefficient change, the Euclidean norm of the changes,
+    the intercept change and the days between the two fits.
+
+    Models whose coefficient count differs from their feature count, or from
+    their predecessor's, are left out (they cannot be compared).  A symbol's
+    refits are few, so the per-(symbol, feature list) window stays small.
+    """
+    models = read_table(spark, root, "linear_models").where(
+        F.size("coefficients") == F.size("feature_names"))
+    w = Window.partitionBy("symbol", "feature_names").orderBy("trained_at", "model_id")
+    staged = models.select(
+        "model_id", "symbol", "feature_names", "trained_at", "coefficients", "intercept",
+        F.lag("model_id").over(w).alias("previous_model_id"),
+        F.lag("coefficients").over(w).alias("__prev"),
+        F.lag("intercept").over(w).alias("__prev_intercept"),
+        F.lag("trained_at").over(w).alias("__prev_at"))
+    paired = staged.where(F.col("previous_model_id").isNotNull()
+                          & (F.size("__prev") == F.size("coefficients")))
+    diffs = F.zip_with("coefficients", "__prev", lambda a, b: a - b)
+    return paired.select(
+        "symbol", "model_id", "previous_model_id", "feature_names", "trained_at",
+        F.array_max(F.transform(diffs, lambda d: F.abs(d))).alias("max_abs_change"),
+        F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d * d)).alias("l2_change"),
+        (F.col("intercept") - F.col("__prev_intercept")).alias("intercept_change"),
+        F.datediff(utc_date("trained_at"), utc_date("__prev_at")).alias("days_between"))
+
+
 def prediction_model_check(spark: SparkSession, root: str) -> DataFrame:
     """For every written prediction, whether it names a stored model of its
     own symbol that existed by the run date."""
