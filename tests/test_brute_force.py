@@ -13,7 +13,7 @@ import pytest
 
 from conftest import data_dir
 from quotecast.plans import cycle, forecasting, ingest, predictions
-from test_pages_and_logs import _brute_close, _ClassText, _in_page_order
+from html_reading import quote_fields
 
 CUTOFF = dt.date(2025, 11, 30)
 
@@ -124,25 +124,9 @@ def test_distinct_symbols_by_month_within_error(spark, root):
 def test_page_audit_and_day_bars_match_html_parser(spark, root):
     pages = duckdb.sql(f"select page_id, symbol, fetched_at, html from '{root}/quote_pages.parquet'").df()
     audit = {r.page_id: r for r in ingest.page_quote_audit(spark, root).collect()}
-
-    def number(text):
-        t = (text or "").strip().replace(",", "")
-        try:
-            return float(t) if t and t.lstrip("+-").replace(".", "", 1).isdigit() else None
-        except ValueError:
-            return None
-
     quotes = []
     for page_id, symbol, fetched_at, markup in pages.itertuples(index=False):
-        parser = _ClassText()
-        parser.feed(markup)
-        ordered = _in_page_order(markup, parser)
-        stats = [t for classes, t in ordered if "px-stat" in classes]
-        low = high = None
-        if len(stats) > 1 and " - " in stats[1].strip():
-            a, b = stats[1].strip().split(" - ", 1)
-            low, high = number(a), number(b)
-        close = _brute_close(markup)
+        close, _, low, high, _, _ = quote_fields(markup)
         r = audit[page_id]
         assert (r.close, r.low, r.high) == (close, low, high), page_id
         status = ("unreadable" if None in (close, low, high)

@@ -4,38 +4,13 @@ by Python's html.parser, on the regular and the untidy table sets."""
 from __future__ import annotations
 
 import os
-import re
 
 import duckdb
 import pytest
 
 from conftest import data_dir
+from html_reading import quote_fields
 from quotecast.plans import ingest
-from test_pages_and_logs import _ClassText, _in_page_order
-
-
-def _number(text):
-    if text is None:
-        return None
-    t = text.strip().replace(",", "")
-    return float(t) if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", t) else None
-
-
-def _fields(markup):
-    parser = _ClassText()
-    parser.feed(markup)
-    ordered = _in_page_order(markup, parser)
-
-    def texts(token):
-        return [t for classes, t in ordered if token in classes]
-
-    last, stat, kv, pct = texts("px-last"), texts("px-stat"), texts("px-kv"), texts("px-pct")
-    low = high = None
-    if len(stat) > 1 and " - " in stat[1].strip():
-        a, b = stat[1].strip().split(" - ", 1)
-        low, high = _number(a), _number(b)
-    return (_number(last[0]) if last else None, _number(stat[0]) if stat else None, low, high,
-            _number(kv[2]) if len(kv) > 2 else None, pct[0].strip() if pct else None)
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
@@ -47,4 +22,4 @@ def test_all_fields_match_html_parser(spark, table_set):
     for page_id, markup in pages:
         r = got[page_id]
         have = (r.close, r.prev_close, r.day_low, r.day_high, r.open, r.change_percent_text)
-        assert have == _fields(markup), page_id
+        assert have == quote_fields(markup), page_id

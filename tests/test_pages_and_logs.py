@@ -6,10 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import html
 import os
-import re
-from html.parser import HTMLParser
-
-import duckdb
 
 from conftest import assert_same_rows, data_dir, write_tables
 from quotecast.plans import ingest
@@ -58,67 +54,6 @@ def test_ingest_quote_pages_adds_placeholder_bars(spark, table_root, out_root):
     assert sorted(r.page_id for r in rejected) == [2, 3]
 
 
-class _ClassText(HTMLParser):
-    """Brute-force reader: text of every element, by whole class token."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.stack, self.found = [], []
-
-    def handle_starttag(self, tag, attrs):
-        classes = (dict(attrs).get("class") or "").split()
-        self.stack.append([tag, classes, []])
-
-    def handle_endtag(self, tag):
-        while self.stack:
-            t, classes, text = self.stack.pop()
-            if self.stack:
-                self.stack[-1][2].extend(text)
-            self.found.append((classes, "".join(text)))
-            if t == tag:
-                break
-
-    def handle_data(self, data):
-        if self.stack:
-            self.stack[-1][2].append(data)
-
-
-def _brute_close(markup):
-    parser = _ClassText()
-    parser.feed(markup)
-    # Elements close inner-first; order them by where they started instead.
-    texts = [t for classes, t in _in_page_order(markup, parser) if "px-last" in classes]
-    if not texts:
-        return None
-    t = texts[0].strip().replace(",", "")
-    return float(t) if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", t) else None
-
-
-def _in_page_order(markup, parser):
-    starts = [m.start() for m in re.finditer(r"<[A-Za-z]", markup)]
-    found = parser.found
-    # found is in end order; pair each with its start by nesting order
-    stack, order = [], []
-    for m in re.finditer(r"<(/?)([A-Za-z][A-Za-z0-9]*)", markup):
-        if m.group(1):
-            if stack:
-                order.append(stack.pop())
-        else:
-            stack.append(m.start())
-    by_start = sorted(zip(order, found), key=lambda p: p[0])
-    del starts
-    return [f for _, f in by_start]
-
-
-def test_close_matches_html_parser_on_landed_pages(spark):
-    root = os.path.join(data_dir(), "sf0.01")
-    got = {r.page_id: r.close for r in ingest.quote_page_fields(spark, root).select("page_id", "close").collect()}
-    pages = duckdb.sql(f"select page_id, html from '{root}/quote_pages.parquet'").fetchall()
-    for page_id, markup in pages:
-        want = _brute_close(markup)
-        assert got[page_id] == want, page_id
-
-
 def test_clean_quote_log_reads_both_formats(spark, table_root):
     base = (10.0, 9.0, 8.5, 10.5, 1.0, 2.0, 1.0)
     rows = [("S", " 05-03-2024 ", *base, " +1.42 %"), ("S", "2024-03-05", *base, "+1.42%"),
