@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from quotecast.sources.tables import read_bar_history_csv, snake_case_columns, trim_column_names
 
 # Made-up bar history in the tracker's CSV layout (padded header names,
@@ -45,6 +47,23 @@ def test_prediction_run_csv_round_trip(spark, out_root):
                    (dt.date(2024, 3, 5), None, dt.date(2024, 3, 5))]
 
 
+def test_mllib_model_folder_reads_into_the_model_table(spark, out_root):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from quotecast.sources.models import read_mllib_linear_model
+
+    rows = [(0.0, 0.0, 5.0), (1.0, 0.0, 7.0), (0.0, 1.0, 2.0), (2.0, 1.0, 6.0), (3.0, 4.0, -1.0)]
+    df = spark.createDataFrame(rows, "x1 double, x2 double, label double")
+    train = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(df)
+    path = os.path.join(out_root, "mllib_model")
+    LinearRegression().fit(train).write().overwrite().save(path)
+    model = read_mllib_linear_model(spark, path, "IDX", 7, feature_names=["x1", "x2"]).collect()[0]
+    assert model.feature_names == ["x1", "x2"] and model.model_id == 7
+    assert model.intercept == pytest.approx(5.0, abs=1e-6)
+    assert model.coefficients == pytest.approx([2.0, -3.0], abs=1e-6)
+
+
 def test_column_name_helpers(spark):
     df = spark.createDataFrame([(1, 2)], ["  Prev Close ", "Turnover (₹ Cr)"])
     assert trim_column_names(df).columns == ["Prev Close", "Turnover (₹ Cr)"]
