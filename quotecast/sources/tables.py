@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotecast.sources import schemas
+from quotecast.sources.sinks import is_directory
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,9 +20,17 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed Parquet table with its declared schema.
 
-    Column pruning and filters placed on the result reach the Parquet scan.
+    A table landed as a folder (``name.parquet/part-*.parquet``) is read from
+    that folder; a table landed as files in the root (``name.parquet``,
+    ``name-0002.parquet``, ...) is read from all of them, as the streaming
+    jobs read it.  Column pruning and filters placed on the result reach the
+    Parquet scan.
     """
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    reader = spark.read.schema(schemas.TABLES[name])
+    path = table_path(root, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

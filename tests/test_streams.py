@@ -76,6 +76,16 @@ def test_dedup_and_page_bars_from_several_landings(spark, table_root, out_root):
     assert_same_rows(bars, [tuple(r) for r in ingest.page_quote_bars(spark, src).collect()])
 
 
+def test_batch_jobs_read_every_landing(spark, table_root):
+    from quotecast.plans import history
+
+    src = os.path.join(data_dir(), "sf0.01")
+    _split(src, "price_bars", table_root, 3)
+    split = history.merge_bars_into_history(spark, table_root, store=False).collect()
+    whole = history.merge_bars_into_history(spark, src, store=False).collect()
+    assert_same_rows(split, [tuple(r) for r in whole])
+
+
 def test_history_stream_equals_batch_merge_after_restart(spark, table_root, out_root):
     src = os.path.join(data_dir(), "sf0.01")
     _split(src, "price_bars", table_root, 2)
