@@ -25,7 +25,7 @@ def series_window(key: str = "symbol", order: str = "trading_date") -> Window:
 def lagged_average(close: str, lags: tuple[int, ...], w: Window) -> Column:
     """Sum of the closes at ``lags`` rows back, over the number of lags.
 
-    The default (1, 2, 2) counts lag 2 twice, as the original tracker did;
+    The default (1, 2, 2) counts lag 2 twice, the legacy definition;
     (1, 2, 3) gives the plain three-session mean.  Null while any lag is
     missing.
     """

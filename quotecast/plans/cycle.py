@@ -1,7 +1,7 @@
 """The scheduled daily run: ingest, retrain, predict, evaluate.
 
 Each stage reads the stored output of the stage before it, as the separate
-scheduled scripts of a tracker would, so any stage can be rerun on its own:
+separately scheduled scripts would, so any stage can be rerun on its own:
 
 1. ingest: the bar loads and the bars read off landed quote pages are
    upserted into the stored history (latest load per symbol and session),

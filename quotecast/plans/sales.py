@@ -7,7 +7,7 @@ the final shuffle carry one row per product (and month) instead of one per
 sale; sums over a join that repeats a sale once per matching product row
 equal sums of the per-id totals over the product rows.
 
-Null handling follows the tracker's library: a null product id forms no
+Null handling follows the legacy pandas reports: a null product id forms no
 group, an all-null sum is 0.0, and a negated membership test keeps null ids.
 """
 

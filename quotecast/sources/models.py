@@ -1,6 +1,6 @@
 """Model folders written by MLlib, read into the model table.
 
-A tracker that fitted one ``LinearRegression`` and saved it with MLlib keeps
+A legacy job that fitted one ``LinearRegression`` and saved it with MLlib keeps
 a model folder without feature names.  ``read_mllib_linear_model`` turns
 such a folder into one row of the model table (symbol, feature names,
 coefficients, intercept), so the scoring jobs can use it next to the models
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotecast.sources.schemas import LINEAR_MODELS
 
-# Feature order of the tracker's six-feature same-session model.
-TRACKER_FEATURES = ["open", "high", "low", "close", "prev_close", "change"]
+# Feature order of the legacy six-feature same-session model.
+LEGACY_FEATURES = ["open", "high", "low", "close", "prev_close", "change"]
 
 
 def read_mllib_linear_model(spark: SparkSession, path: str, symbol: str, model_id: int,
@@ -27,13 +27,13 @@ def read_mllib_linear_model(spark: SparkSession, path: str, symbol: str, model_i
     """One model-table row from a saved MLlib ``LinearRegressionModel``.
 
     The folder does not record feature names, so they are given (by default
-    the tracker's six features, in its order); their number must match the
+    the legacy six features, in its order); their number must match the
     model's.
     """
     from pyspark.ml.regression import LinearRegressionModel
 
     model = LinearRegressionModel.load(path)
-    names = list(feature_names or TRACKER_FEATURES)
+    names = list(feature_names or LEGACY_FEATURES)
     coefficients = [float(c) for c in model.coefficients.toArray()]
     if len(coefficients) != len(names):
         raise ValueError(f"model has {len(coefficients)} coefficients for {len(names)} feature names")

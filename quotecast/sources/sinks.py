@@ -88,7 +88,7 @@ def write_changed_partitions(df: DataFrame, path: str, partition_cols: list[str]
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               partition_cols: list[str] | None = None) -> str:
-    """Export a table as CSV with a header, for consumers of the tracker's
+    """Export a table as CSV with a header, for consumers of
     CSV files (a prediction or evaluation run per dated folder).
 
     ``single_file`` gathers the rows into one part file per output folder;

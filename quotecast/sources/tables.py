@@ -54,7 +54,7 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
                                   if c != c.replace(" ", "_").lower()})
 
 
-# Header names of a bar history kept as CSV by the quote tracker, mapped to the
+# Header names of a bar history kept in the legacy CSV layout, mapped to the
 # canonical bar columns.
 CSV_BAR_HEADERS = {
     "Trading Date": "trading_date",

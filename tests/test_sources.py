@@ -9,7 +9,7 @@ import pytest
 
 from quotecast.sources.tables import read_bar_history_csv, snake_case_columns, trim_column_names
 
-# Made-up bar history in the tracker's CSV layout (padded header names,
+# Made-up bar history in the legacy CSV layout (padded header names,
 # newest first, a rupee sign in one header).
 CSV = """Trading Date ,Open ,High ,Low ,Close ,Shares Traded ,Turnover (₹ Cr)
 2024-03-05,101.5,103.0,100.0,102.25,1200.0,12.5
