@@ -47,6 +47,20 @@ def py_date(text):
     return None
 
 
+def test_utc_dates_ignore_the_session_time_zone(spark):
+    from quotecast.functions.numeric import utc_date
+
+    stamp = dt.datetime(2024, 3, 5, 2, 30, tzinfo=dt.timezone.utc)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["America/New_York", "Asia/Kolkata", "UTC"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(stamp,)], "ts timestamp")
+            assert df.select(utc_date("ts").alias("d")).first().d == dt.date(2024, 3, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 number_text = st.one_of(
     st.none(),
     st.text(alphabet="0123456789,.+-% n/a", max_size=12),
