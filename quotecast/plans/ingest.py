@@ -102,6 +102,33 @@ def page_quote_bars(spark: SparkSession, root: str) -> DataFrame:
     return daily_bars_from_quotes(page_close_quotes(_pages(spark, root)))
 
 
+def intraday_page_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and UTC day, how far the closes read off that day's pages
+    spread: n_quotes, lowest, highest and mean quote, spread_pct = (highest -
+    lowest) / mean * 100 (null when the mean is 0), and n_outside = pages
+    whose close lies outside the day range printed on the same page.
+
+    A wide spread or many outside pages flag a day whose scraped quotes mix
+    in another instrument's price.
+    """
+    pages = _pages(spark, root)
+    low_t, high_t = split_range(nth_class_text("html", "px-stat", 1))
+    quote = parse_grouped_number(nth_class_text("html", "px-last", 0))
+    read = pages.select("symbol", utc_date("fetched_at").alias("bar_date"), quote.alias("quote"),
+                        parse_grouped_number(low_t).alias("low"),
+                        parse_grouped_number(high_t).alias("high")).where(F.col("quote").isNotNull())
+    outside = (F.col("quote") < F.col("low")) | (F.col("quote") > F.col("high"))
+    days = read.groupBy("symbol", "bar_date").agg(
+        F.count(F.lit(1)).alias("n_quotes"),
+        F.min("quote").alias("lowest"),
+        F.max("quote").alias("highest"),
+        F.avg("quote").alias("mean_quote"),
+        F.count_if(F.coalesce(outside, F.lit(False))).alias("n_outside"))
+    spread = F.try_divide(F.col("highest") - F.col("lowest"), F.col("mean_quote")) * 100
+    return days.select("symbol", "bar_date", "n_quotes", "lowest", "highest", "mean_quote",
+                       spread.alias("spread_pct"), "n_outside")
+
+
 def page_bars(parsed: DataFrame) -> DataFrame:
     """A bar per page whose close, previous close, low and high all parse,
     with the scraper's fill values for open, volume and turnover."""

@@ -13,6 +13,30 @@ from html_reading import quote_fields
 from quotecast.plans import ingest
 
 
+def test_intraday_volatility_matches_html_parser(spark):
+    import pandas as pd
+
+    root = os.path.join(data_dir(), "sf0.01")
+    pages = duckdb.sql(f"select symbol, fetched_at, html from '{root}/quote_pages.parquet'").df()
+    rows = []
+    for symbol, fetched_at, markup in pages.itertuples(index=False):
+        close, _, low, high, _, _ = quote_fields(markup)
+        if close is not None:
+            outside = low is not None and high is not None and (close < low or close > high)
+            rows.append((symbol, fetched_at.tz_convert("UTC").date(), close, outside))
+    q = pd.DataFrame(rows, columns=["symbol", "bar_date", "quote", "outside"])
+    want = q.groupby(["symbol", "bar_date"]).agg(n=("quote", "size"), lo=("quote", "min"),
+                                                 hi=("quote", "max"), avg_q=("quote", "mean"),
+                                                 out=("outside", "sum"))
+    got = ingest.intraday_page_volatility(spark, root).toPandas().set_index(["symbol", "bar_date"])
+    assert len(got) == len(want)
+    for key, w in want.iterrows():
+        g = got.loc[key]
+        assert (g.n_quotes, g.lowest, g.highest, g.n_outside) == (w.n, w.lo, w.hi, w.out)
+        assert g.mean_quote == pytest.approx(w.avg_q, rel=1e-12)
+        assert g.spread_pct == pytest.approx((w.hi - w.lo) / w.avg_q * 100, rel=1e-9)
+
+
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 def test_all_fields_match_html_parser(spark, table_set):
     root = os.path.join(data_dir(), table_set)
