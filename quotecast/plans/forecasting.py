@@ -48,6 +48,8 @@ def _store_models(models: DataFrame, out_root: str, model_set: str, horizon: int
     only their buckets and thousands of instruments do not become thousands
     of one-row files.  Each model carries its feature names, so a scorer can
     match coefficients to features whatever set the model was fitted on.
+    ``models`` is a checkpointed frame (one row per symbol), so the upsert
+    reads it again instead of materialising it once more.
     """
     stored = models.select(
         "symbol",
@@ -57,7 +59,7 @@ def _store_models(models: DataFrame, out_root: str, model_set: str, horizon: int
         F.lit(horizon).alias("horizon"),
     )
     upsert(models.sparkSession, os.path.join(out_root, "models", model_set), stored,
-           ["symbol"], ["trained_at"], skip_unchanged=False)
+           ["symbol"], ["trained_at"], skip_unchanged=False, materialise=False)
 
 
 def bar_features(spark: SparkSession, root: str, lags: tuple[int, ...] = DEFAULT_LAGS) -> DataFrame:

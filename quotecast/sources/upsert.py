@@ -53,7 +53,8 @@ def _partitions(df: DataFrame, bucket_col: str, buckets: int, period_col: str |
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
            order_by: list[str], bucket_col: str = "symbol", buckets: int = DEFAULT_BUCKETS,
            period_col: str | None = None, grain: str = DEFAULT_GRAIN,
-           delete_keys: DataFrame | None = None, skip_unchanged: bool = True) -> None:
+           delete_keys: DataFrame | None = None, skip_unchanged: bool = True,
+           materialise: bool = True) -> None:
     """Merge ``incoming`` into the table at ``path``.
 
     ``period_col`` (a key column holding a date or timestamp) adds the time
@@ -62,13 +63,17 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     outright and keys that no longer qualify disappear.  ``skip_unchanged``
     drops incoming rows already stored as they are; turn it off for rows
     that carry a fresh stamp (a fit time, a batch number) and so never match.
+    ``materialise`` checkpoints the incoming rows once, since they are read
+    several times; turn it off when they are already a cheap read of
+    checkpointed rows.
     """
     columns = incoming.columns
     exists = path_exists(spark, path)
     parts = _partitions(incoming, bucket_col, buckets, period_col, grain)
     part_cols = list(parts)
-    # The incoming rows are read several times below; materialise them once.
-    incoming = incoming.withColumns(parts).checkpoint()
+    incoming = incoming.withColumns(parts)
+    if materialise:
+        incoming = incoming.checkpoint()
     if incoming.isEmpty() and (not exists or delete_keys is None or delete_keys.isEmpty()):
         return
     combined = incoming
