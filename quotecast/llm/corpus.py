@@ -39,3 +39,32 @@ def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = list(zip(*rows)) if rows else [()] * len(schema)
     return pa.RecordBatch.from_arrays(
         [pa.array(column, type=field.type) for column, field in zip(columns, schema)], schema=schema)
+
+
+# What an edit returns for a document that goes.
+DROPPED = ...
+
+
+def edit_texts(docs: DataFrame, edit: Callable[[str | None], object]) -> DataFrame:
+    """Replace every text by ``edit(text)``, or drop the row where that is
+    ``DROPPED``.  All other columns stay; a column ``n_chars``, where there is
+    one, follows the new text.
+    """
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = names.index("text")
+            made = [edit(text.as_py()) for text in batch.column(at)]
+            kept = [text is not DROPPED for text in made]
+            made = [text for text, keep in zip(made, kept) if keep]
+            batch = batch.filter(pa.array(kept, pa.bool_()))
+            columns = batch.columns
+            columns[at] = pa.array(made, batch.schema.field(at).type)
+            if "n_chars" in names:
+                count = names.index("n_chars")
+                columns[count] = pa.array([None if t is None else len(t) for t in made],
+                                          batch.schema.field(count).type)
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+    return docs.mapInArrow(run, docs.schema)
