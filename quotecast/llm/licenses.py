@@ -9,6 +9,8 @@ text.  All of it is built-in column functions on the row that holds the text.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,35 +77,46 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
              .select(word_pairs(normalised(F.col("notice"))).alias("pairs")).collect()]
     known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, own)).alias("pairs"))
                       for (name, _), own in zip(notices, pairs) if own])
-    # Words of a passage that can reach the threshold with the smallest and largest notice.
-    # A pair may repeat in a passage, but no notice does so often enough to double its words.
+    shares = F.array(*map(F.lit, sorted({pair for own in pairs for pair in telling_pairs(own, least)})))
+    # Spaces in a passage that can reach the threshold with the smallest and the largest notice.
+    # Pairs may repeat in a passage, but no notice does so often enough to double its words.
     sizes = [len(own) for own in pairs if own]
     fewest, most = min(sizes) * least / (2 - least), 2 * max(sizes) * (2 - least) / least
 
-    def judge(passage: Column) -> Column:
-        own = word_pairs(passage)
-
+    def judge(found: Column) -> Column:
         def compare(notice: Column) -> Column:
-            dice = 2 * F.size(F.array_intersect(own, notice.pairs)) / (F.size(own) + F.size(notice.pairs))
+            shared = F.size(F.array_intersect(found.pairs, notice.pairs))
+            dice = 2 * shared / (F.size(found.pairs) + F.size(notice.pairs))
             return F.struct((-dice).alias("order"), notice.license.alias("license"))
 
-        near = F.filter(known, lambda notice: (F.size(own) >= F.size(notice.pairs) * least / (2 - least))
-                        & (F.size(own) <= F.size(notice.pairs) * (2 - least) / least))
-        best = F.array_min(F.transform(near, compare))
-        return F.struct(best.license.alias("license"), (-best.order).alias("dice"), passage.alias("passage"))
+        near = F.filter(known, lambda notice: F.size(found.pairs).between(
+            F.size(notice.pairs) * least / (2 - least), F.size(notice.pairs) * (2 - least) / least))
+        return F.struct(F.array_min(F.transform(near, compare)).alias("best"), found.passage.alias("passage"))
 
     spaces = lambda passage: F.length(passage) - F.length(F.translate(passage, " \n", ""))
-    sized = lambda passage: spaces(passage).between(fewest, most)
-    plain = F.coalesce(normalised(F.col("text")), F.lit(""))
     lines = F.split("plain", "\n")
     paragraphs = F.filter(F.split("plain", "\n\n+"), lambda passage: passage.contains("\n"))
-    return (docs.select("doc_id", plain.alias("plain"))
-            .select("doc_id", F.filter(F.concat(lines, paragraphs), sized).alias("passages"))
-            .select("doc_id", F.filter(F.transform("passages", judge),
-                                       lambda found: found.dice >= least).alias("notices"))
+    sized = F.filter(F.concat(lines, paragraphs), lambda passage: spaces(passage).between(fewest, most))
+    paired = F.transform(sized, lambda passage: F.struct(passage.alias("passage"),
+                                                         word_pairs(passage).alias("pairs")))
+    judged = F.transform(F.filter(paired, lambda found: F.arrays_overlap(found.pairs, shares)), judge)
+    reached = F.transform(F.filter(judged, lambda found: -found.best.order >= least), lambda found: F.struct(
+        found.best.license.alias("license"), (-found.best.order).alias("dice"), found.passage.alias("passage")))
+    return (docs.select("doc_id", F.coalesce(normalised(F.col("text")), F.lit("")).alias("plain"))
+            .select("doc_id", reached.alias("notices"))
             .select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices"))
 
 
+def telling_pairs(pairs: list[str], least: float) -> list[str]:
+    """Pairs of a notice of which every passage that reaches the threshold has one.
+
+    Such a passage shares ``least / (2 - least)`` of the notice's pairs or more,
+    so it can't lack all of any larger rest.  Long pairs are rare in other text.
+    """
+    rest = len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9) + 1
+    return sorted(pairs, key=lambda pair: (-len(pair), pair))[:rest]
+
+
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Licences that the documents of the corpus declare."""
     return find_licenses(corpus_table(spark, tables))

@@ -28,6 +28,7 @@ from tokenizers import Tokenizer
 TABLE_WORDS = 700_000
 # Longer texts are handled in pieces of about this many characters.
 PIECE_CHARS = 1 << 20
+CUT = re.compile("(?<! ) |\n")
 # Characters tested, one by one, for the quick path: Latin letters, digits, signs.
 TESTED_CHARS = range(0x250)
 
@@ -117,10 +118,10 @@ class WordTable(dict):
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
-    """The text cut before spaces or line ends into parts of at least ``size``."""
+    """The text cut before runs of spaces or line ends into parts of at least ``size``."""
     start = 0
     while len(text) - start > size:
-        cut = re.compile("[ \n]").search(text, start + size)
+        cut = CUT.search(text, start + size)
         if not cut:
             break
         yield text[start:cut.start()]
