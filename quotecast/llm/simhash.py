@@ -199,3 +199,13 @@ def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
     found = group_near_duplicates(corpus_table(spark, tables))
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def keep_first_of_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS,
+                         max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one document, that of the smallest id, left of each group
+    of near duplicates.  Documents without an id all stay; of rows that repeat
+    the same id, all stay or go."""
+    groups = group_near_duplicates(docs, shingle, max_bits)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
