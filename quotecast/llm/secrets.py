@@ -35,6 +35,8 @@ ORDINARY = re.compile(r"[A-Za-z0-9_-]{6,}")
 ALPHABET = "".join(map(chr, range(0x20, 0x7F)))
 # Log-likelihood per character by which a string must look random.
 MARGIN = 0.5
+# Weight, in observed characters, of what follows a kind of character in general.
+FALLBACK_COUNT = 10
 # Documents, those with the smallest hashes of their ids, that the models learn from.
 SAMPLE_DOCUMENTS = 500
 # and how long they may be, so that the sample has a bounded size.
@@ -61,13 +63,21 @@ def _codes(text: str) -> np.ndarray:
 
 
 def train(samples: list[tuple[str, bool]]) -> MarkovPair:
-    """Fit both models on labelled strings (text, looks random), smoothed by one
-    count spread over the characters that may follow."""
+    """Fit both models on labelled strings (text, looks random).
+
+    Pairs that the samples lack fall back on how often one kind of character
+    (small letter, capital, digit, sign) follows another.
+    """
+    kinds = np.array([char.islower() + 2 * char.isupper() + 3 * char.isdigit() for char in ALPHABET])
+    sizes = np.bincount(kinds)
     logs = []
     for label in (True, False):
         codes = _codes(" ".join(text for text, is_random in samples if is_random is label))
-        counts = np.full((len(ALPHABET),) * 2, 1 / len(ALPHABET))
+        counts, by_kind = np.zeros((len(ALPHABET),) * 2), np.ones((4, 4))
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
+        np.add.at(by_kind, (kinds[codes[:-1]], kinds[codes[1:]]), 1)
+        by_kind /= by_kind.sum(1, keepdims=True) * sizes
+        counts += FALLBACK_COUNT * by_kind[kinds[:, None], kinds]
         logs.append(np.log(counts / counts.sum(1, keepdims=True)))
     return MarkovPair(logs[0] - logs[1])
 

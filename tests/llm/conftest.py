@@ -1,0 +1,38 @@
+"""A small made-up corpus with copies, near copies, planted passages and odd rows."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part string, anchors int, plain int"
+
+
+def made_up_texts() -> list[str | None]:
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice(["an", "the", "ing", "öl", "ra", "So", "ñi", "x"]) for _ in range(rng.randint(1, 4)))
+    text = lambda size: " ".join(word() + rng.choice(["", "", ",", ".\n"]) for _ in range(size))
+    texts = [text(rng.randint(1, 150)) for _ in range(60)]
+    texts += texts[:6]  # copies
+    texts += [f"{text(5)} {one}" for one in texts[6:12]] + [one.replace("an", "a", 1) for one in texts[12:20]]
+    texts += [texts[20] + text(30) + texts[21], "from " * 400, "ab" * 90, "日本語 👍🏽 Σ İ " * 20, "a" * 99, "a" * 100]
+    return [None, "", " ", "\n\n", *texts, None]
+
+
+@pytest.fixture(scope="session")
+def texts() -> list[str | None]:
+    return made_up_texts()
+
+
+@pytest.fixture(scope="session")
+def docs(spark, texts):
+    """Ids with gaps, and columns whose names the operators use themselves."""
+    rows = [(3 * i, text, None, "s", len(text or ""), "p", i, None) for i, text in enumerate(texts)]
+    random.Random(1).shuffle(rows)
+    return spark.createDataFrame(rows, SCHEMA).repartition(3).checkpoint()
+
+
+@pytest.fixture(scope="session")
+def by_id(texts) -> dict[int, str]:
+    return {3 * i: text or "" for i, text in enumerate(texts)}
