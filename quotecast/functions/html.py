@@ -1,72 +1,83 @@
-"""Reading quote fields out of landed HTML pages with JVM-side expressions.
+"""Reading quote fields out of landed HTML pages.
 
 An element matches a class when its ``class`` attribute holds the whole
-token: ``px-last`` matches ``class="px-last big"`` but not ``px-last-x``.
-The element's text is its full text content (markup of nested elements
-removed), with character entities decoded and surrounding Unicode white
-space removed.  Everything runs as regular expressions on the executors; no
-page crosses into Python.
+token: ``px-last`` matches ``class="px-last big"`` but not ``px-last-x``.  Its
+text is its full text content.  Python's HTML parser reads each page once, in
+Arrow batches, up to the last field wanted; comments, scripts, nested elements
+and every legal way of writing an attribute are its business.  Numbers are
+read from the texts by built-in expressions.
 """
 
 from __future__ import annotations
 
 import re
+from html.parser import HTMLParser
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from quotecast.functions.numeric import col_
 from quotecast.functions.text import parse_grouped_number, trim_unicode
 
+# The texts that quotes are read from: class token and how many come before it.
+QUOTE_TEXTS = [("px-last", 0), ("px-stat", 0), ("px-stat", 1), ("px-kv", 2), ("px-pct", 0)]
 
-def class_token_pattern(token: str) -> str:
-    """Java regular expression for an element whose class holds ``token``.
 
-    Group 1 is the tag name (used to find the matching end tag), group 2 the
-    inner markup.
-    """
-    tok = re.escape(token)
-    dq = rf'"(?:[^"]*\s)?{tok}(?:\s[^"]*)?"'
-    sq = rf"'(?:[^']*\s)?{tok}(?:\s[^']*)?'"
-    return (rf"(?s)<([A-Za-z][A-Za-z0-9]*)(?:\s[^>]*?)?\sclass\s*=\s*(?:{dq}|{sq})[^>]*>"
-            rf"(.*?)</\1\s*>")
+class _QuoteTexts(HTMLParser):
+    """Collects the texts of ``QUOTE_TEXTS`` while a page is fed."""
 
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.found: dict[tuple[str, int], list[str]] = {}
+        self.seen: dict[str, int] = {}
+        # Open elements: tag, and the texts that their content belongs to.
+        self.open: list[tuple[str, list[list[str]]]] = []
 
-def unescape_entities(c: str | Column) -> Column:
-    """Decode HTML character entities (named and numeric) on the JVM.
+    def handle_starttag(self, tag, attrs):
+        texts = []
+        for token in set((dict(attrs).get("class") or "").split()):
+            place = token, self.seen.get(token, 0)
+            self.seen[token] = place[1] + 1
+            if place in QUOTE_TEXTS:
+                texts.append(self.found.setdefault(place, []))
+        self.open.append((tag, texts))
 
-    A null stays null (the reflective call would turn it into the text
-    'null').
-    """
-    c = col_(c)
-    return F.when(c.isNotNull(), F.java_method(F.lit("org.apache.commons.text.StringEscapeUtils"),
-                                               F.lit("unescapeHtml4"), c))
+    def handle_endtag(self, tag):
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == tag:
+                del self.open[i:]
+                break
+        if len(self.found) == len(QUOTE_TEXTS) and not any(texts for _, texts in self.open):
+            raise StopIteration
+
+    def handle_data(self, data):
+        for _, texts in self.open:
+            for text in texts:
+                text.append(data)
 
 
-def element_text(inner: str | Column) -> Column:
-    """Text content of an element's inner markup: tags dropped, entities
-    decoded, surrounding Unicode white space removed."""
-    no_tags = F.regexp_replace(col_(inner), r"<[^>]*>", "")
-    return trim_unicode(unescape_entities(no_tags))
+def read_quote_texts(page: str | None) -> list[str | None]:
+    """The texts of ``QUOTE_TEXTS`` in a page, null where there is no such element."""
+    parser = _QuoteTexts()
+    try:
+        parser.feed(page or "")
+        parser.close()
+    except StopIteration:
+        pass
+    return ["".join(parser.found[place]) if place in parser.found else None for place in QUOTE_TEXTS]
 
 
-def class_texts(html: str | Column, token: str) -> Column:
-    """Array of the inner markups of all elements holding ``token``, in page order."""
-    return F.regexp_extract_all(col_(html), F.lit(class_token_pattern(token)), 2)
+@F.pandas_udf(ArrayType(StringType()))
+def _quote_texts(pages: pd.Series) -> pd.Series:
+    return pages.map(read_quote_texts)
 
 
 def nth_class_text(html: str | Column, token: str, n: int) -> Column:
-    """Text of the n-th (0-based) element holding ``token``; null if absent."""
-    if n == 0:
-        pattern = class_token_pattern(token)
-        # One scan of the page for the whole first match ('' when there is
-        # none, which keeps a miss apart from an empty element), then the
-        # inner markup is taken from that short match.
-        whole = F.regexp_extract(col_(html), pattern, 0)
-        inner = F.when(whole != "", F.regexp_extract(whole, pattern, 2))
-    else:
-        inner = F.get(class_texts(html, token), n)
-    return element_text(inner)
+    """Trimmed text of the n-th (0-based) element holding ``token``, one of
+    ``QUOTE_TEXTS``; null if absent.  All of them share one reading of the page."""
+    return trim_unicode(F.get(_quote_texts(col_(html)), QUOTE_TEXTS.index((token, n))))
 
 
 def split_range(text: str | Column, separator: str = " - ") -> tuple[Column, Column]:
@@ -89,13 +100,10 @@ def quote_fields(html: str | Column) -> dict[str, Column]:
     ``px-stat`` holds the day range 'low - high'; open = third ``px-kv``;
     change_percent_text = first ``px-pct`` kept as text.
     """
-    # Both px-stat fields come from one scan (the same expression is
-    # evaluated once per row by subexpression elimination).
-    stats = class_texts(html, "px-stat")
-    low_text, high_text = split_range(element_text(F.get(stats, 1)))
+    low_text, high_text = split_range(nth_class_text(html, "px-stat", 1))
     return {
         "close": parse_grouped_number(nth_class_text(html, "px-last", 0)),
-        "prev_close": parse_grouped_number(element_text(F.get(stats, 0))),
+        "prev_close": parse_grouped_number(nth_class_text(html, "px-stat", 0)),
         "day_low": parse_grouped_number(low_text),
         "day_high": parse_grouped_number(high_text),
         "open": parse_grouped_number(nth_class_text(html, "px-kv", 2)),

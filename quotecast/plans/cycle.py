@@ -3,15 +3,16 @@
 Each stage reads the stored output of the stage before it, as the separate
 separately scheduled scripts would, so any stage can be rerun on its own:
 
-1. ingest: the bar loads and the bars read off landed quote pages are
-   upserted into the stored history (latest load per symbol and session),
-   which rewrites only the partitions the loads touch;
-2. train: one six-feature model per symbol from the stored history up to
-   the run date, stored with its feature names and an id;
-3. predict: each symbol's newest complete bar scored with the stored model,
+1. ingest: bar loads are upserted into the stored history (latest load per
+   symbol and session), and bars read off quote pages fill sessions that no
+   load covers;
+2. train: one six-feature model per symbol from the sessions before the run
+   date, stored with its feature names and an id;
+3. predict: each symbol's newest complete bar before the run date scored with
+   its model, or with the landed one where there was too little to fit, and
    written as the run date's prediction partition;
-4. evaluate: the stored predictions joined to the stored history's actual
-   bars, written as the run date's evaluation partition.
+4. evaluate: every run whose actual bar has arrived by now, late ones and
+   landed ones included; only runs whose rows changed are written.
 """
 
 from __future__ import annotations
@@ -22,19 +23,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotecast.functions.html import quote_fields
+from quotecast.functions.numeric import utc_date
+from quotecast.operators.dedup import current_models, current_predictions
 from quotecast.plans.common import as_date
 from quotecast.plans.forecasting import TRAIN_SESSIONS, rolling_models, score_latest
 from quotecast.plans.history import upsert_history
-from quotecast.plans.ingest import ingest_quote_pages
+from quotecast.plans.ingest import page_bars
 from quotecast.session import output_root
-from quotecast.sources.sinks import read_stored, write_run_partition
+from quotecast.sources.schemas import BAR_COLUMNS
+from quotecast.sources.sinks import path_exists, replace_runs, write_changed_partitions
+from quotecast.sources.tables import read_table
 from quotecast.sources.upsert import upsert
 
 
 def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date | None = None,
                          n: int = TRAIN_SESSIONS, out_root: str | None = None) -> DataFrame:
-    """Run the four stages for one run date and return its evaluation rows
-    (symbol, run_date, prediction_date, feature_date, model_id,
+    """Run the four stages for one run date and return the evaluations of all
+    runs so far (symbol, run_date, prediction_date, feature_date, model_id,
     predicted_close, actual_close, abs_error).
 
     Without ``as_of`` the run date is the newest session in the ingested
@@ -42,36 +48,45 @@ def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date |
     """
     base = os.path.join(out_root or output_root(spark, root), "daily_cycle")
 
-    # 1. ingest: upsert loads and page bars into the stored history.
-    loads = ingest_quote_pages(spark, root, store=False)
+    # 1. ingest: a page's placeholder bar never replaces a loaded one.
+    key = ["symbol", "trading_date"]
+    loads = read_table(spark, root, "price_bars").select(*BAR_COLUMNS)
+    fields = quote_fields(F.col("html"))
+    pages = page_bars(read_table(spark, root, "quote_pages").select(
+        "symbol", "fetched_at", *[fields[n].alias(n) for n in ["close", "prev_close", "day_low", "day_high"]]))
+    loads = loads.unionByName(pages.join(loads.select(*key).distinct(), key, "left_anti").select(*BAR_COLUMNS))
     history = upsert_history(spark, loads, os.path.join(base, "history"))
     day = as_date(as_of) if as_of is not None else history.agg(F.max("trading_date")).first()[0]
-    bars = history.where(F.col("trading_date") <= F.lit(day))
+    known = history.where(F.col("trading_date") < F.lit(day))
 
     # 2. train: store one model per symbol, replacing that symbol's model.
     models_path = os.path.join(base, "models")
-    fitted = rolling_models(bars, n).select(
+    fitted = rolling_models(known, n).select(
         "symbol", "feature_names", "coefficients", "intercept", "train_rows",
         F.col("last_date").alias("train_end"),
         F.lit(day).alias("trained_for"),
-        F.abs(F.xxhash64("symbol", F.lit(day))).alias("model_id"))
-    upsert(spark, models_path, fitted, ["symbol"], ["trained_for"], skip_unchanged=False)
-    models = (read_stored(spark, models_path).where(F.col("trained_for") == F.lit(day))
-              .drop("bucket"))
+        F.abs(F.xxhash64("symbol", F.lit(day))).alias("model_id")).checkpoint()
+    upsert(spark, models_path, fitted, ["symbol"], ["trained_for"], skip_unchanged=False, materialise=False)
+    model = ["symbol", "model_id", "feature_names", "coefficients", "intercept"]
+    landed = current_models(read_table(spark, root, "linear_models").where(utc_date("trained_at") < F.lit(day)))
+    models = fitted.select(*model).unionByName(
+        landed.select(*model).join(fitted.select("symbol"), "symbol", "left_anti"))
 
     # 3. predict: the run's partition of the prediction table.
     preds_path = os.path.join(base, "predictions")
-    write_run_partition(score_latest(bars, models, day).withColumn("run_date", F.lit(day)), preds_path)
-    preds = read_stored(spark, preds_path).where(F.col("run_date") == F.lit(day))
+    own = replace_runs(score_latest(known, models, day).withColumn("run_date", F.lit(day)), preds_path, [day])
+    if path_exists(spark, preds_path):
+        own = spark.read.schema(own.schema).parquet(preds_path)
 
-    # 4. evaluate against the actual bar of the prediction date.
-    actual = bars.select("symbol", F.col("trading_date").alias("prediction_date"),
-                         F.col("close").alias("actual_close"))
-    evaluated = preds.join(actual, ["symbol", "prediction_date"]).select(
+    # 4. evaluate every run against the actual bars of its prediction dates.
+    earlier = current_predictions(read_table(spark, root, "predictions").where(F.col("run_date") < F.lit(day)))
+    runs = own.unionByName(earlier.select(
+        "symbol", "prediction_date", F.lit(None).cast("date").alias("feature_date"), "model_id",
+        "predicted_close", "run_date").join(own.select("symbol", "run_date"), ["symbol", "run_date"], "left_anti"))
+    actual = history.where(F.col("trading_date") <= F.lit(day)).select(
+        "symbol", F.col("trading_date").alias("prediction_date"), F.col("close").alias("actual_close"))
+    evaluated = runs.join(actual, ["symbol", "prediction_date"]).select(
         "symbol", "run_date", "prediction_date", "feature_date", "model_id", "predicted_close",
-        "actual_close", F.abs(F.col("predicted_close") - F.col("actual_close")).alias("abs_error"))
-    evals_path = os.path.join(base, "evaluations")
-    write_run_partition(evaluated, evals_path)
-    return read_stored(spark, evals_path).where(F.col("run_date") == F.lit(day)).select(
-        "symbol", "run_date", "prediction_date", "feature_date", "model_id", "predicted_close",
-        "actual_close", "abs_error")
+        "actual_close", F.abs(F.col("predicted_close") - F.col("actual_close")).alias("abs_error")).checkpoint()
+    write_changed_partitions(evaluated, os.path.join(base, "evaluations"), ["run_date"])
+    return evaluated

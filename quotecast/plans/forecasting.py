@@ -26,7 +26,7 @@ from quotecast.operators.regression import (
 )
 from quotecast.plans.common import as_date, history, newest_session
 from quotecast.session import output_root
-from quotecast.sources.sinks import read_stored, write_run_partition
+from quotecast.sources.sinks import replace_runs
 from quotecast.sources.tables import read_table
 from quotecast.sources.upsert import upsert
 
@@ -158,9 +158,7 @@ def predict_latest_close(spark: SparkSession, root: str, as_of: str | _dt.date |
     if store:
         out_root = out_root or output_root(spark, root)
         path = os.path.join(out_root, "predictions")
-        write_run_partition(out.withColumn("run_date", F.lit(day)), path)
-        out = (read_stored(spark, path).where(F.col("run_date") == F.lit(day))
-               .select("symbol", "prediction_date", "feature_date", "model_id", "predicted_close"))
+        out = replace_runs(out.withColumn("run_date", F.lit(day)), path, [day]).drop("run_date")
     return out
 
 
@@ -179,7 +177,9 @@ def _holdout(spark: SparkSession, root: str, cutoff: str | _dt.date, horizon: in
     """Fit the three-feature model on rows whose label is dated on or before
     the cutoff and score the later ones; one row per test row."""
     cut = F.lit(as_date(cutoff))
-    rows = _three_feature_frame(spark, root, horizon)
+    # The join below needs symbols anyway; asking for them here lets the fit and
+    # the test rows share one scan and shuffle of the history.
+    rows = _three_feature_frame(spark, root, horizon).where(F.col("symbol").isNotNull())
     is_train = F.col("label_date") <= cut
     models = fit_grouped_ols(rows, ["symbol"], THREE_FEATURES, "label",
                              min_rows=MIN_TRAIN_ROWS, where=is_train,
@@ -278,6 +278,22 @@ def walk_forward_refit(spark: SparkSession, root: str, n: int = TRAIN_SESSIONS)
             .select("symbol", "trading_date", "label_date", "label", "prediction", "train_rows"))
 
 
+def walk_forward_accuracy_by_symbol(spark: SparkSession, root: str, n: int = TRAIN_SESSIONS) -> DataFrame:
+    """Honest skill of the daily refit per symbol: number of next-session
+    forecasts, mean absolute and root mean squared error, and the share that
+    saw the direction from the session's own close (an unchanged close is a
+    miss)."""
+    rows = _three_feature_frame(spark, root, horizon=1)
+    fitted = rolling_ols(rows.select("symbol", "trading_date", "label_date", "label", "close", *THREE_FEATURES),
+                         THREE_FEATURES, "label", n, MIN_TRAIN_ROWS).where(F.col("train_rows") >= MIN_TRAIN_ROWS)
+    moved, foreseen = (F.signum(F.col(c) - F.col("close")) for c in ("label", "prediction"))
+    err = F.col("label") - F.col("prediction")
+    return fitted.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_forecasts"), F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(((moved == foreseen) & (moved != 0)).cast("double")).alias("direction_accuracy"))
+
+
 def score_stored_models(spark: SparkSession, root: str) -> DataFrame:
     """Score every session of every symbol with the symbol's current stored
     model, matching coefficients to features by name; unusable models (null
@@ -305,9 +321,8 @@ def forecast_last_session(spark: SparkSession, root: str, n: int = TRAIN_SESSION
 
     Everything per symbol comes out of one aggregation over the feature rows:
     the training moments (conditional on the row rank), the newest complete
-    row to score and the held-back bar.  With ``out_root`` the models, the
-    prediction run and the evaluation run are stored, each keyed by the
-    held-back session date.
+    row to score and the held-back bar.  With ``store`` the models, predictions
+    and evaluations are stored, the latter two by symbol and held-back session.
     """
     feats = add_bar_features(history(spark, root, columns=OHLC), lags=None)
     w_all = Window.partitionBy("symbol")
@@ -336,12 +351,15 @@ def forecast_last_session(spark: SparkSession, root: str, n: int = TRAIN_SESSION
         out_root = out_root or output_root(spark, root)
         out = out.checkpoint()
         _store_models(out, out_root, "last_session", horizon=0)
-        run = out.withColumn("run_date", F.col("prediction_date"))
-        write_run_partition(run.select("run_date", "symbol", "prediction_date", "feature_date",
-                                       "predicted_close"),
-                            os.path.join(out_root, "last_session", "predictions"))
-        write_run_partition(run.select("run_date", "symbol", "prediction_date", "predicted_close",
-                                       "actual_close", "abs_error"),
-                            os.path.join(out_root, "last_session", "evaluations"))
+        run = out.withColumn("run_date", F.col("prediction_date")).withColumn(
+            "written_at", F.current_timestamp())
+        # Symbols move on at different dates, so a run date holds some symbols'
+        # older forecasts: each is replaced by itself.
+        for table, values in (("predictions", ["feature_date", "predicted_close"]),
+                              ("evaluations", ["predicted_close", "actual_close", "abs_error"])):
+            upsert(spark, os.path.join(out_root, "last_session", table),
+                   run.select("run_date", "symbol", "prediction_date", *values, "written_at"),
+                   ["symbol", "run_date"], ["written_at"], period_col="run_date",
+                   skip_unchanged=False, materialise=False)
     return out.select("symbol", "prediction_date", "feature_date", "predicted_close",
                       "actual_close", "abs_error")

@@ -1,7 +1,6 @@
 """Ingest jobs: quote pages, feed polls and the legacy quote log.
 
-Pages are parsed with regular expressions on the executors (see
-``functions.html``); feed polls are reduced per (poll, bar date) with
+Pages are parsed in Arrow batches on the executors (see ``functions.html``); feed polls are reduced per (poll, bar date) with
 map-side combining, then per poll; the legacy log is parsed and
 de-duplicated with built-in expressions.
 """
@@ -21,25 +20,15 @@ from quotecast.functions.text import (
 from quotecast.operators.validation import PLACEHOLDER_OPEN
 from quotecast.session import output_root
 from quotecast.sources.schemas import BAR_COLUMNS
-from quotecast.sources.sinks import append_log, path_exists, read_stored, write_snapshot
+from quotecast.sources.sinks import path_exists, read_stored, write_snapshot
 from quotecast.sources.tables import read_table
-
-
-def _pages(spark: SparkSession, root: str) -> DataFrame:
-    """Landed pages, spread over the cluster's cores when the scan yields
-    fewer partitions than that (a small table in few row groups); parsing
-    is CPU work per page, and a large scan is already split finely."""
-    pages = read_table(spark, root, "quote_pages")
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores)
-    return pages
+from quotecast.sources.upsert import upsert
 
 
 def quote_page_fields(spark: SparkSession, root: str) -> DataFrame:
     """Typed quote fields of every landed page, null where missing or
     unreadable; day_range and quoted_change rounded half-to-even."""
-    pages = _pages(spark, root)
+    pages = read_table(spark, root, "quote_pages")
     fields = quote_fields(F.col("html"))
     parsed = pages.select("page_id", "symbol", "fetched_at",
                           *[c.alias(n) for n, c in fields.items()])
@@ -55,7 +44,7 @@ def page_quote_audit(spark: SparkSession, root: str) -> DataFrame:
     """Flag pages whose extracted close lies outside the day range printed on
     the same page; an outside close usually means the first close on the page
     belongs to a related instrument."""
-    pages = _pages(spark, root)
+    pages = read_table(spark, root, "quote_pages")
     low_t, high_t = split_range(nth_class_text("html", "px-stat", 1))
     parsed = pages.select(
         "page_id", "symbol",
@@ -99,7 +88,7 @@ def daily_bars_from_quotes(quotes: DataFrame) -> DataFrame:
 
 def page_quote_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars per symbol from the quotes read off the day's pages."""
-    return daily_bars_from_quotes(page_close_quotes(_pages(spark, root)))
+    return daily_bars_from_quotes(page_close_quotes(read_table(spark, root, "quote_pages")))
 
 
 def intraday_page_volatility(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +100,7 @@ def intraday_page_volatility(spark: SparkSession, root: str) -> DataFrame:
     A wide spread or many outside pages flag a day whose scraped quotes mix
     in another instrument's price.
     """
-    pages = _pages(spark, root)
+    pages = read_table(spark, root, "quote_pages")
     low_t, high_t = split_range(nth_class_text("html", "px-stat", 1))
     quote = parse_grouped_number(nth_class_text("html", "px-last", 0))
     read = pages.select("symbol", utc_date("fetched_at").alias("bar_date"), quote.alias("quote"),
@@ -129,12 +118,15 @@ def intraday_page_volatility(spark: SparkSession, root: str) -> DataFrame:
                        spread.alias("spread_pct"), "n_outside")
 
 
+def _gives_bar() -> Column:
+    return (F.col("close").isNotNull() & F.col("prev_close").isNotNull()
+            & F.col("day_low").isNotNull() & F.col("day_high").isNotNull())
+
+
 def page_bars(parsed: DataFrame) -> DataFrame:
     """A bar per page whose close, previous close, low and high all parse,
     with the scraper's fill values for open, volume and turnover."""
-    ok = (F.col("close").isNotNull() & F.col("prev_close").isNotNull()
-          & F.col("day_low").isNotNull() & F.col("day_high").isNotNull())
-    return parsed.where(ok).select(
+    return parsed.where(_gives_bar()).select(
         "symbol", utc_date("fetched_at").alias("trading_date"),
         F.lit(PLACEHOLDER_OPEN).alias("open"),
         F.col("day_high").alias("high"), F.col("day_low").alias("low"), "close",
@@ -153,7 +145,7 @@ def ingest_quote_pages(spark: SparkSession, root: str, store: bool = True,
     written as a new snapshot (never over the table being read).
     """
     fields = quote_fields(F.col("html"))
-    parsed = _pages(spark, root).select(
+    parsed = read_table(spark, root, "quote_pages").select(
         "page_id", "symbol", "fetched_at",
         *[fields[n].alias(n) for n in ["close", "prev_close", "day_low", "day_high"]])
     if store:
@@ -162,23 +154,16 @@ def ingest_quote_pages(spark: SparkSession, root: str, store: bool = True,
     combined = bars.unionByName(page_bars(parsed))
     if store:
         out_root = out_root or output_root(spark, root)
-        rejected = parsed.join(page_bars_keys(parsed), "page_id", "left_anti")
-        write_snapshot(rejected.select("page_id", "symbol", "fetched_at"), out_root, "rejected_pages")
+        write_snapshot(parsed.where(~_gives_bar()).select("page_id", "symbol", "fetched_at"), out_root, "rejected_pages")
         path = write_snapshot(combined, out_root, "bar_history")
         combined = read_stored(spark, path)
     return combined
 
 
-def page_bars_keys(parsed: DataFrame) -> DataFrame:
-    ok = (F.col("close").isNotNull() & F.col("prev_close").isNotNull()
-          & F.col("day_low").isNotNull() & F.col("day_high").isNotNull())
-    return parsed.where(ok).select("page_id")
-
-
 # ---------------------------------------------------------------------------
 # Feed polls
 
-def _poll_bars(feed: DataFrame) -> DataFrame:
+def poll_bars(feed: DataFrame) -> DataFrame:
     """One row per (poll, bar_date), a poll being (symbol, fetched_at).
 
     Exact repeats collapse; distinct rows on one date keep the largest
@@ -194,7 +179,7 @@ def _poll_bars(feed: DataFrame) -> DataFrame:
 def feed_snapshots(feed: DataFrame) -> DataFrame:
     """One log row per poll: its last bar rounded half-to-even, and the
     change against the poll's previous bar's unrounded close."""
-    bars = _poll_bars(feed)
+    bars = poll_bars(feed)
     w = Window.partitionBy("symbol", "fetched_at").orderBy("bar_date")
     last_first = Window.partitionBy("symbol", "fetched_at").orderBy(F.col("bar_date").desc())
     staged = bars.select(
@@ -218,28 +203,21 @@ def ingest_feed_snapshots(spark: SparkSession, root: str, store: bool = True,
                           out_root: str | None = None) -> DataFrame:
     """Reduce every landed feed poll to one log row.
 
-    With ``store`` only polls not yet in the stored feed log are appended,
-    so the log keeps earlier rows and a rerun adds nothing twice; the whole
-    log is returned.
+    With ``store`` new polls are added to the stored feed log, and the row of
+    a poll that has grown by a later landing is replaced; the whole log is
+    returned.
     """
     log = feed_snapshots(read_table(spark, root, "feed_bars"))
     if not store:
         return log
-    out_root = out_root or output_root(spark, root)
-    path = os.path.join(out_root, "feed_log")
-    return append_new_polls(spark, log, path)
-
-
-def append_new_polls(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
-    """Append log rows whose poll is not in the stored log yet; return the log."""
-    columns = log.columns
+    path = os.path.join(out_root or output_root(spark, root), "feed_log_table")
+    changed = log
     if path_exists(spark, path):
-        seen = read_stored(spark, path).select("symbol", "source_timestamp")
-        # A join on named columns moves them first; keep the log's order.
-        log = (log.join(seen, ["symbol", "source_timestamp"], "left_anti")
-               .select(*columns).checkpoint())
-    append_log(log, path)
-    return read_stored(spark, path).select(*columns)
+        changed = log.exceptAll(read_stored(spark, path).select(*log.columns))
+    upsert(spark, path, changed.withColumn("logged_at", F.current_timestamp()),
+           ["symbol", "source_timestamp"], ["logged_at"], period_col="source_timestamp",
+           skip_unchanged=False)
+    return read_stored(spark, path).select(*log.columns) if path_exists(spark, path) else log
 
 
 def feed_daily_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from quotecast.functions.text import format_run_keys
 from quotecast.operators.dedup import current_bars, current_models, current_predictions
 from quotecast.plans.common import as_date, history
 from quotecast.session import output_root
-from quotecast.sources.sinks import write_changed_partitions, write_run_partition
+from quotecast.sources.sinks import replace_runs, write_changed_partitions
 from quotecast.sources.tables import read_table
 
 # Rank accuracy of the approximate percentiles: the relative rank error is at
@@ -75,7 +75,8 @@ def evaluate_predictions(spark: SparkSession, root: str, run_date: str | _dt.dat
     error.  With ``store`` the rows are written under an evaluation root of
     their own, partitioned by run date, replacing only that run.
     """
-    preds = _run_rows(spark, root, run_date)
+    day = as_date(run_date) if run_date is not None else _newest_run(spark, root)
+    preds = _run_rows(spark, root, day)
     keys = preds.select("symbol", F.col("prediction_date").alias("trading_date")).distinct()
     bars = _bars_for(spark, root, keys)
     joined = preds.join(bars, (preds.symbol == bars.symbol)
@@ -87,9 +88,7 @@ def evaluate_predictions(spark: SparkSession, root: str, run_date: str | _dt.dat
     )
     if store:
         out_root = out_root or output_root(spark, root)
-        path = os.path.join(out_root, "evaluations")
-        out = out.checkpoint()
-        write_run_partition(out, path)
+        out = replace_runs(out, os.path.join(out_root, "evaluations"), [day])
     return out
 
 

@@ -140,7 +140,7 @@ def join_row_counts(spark: SparkSession, root: str, product_id: int = FOCUS_PROD
         F.count_distinct("__row").alias("__ds"),
         F.count_if(is_product).alias("product_rows"),
         (F.count_distinct(F.when(is_product, F.col("product_name")))
-         + F.max(F.when(is_product & F.col("product_name").isNull(), 1).otherwise(0)))
+         + F.coalesce(F.max(F.when(is_product & F.col("product_name").isNull(), 1).otherwise(0)), F.lit(0)))
         .alias("__dp"))
     return counts.select(
         pid.cast("bigint").alias("product_id"), "sales_rows", "product_rows",

@@ -35,10 +35,11 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> str
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite).
 
-    Rows are first clustered by the partition columns so that each output
-    partition is written by one task as one file, not one file per task.
+    Rows are first clustered by the partition columns, so that a small output
+    partition is one file; adaptive execution deals a large one out to several
+    tasks, which write a file each.
     """
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (df.hint("rebalance", *[F.col(c) for c in partition_cols]).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))
@@ -50,6 +51,34 @@ def write_run_partition(df: DataFrame, path: str, run_col: str = "run_date") ->
     return write_partitions(df, path, [run_col])
 
 
+def clear_partition(df: DataFrame, path: str, values: dict[str, object]) -> None:
+    """Leave the partition with these values without rows.
+
+    Dynamic overwrite touches only partitions that have rows to write, so an
+    emptied one is overwritten by itself, with an empty file of ``df``'s columns.
+    """
+    folder = "/".join([path.rstrip("/"), *(f"{name}={value}" for name, value in values.items())])
+    if path_exists(df.sparkSession, folder):
+        df.drop(*values).limit(0).write.mode("overwrite").parquet(folder)
+
+
+def replace_runs(df: DataFrame, path: str, runs: list[_dt.date], run_col: str = "run_date") -> DataFrame:
+    """Store ``df`` as all rows of the given runs and return them as stored.
+
+    A run without rows any more loses those stored for it; other runs stay.
+    """
+    rows = df.checkpoint()
+    written = {row[0] for row in rows.select(run_col).distinct().collect()}
+    if written:
+        write_run_partition(rows, path, run_col)
+    for run in set(runs) - written:
+        clear_partition(rows, path, {run_col: run})
+    if not path_exists(df.sparkSession, path):
+        return rows
+    stored = df.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.where(F.col(run_col).isin(list(runs))).select(*rows.columns)
+
+
 def write_changed_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> str:
     """Replace only the partitions whose rows differ from the stored ones.
 
@@ -61,7 +90,8 @@ def write_changed_partitions(df: DataFrame, path: str, partition_cols: list[str]
     rewritten; the stored table itself is not read.  ``df`` is read more
     than once, so pass a checkpointed frame.  Partitions are written before
     the digests, so a failure in between only makes the next run rewrite
-    them again.  A partition that no longer has any row is left as stored.
+    them again.  ``df`` holds the whole table: a stored partition of which it
+    has no row is emptied.
     """
     spark = df.sparkSession
     digests_path = path.rstrip("/") + "_digests"
@@ -77,12 +107,11 @@ def write_changed_partitions(df: DataFrame, path: str, partition_cols: list[str]
         rows = df.join(changed, partition_cols, "left_semi").select(*df.columns)
         if not rows.isEmpty():
             write_partitions(rows, path, partition_cols)
-        kept = old.join(digests.select(*partition_cols), partition_cols, "left_anti")
-        merged = kept.select(*digests.columns).unionByName(digests).checkpoint()
+        for gone in old.join(digests, partition_cols, "left_anti").select(*partition_cols).collect():
+            clear_partition(df, path, gone.asDict())
     else:
         write_partitions(df, path, partition_cols)
-        merged = digests
-    merged.coalesce(1).write.mode("overwrite").parquet(digests_path)
+    digests.coalesce(1).write.mode("overwrite").parquet(digests_path)
     return path
 
 
@@ -129,6 +158,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches anything, through the cluster's file system."""
+    fs, hpath = _fs_path(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether the path is a folder, through the cluster's file system."""
     fs, hpath = _fs_path(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotecast.sources import schemas
-from quotecast.sources.sinks import is_directory
+from quotecast.sources.sinks import any_match, is_directory
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,20 +17,29 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def landing_pattern(name: str) -> str:
+    """Glob for the files that a table landed as: its name alone, or followed
+    by a dash and a number of up to twelve digits."""
+    numbers = ",".join("-" + "[0-9]" * digits for digits in range(1, 13))
+    return f"{name}{{,{numbers}}}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed Parquet table with its declared schema.
 
     A table landed as a folder (``name.parquet/part-*.parquet``) is read from
     that folder; a table landed as files in the root (``name.parquet``,
     ``name-0002.parquet``, ...) is read from all of them, as the streaming
-    jobs read it.  Column pruning and filters placed on the result reach the
-    Parquet scan.
+    jobs read it.  A table that has not landed at all raises.  Column pruning
+    and filters placed on the result reach the Parquet scan.
     """
     reader = spark.read.schema(schemas.TABLES[name])
     path = table_path(root, name)
     if is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
+    if not any_match(spark, os.path.join(root, landing_pattern(name))):
+        raise FileNotFoundError(f"table {name} has not landed in {root}")
+    return reader.option("pathGlobFilter", landing_pattern(name)).parquet(root)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from quotecast.functions.numeric import utc_date
 from quotecast.operators.dedup import latest_per_key
-from quotecast.sources.sinks import path_exists, read_stored, write_partitions
+from quotecast.sources.sinks import clear_partition, path_exists, read_stored, write_partitions
 
 DEFAULT_BUCKETS = 16
 DEFAULT_GRAIN = "year"
@@ -50,6 +50,17 @@ def _partitions(df: DataFrame, bucket_col: str, buckets: int, period_col: str |
     return parts
 
 
+def _keep_layout(spark: SparkSession, path: str, layout: tuple) -> None:
+    """Store how a table is partitioned beside it, or refuse another way: a key
+    would land in a second partition and appear twice."""
+    kept = path.rstrip("/") + "_layout"
+    if not path_exists(spark, kept):
+        columns = "bucket_col string, buckets int, period_col string, grain string"
+        spark.createDataFrame([layout], columns).coalesce(1).write.parquet(kept)
+    elif (found := tuple(spark.read.parquet(kept).first())) != layout:
+        raise ValueError(f"{path} is partitioned by {found}, not {layout}")
+
+
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
            order_by: list[str], bucket_col: str = "symbol", buckets: int = DEFAULT_BUCKETS,
            period_col: str | None = None, grain: str = DEFAULT_GRAIN,
@@ -69,6 +80,7 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     """
     columns = incoming.columns
     exists = path_exists(spark, path)
+    _keep_layout(spark, path, (bucket_col, buckets, period_col, grain if period_col else None))
     parts = _partitions(incoming, bucket_col, buckets, period_col, grain)
     part_cols = list(parts)
     incoming = incoming.withColumns(parts)
@@ -99,3 +111,7 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
         combined = stored.select(*columns, *part_cols).unionByName(incoming)
     merged = latest_per_key(combined, part_cols + keys, order_by).checkpoint()
     write_partitions(merged, path, part_cols)
+    if exists and delete_keys is not None:
+        filled = merged.select(*part_cols).distinct()
+        for gone in touched.distinct().join(filled, part_cols, "left_anti").collect():
+            clear_partition(merged, path, gone.asDict())

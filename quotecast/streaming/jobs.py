@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotecast.functions.numeric import round_half_even
 from quotecast.operators.dedup import current_bars, current_predictions
-from quotecast.plans.ingest import page_close_quotes
+from quotecast.plans.ingest import (
+    daily_bars_from_quotes, feed_snapshots, page_close_quotes, poll_bars,
+)
 from quotecast.session import output_root
 from quotecast.sources.schemas import BAR_COLUMNS, FEED_BARS, PREDICTIONS, TABLES
 from quotecast.sources.sinks import is_directory, path_exists, read_stored
+from quotecast.sources.tables import landing_pattern
 from quotecast.sources.upsert import upsert
 
 FEED_LOG_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "change",
@@ -40,7 +42,7 @@ def table_stream(spark: SparkSession, root: str, name: str,
 
     A table landed as a folder (``name.parquet/part-*.parquet``) is streamed
     from that folder; otherwise every file in the root named ``name`` plus
-    an optional suffix (``name.parquet``, ``name-0002.parquet``, ...) is a
+    an optional number (``name.parquet``, ``name-0002.parquet``, ...) is a
     landing of the table.
     """
     reader = spark.readStream.schema(TABLES[name])
@@ -49,7 +51,7 @@ def table_stream(spark: SparkSession, root: str, name: str,
     folder = os.path.join(root, f"{name}.parquet")
     if is_directory(spark, folder):
         return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
+    return reader.option("pathGlobFilter", landing_pattern(name)).parquet(root)
 
 
 def _locations(spark: SparkSession, root: str, job: str, out_root: str | None) -> tuple[str, str]:
@@ -111,50 +113,31 @@ def stream_history_upsert(spark: SparkSession, root: str, out_root: str | None =
     return _stored(spark, table, BAR_COLUMNS, spark.createDataFrame([], TABLES["price_bars"]))
 
 
-def _poll_rows(polls: DataFrame) -> DataFrame:
-    """Feed-log rows from per-poll sets of distinct bars."""
-    last = F.array_max("bars")
-    prev_bar = F.array_max(F.filter("bars", lambda b: b["bar_date"] < last["bar_date"]))
-    rc = round_half_even(last["close"], 2)
-    prev = prev_bar["close"]
-    change = F.when(prev.isNull(), F.lit(0.0)).otherwise(round_half_even(rc - prev, 4))
-    pct = (F.when(prev.isNull() | (prev == 0), F.lit(0.0))
-           .otherwise(round_half_even(F.try_divide(rc - prev, prev) * 100, 2)))
-    return polls.select(
-        "symbol", last["bar_date"].alias("date"),
-        round_half_even(last["open"], 2).alias("open"),
-        round_half_even(last["high"], 2).alias("high"),
-        round_half_even(last["low"], 2).alias("low"),
-        rc.alias("close"), change.alias("change"), pct.alias("percent_change"),
-        F.col("fetched_at").alias("source_timestamp"))
-
-
 def stream_feed_log(spark: SparkSession, root: str, out_root: str | None = None,
-                    available_now: bool = True, poll_delay: str = "30 days") -> DataFrame:
-    """Keep the feed log current as polls land.
-
-    A poll's rows may land in different micro-batches, so the poll's set of
-    distinct bars is kept in state (a poll holds the bars of one response,
-    at most a few) and its log row is re-derived whenever the poll grows.
-    Rows are upserted into the log by (symbol, source_timestamp).  The
-    watermark ``poll_delay`` on the fetch time bounds the state: a poll is
-    complete once no row of it can arrive any more.
+                    available_now: bool = True) -> DataFrame:
+    """Keep the feed log current as polls land, however late.
+
+    A poll's rows may land in different micro-batches.  Each batch adds its
+    bars to a stored table of polls, and the log rows of the polls it touched
+    are derived anew and upserted by (symbol, source_timestamp).  Both writes
+    are idempotent, and no state is held between batches.
     """
     checkpoint, table = _locations(spark, root, "feed_log", out_root)
-    feed = table_stream(spark, root, "feed_bars").withWatermark("fetched_at", poll_delay)
-    bar = F.struct("bar_date", "close", "open", "high", "low", "volume")
-    polls = feed.groupBy("symbol", "fetched_at").agg(F.collect_set(bar).alias("bars"))
+    polls = os.path.join(os.path.dirname(table), "polls")
+    poll, values = ["symbol", "fetched_at"], ["close", "open", "high", "low", "volume"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = _poll_rows(batch).withColumn("__batch", F.lit(batch_id))
-        upsert(spark, table, rows, ["symbol", "source_timestamp"], ["__batch"],
-               period_col="source_timestamp", skip_unchanged=False)
+        bars = poll_bars(batch).checkpoint()
+        upsert(spark, polls, bars, [*poll, "bar_date"], values, period_col="fetched_at", materialise=False)
+        if bars.isEmpty():
+            return
+        touched = read_stored(spark, polls).join(bars.select(*poll).distinct(), poll, "left_semi")
+        upsert(spark, table, feed_snapshots(touched).withColumn("__batch", F.lit(batch_id)),
+               ["symbol", "source_timestamp"], ["__batch"], period_col="source_timestamp",
+               skip_unchanged=False)
 
-    writer = polls.writeStream.outputMode("update").foreachBatch(apply)
-    _run(writer, checkpoint, available_now)
-    empty = spark.createDataFrame([], FEED_BARS)
-    return _stored(spark, table, FEED_LOG_COLUMNS, _poll_rows(
-        empty.groupBy("symbol", "fetched_at").agg(F.collect_set(bar).alias("bars"))))
+    _run(table_stream(spark, root, "feed_bars").writeStream.foreachBatch(apply), checkpoint, available_now)
+    return _stored(spark, table, FEED_LOG_COLUMNS, feed_snapshots(spark.createDataFrame([], FEED_BARS)))
 
 
 def stream_page_daily_bars(spark: SparkSession, root: str, out_root: str | None = None,
@@ -168,15 +151,7 @@ def stream_page_daily_bars(spark: SparkSession, root: str, out_root: str | None
     """
     checkpoint, table = _locations(spark, root, "page_daily_bars", out_root)
     quotes = page_close_quotes(table_stream(spark, root, "quote_pages"))
-    order = F.struct("fetched_at", "page_id")
-    days = quotes.groupBy("symbol", "bar_date").agg(
-        F.min_by("quote", order).alias("open"),
-        F.max("quote").alias("high"),
-        F.min("quote").alias("low"),
-        F.max_by("quote", order).alias("close"),
-        F.count(F.lit(1)).alias("n_quotes"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"))
+    days = daily_bars_from_quotes(quotes)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(spark, table, batch.withColumn("__batch", F.lit(batch_id)),

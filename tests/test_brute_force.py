@@ -159,7 +159,9 @@ def test_daily_cycle_stages_read_each_other(spark, root, out_root):
     base = os.path.join(out_root, "daily_cycle")
     for stage in ["history", "models", "predictions", "evaluations"]:
         assert os.path.isdir(os.path.join(base, stage))
-    assert rows and all(r.run_date == r.prediction_date for r in rows)
+    # Landed runs are evaluated as well; this run's own rows name their features' day.
+    own = [r for r in rows if r.feature_date]
+    assert own and all(r.feature_date < r.run_date == r.prediction_date for r in own)
     assert all(r.abs_error == pytest.approx(abs(r.predicted_close - r.actual_close)) for r in rows)
     # The same-session model echoes the close of the newest complete bar.
     assert all(r.abs_error < 0.011 for r in rows if r.feature_date == r.prediction_date)

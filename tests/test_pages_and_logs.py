@@ -4,10 +4,10 @@ on invented rows and against a brute-force reading with html.parser."""
 from __future__ import annotations
 
 import datetime as dt
-import html
 import os
 
 from conftest import assert_same_rows, data_dir, write_tables
+from quotecast.functions.html import read_quote_texts
 from quotecast.plans import ingest
 from quotecast.streaming import jobs
 
@@ -103,5 +103,5 @@ def test_stream_page_bars_equal_batch_bars(spark, out_root):
     assert_same_rows(streamed, batch)
 
 
-def test_entities_decode_like_python():
-    assert html.unescape("&nbsp;1&#44;0") == "\xa01,0"
+def test_entities_in_quote_texts_are_decoded():
+    assert read_quote_texts('<b class="px-last">&nbsp;1&#44;0</b>')[0] == "\xa01,0"

@@ -38,9 +38,9 @@ def test_repeated_loads_combine_before_every_shuffle(spark):
                predictions.pending_evaluations(spark, root)]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         first_exchange = plan.rfind("Exchange hashpartitioning")
-        # Plans print top-down: the deepest (first) shuffle has a partial
-        # aggregate below it.
-        assert "partial_" in plan[first_exchange:] or "HashAggregate" in plan[first_exchange:]
+        # Plans print top-down: the line below the deepest (first) shuffle is a
+        # partial aggregate.
+        assert "partial_" in plan[first_exchange:].split("\n")[1] or "Aggregate" in plan[first_exchange:].split("\n")[1]
 
 
 def test_scans_read_only_needed_columns(spark):

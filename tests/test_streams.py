@@ -40,7 +40,7 @@ def test_evaluations_follow_late_actuals_and_rewrites(spark, table_root, out_roo
     # A late actual for the second run and a rewrite of the first run land.
     later = t + dt.timedelta(hours=3)
     pq.write_table(pq.read_table(os.path.join(root, "price_bars.parquet")).slice(0, 0),
-                   os.path.join(root, "price_bars-empty.parquet"))
+                   os.path.join(root, "price_bars-0000.parquet"))
     late = os.path.join(table_root, "late")
     write_tables(late, {"price_bars": [("S", D(2024, 3, 5), 1.0, 1.0, 1.0, 99.0, 0.0, 0.0, later)],
                         "predictions": [(3, D(2024, 3, 4), "S", D(2024, 3, 4), 101.0, None, later)]})
