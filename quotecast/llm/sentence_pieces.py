@@ -29,7 +29,7 @@ from quotecast.llm.word_bpe import pieces as text_parts
 
 MARK = "▁"
 # Words and pairs of pieces that a worker remembers before it starts anew.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 1_000_000
 TABLE_PAIRS = 1_000_000
 # Documents encoded together.
 BATCH_DOCUMENTS = 1_000
@@ -52,18 +52,18 @@ class PieceModel:
         if (model.trainer_spec.model_type != model.trainer_spec.BPE or model.normalizer_spec.name != "identity"
                 or any(MARK in p.piece.lstrip(MARK) or p.type == kinds.USER_DEFINED for p in model.pieces)):
             raise ValueError("only byte-pair models of whole words without normalisation can be used")
-        self.ids = {p.piece: i for i, p in normal}
+        self.packed = {p.piece: np.int32(i).tobytes() for i, p in normal}
         self.scores = {p.piece: p.score for _, p in normal}
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
         self.texts = ({i: p.piece.encode() for i, p in normal}
                       | {i: bytes([byte]) for byte, i in self.bytes.items()})
         # Lengths, longest first, of the pieces that end in the same two characters.
         lengths: dict[str, set[int]] = {}
-        for piece in self.ids:
+        for piece in self.packed:
             lengths.setdefault(piece[-2:], {1}).add(len(piece))
         self.lengths = {ending: sorted(found, reverse=True) for ending, found in lengths.items()}
         # A line end is in no piece, so it stands alone and also ends a word.
-        ends = "" if any("\n" in piece for piece in self.ids) else "\n"
+        ends = "" if any("\n" in piece for piece in self.packed) else "\n"
         self.words = re.compile(f"{MARK}*[^{MARK}{ends}]+|{MARK}+|\n").findall
         self.pairs: dict[tuple[str, str], bool] = {}
         self.table: dict[str, bytes] = {}
@@ -80,7 +80,7 @@ class PieceModel:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def follows(self, piece: str, before: str) -> bool:
+    def follows(self, before: str, piece: str) -> bool:
         """Whether the piece can stand after another; the first stands after ''."""
         pair = before, piece
         known = self.pairs.get(pair)
@@ -92,7 +92,7 @@ class PieceModel:
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """(word, packed ids) of distinct words, in sorted order."""
-        ids, lengths, follows = self.ids, self.lengths, self.follows
+        packed, lengths, pairs, follows = self.packed, self.lengths, self.pairs, self.follows
         last, before = [""], ""  # last[i]: the piece that ends the best path to position i
         for word in sorted(words):
             shared = 0
@@ -102,9 +102,15 @@ class PieceModel:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for size in lengths.get(word[max(0, end - 2):end], (1,)):
-                    piece = word[end - size:end] if size <= end else ""
-                    if (piece in ids or size == 1) and follows(piece, last[end - size]):
+                for size in lengths.get(word[end - 2 if end > 1 else 0:end], (1,)):
+                    if size > end:
+                        continue
+                    piece = word[end - size:end]
+                    if size > 1 and piece not in packed:
+                        continue
+                    pair = last[end - size], piece
+                    known = pairs.get(pair)
+                    if follows(*pair) if known is None else known:
                         last.append(piece)
                         break
             path, at = [], len(word)
@@ -112,12 +118,12 @@ class PieceModel:
                 path.append(last[at])
                 at -= len(last[at])
             before = word
-            yield word, np.array([number for piece in reversed(path) for number in self._numbers(piece)],
-                                 "<i4").tobytes()
+            path.reverse()
+            yield word, b"".join([packed.get(piece) or self._bytes(piece) for piece in path])
 
-    def _numbers(self, piece: str) -> list[int]:
-        number = self.ids.get(piece)
-        return [self.bytes[byte] for byte in piece.encode()] if number is None else [number]
+    def _bytes(self, char: str) -> bytes:
+        """Packed ids of a character that is no piece: one for each of its bytes."""
+        return np.array([self.bytes[byte] for byte in char.encode()], "<i4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of every text, without begin and end; a null text has none."""
