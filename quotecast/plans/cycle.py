@@ -85,7 +85,8 @@ def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date |
         "predicted_close", "run_date").join(own.select("symbol", "run_date"), ["symbol", "run_date"], "left_anti"))
     actual = history.where(F.col("trading_date") <= F.lit(day)).select(
         "symbol", F.col("trading_date").alias("prediction_date"), F.col("close").alias("actual_close"))
-    evaluated = runs.join(actual, ["symbol", "prediction_date"]).select(
+    evaluated = runs.join(actual, ["symbol", "prediction_date"]).where(
+        F.col("predicted_close").isNotNull() & F.col("actual_close").isNotNull()).select(
         "symbol", "run_date", "prediction_date", "feature_date", "model_id", "predicted_close",
         "actual_close", F.abs(F.col("predicted_close") - F.col("actual_close")).alias("abs_error")).checkpoint()
     write_changed_partitions(evaluated, os.path.join(base, "evaluations"), ["run_date"])
