@@ -1,4 +1,4 @@
-"""Writers: history snapshots, dated run partitions, append-only logs.
+"""Writers: history snapshots, dated run partitions.
 
 Every writer returns the path it wrote so that the caller can read the stored
 table back; reading back cuts the lineage of a long job at the write.
@@ -132,15 +132,6 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     return path
 
 
-def append_log(df: DataFrame, path: str) -> str:
-    """Append rows to a log table, keeping the rows of earlier runs.
-
-    A new log gets its schema from the first write; later writes add files.
-    """
-    df.write.mode("append").parquet(path)
-    return path
-
-
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table written by one of the writers above."""
     return spark.read.parquet(path)
