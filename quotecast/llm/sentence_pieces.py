@@ -130,10 +130,11 @@ class PieceModel:
         split = [[word for i, part in enumerate(text_parts(text))
                   for word in self.words(MARK * (not i) + part.replace(" ", MARK))] if text else []
                  for text in texts]
-        wanted = set().union(*split)
-        if len(self.table) + len(wanted) > TABLE_WORDS:
+        new = set().union(*split).difference(self.table)
+        if len(self.table) + len(new) > TABLE_WORDS:
             self.table.clear()
-        self.table.update(self.encode_words(wanted - self.table.keys()))
+            new = set().union(*split)
+        self.table.update(self.encode_words(new))
         return [np.frombuffer(b"".join(map(self.table.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, ids: Iterable[int]) -> str:
