@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotecast.functions.numeric import all_present, dot, round_half_up, utc_date
-from quotecast.operators.dedup import current_models
+from quotecast.operators.dedup import current_bars, current_models
 from quotecast.operators.features import (
     DEFAULT_LAGS, SIX_FEATURES, THREE_FEATURES, add_bar_features, series_window,
 )
@@ -32,6 +33,8 @@ from quotecast.sources.upsert import upsert
 
 OHLC = ["open", "high", "low", "close"]
 TRAIN_SESSIONS = 210
+# Lengths of training window that are compared with each other.
+TRAIN_WINDOWS = (60, 120, 210)
 HOLDOUT_CUTOFF = "2025-11-30"
 MIN_TRAIN_ROWS = 4
 
@@ -294,6 +297,32 @@ def walk_forward_accuracy_by_symbol(spark: SparkSession, root: str, n: int = TRA
         F.avg(((moved == foreseen) & (moved != 0)).cast("double")).alias("direction_accuracy"))
 
 
+def training_window_choice(spark: SparkSession, root: str,
+                           windows: tuple[int, ...] = TRAIN_WINDOWS) -> DataFrame:
+    """Sweep the length of the training window per symbol: how well does the
+    daily refit foresee the next close with each, how well does repeating the
+    last close, and which length is best.
+
+    Bars whose close lies outside their own range don't count.  All lengths
+    are judged on the same sessions, those with enough earlier rows for the
+    longest; of equally good lengths the longest is best.
+    """
+    bars = read_table(spark, root, "price_bars").select("symbol", "trading_date", "low", "high", "close", "loaded_at")
+    sound = all_present(["low", "high", "close"]) & F.col("close").between(F.col("low"), F.col("high"))
+    feats = add_bar_features(current_bars(bars.where(sound)), lags=DEFAULT_LAGS, with_pct=False, label_horizon=1)
+    rows = feats.where(all_present(THREE_FEATURES + ["label"])).select(
+        "symbol", "trading_date", "close", "label", *THREE_FEATURES,
+        (F.row_number().over(series_window()) > max(windows)).alias("scored"))
+    sweeps = [rolling_ols(rows, THREE_FEATURES, "label", n, MIN_TRAIN_ROWS).where("scored")
+              .select("symbol", F.lit(n).alias("window"), "label", "close", "prediction") for n in windows]
+    errors = {"rmse": F.col("label") - F.col("prediction"), "naive_rmse": F.col("label") - F.col("close")}
+    found = reduce(DataFrame.unionByName, sweeps).groupBy("symbol", "window").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        *[F.sqrt(F.avg(error * error)).alias(name) for name, error in errors.items()])
+    best_first = Window.partitionBy("symbol").orderBy("rmse", F.desc("window"))
+    return found.withColumn("best", F.row_number().over(best_first) == 1)
+
+
 def score_stored_models(spark: SparkSession, root: str) -> DataFrame:
     """Score every session of every symbol with the symbol's current stored
     model, matching coefficients to features by name; unusable models (null

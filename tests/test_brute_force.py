@@ -93,6 +93,29 @@ def test_walk_forward_refit_matches_brute_force(spark, root):
     assert checked > 10
 
 
+def test_training_window_choice_matches_brute_force(spark, root):
+    got = forecasting.training_window_choice(spark, root).toPandas()
+    bars = pd.read_parquet(os.path.join(root, "price_bars.parquet"))
+    bars = bars[(bars["low"] <= bars["close"]) & (bars["close"] <= bars["high"])]
+    bars = bars.sort_values("loaded_at").groupby(["symbol", "trading_date"], as_index=False).tail(1)
+    scored = {}
+    for sym, g in bars.groupby("symbol"):
+        rows = _three_features(g, 1)
+        if len(rows) > 210:
+            scored[sym] = rows
+    assert set(got["symbol"]) == set(scored) and len(got) == 3 * len(scored)
+    for sym in sorted(scored, key=lambda s: len(scored[s]))[:2]:
+        rows, mine = scored[sym], got[got["symbol"] == sym].set_index("window")
+        tested = rows.iloc[210:]
+        for n in (60, 120, 210):
+            found = [_fit_predict(rows.iloc[t - n:t], rows.iloc[[t]])[0] for t in range(210, len(rows))]
+            assert mine.loc[n, "n_scored"] == len(tested)
+            assert mine.loc[n, "rmse"] == pytest.approx(np.sqrt(np.mean((tested["label"] - found) ** 2)), rel=1e-6)
+            assert mine.loc[n, "naive_rmse"] == pytest.approx(
+                np.sqrt(np.mean((tested["label"] - tested["close"]) ** 2)), rel=1e-9)
+        assert mine.index[mine["best"]].tolist() == [mine["rmse"].idxmin()]
+
+
 def _rank_ok(values, q, got):
     s = np.sort(values)
     n = len(s)
