@@ -39,11 +39,11 @@ HOLDOUT_CUTOFF = "2025-11-30"
 MIN_TRAIN_ROWS = 4
 
 
-def _newest_first() -> Window:
+def newest_first() -> Window:
     return Window.partitionBy("symbol").orderBy(F.col("trading_date").desc())
 
 
-def _store_models(models: DataFrame, out_root: str, model_set: str, horizon: int) -> None:
+def store_models(models: DataFrame, out_root: str, model_set: str, horizon: int) -> None:
     """Store one model per symbol, replacing that symbol's previous model only.
 
     The model table is kept in hash buckets of the symbol and upserted by
@@ -87,7 +87,7 @@ def train_rolling_models(spark: SparkSession, root: str, n: int = TRAIN_SESSIONS
     if store:
         out_root = out_root or output_root(spark, root)
         out = out.checkpoint()
-        _store_models(out, out_root, "rolling", horizon=0)
+        store_models(out, out_root, "rolling", horizon=0)
     return out
 
 
@@ -96,7 +96,7 @@ def rolling_models(bars: DataFrame, n: int = TRAIN_SESSIONS) -> DataFrame:
     (symbol, trading_date)); see ``train_rolling_models``."""
     feats = add_bar_features(bars, lags=None)
     complete = feats.where(all_present(SIX_FEATURES + ["pct_change"]))
-    train = complete.withColumn("__rn", F.row_number().over(_newest_first())).where(F.col("__rn") <= n)
+    train = complete.withColumn("__rn", F.row_number().over(newest_first())).where(F.col("__rn") <= n)
     last_row = F.max_by(F.array(*[F.col(c) for c in SIX_FEATURES]), F.col("trading_date"))
     models = fit_grouped_ols(train, ["symbol"], SIX_FEATURES, "close", extra={
         "first_date": F.min("trading_date"),
@@ -190,7 +190,7 @@ def _holdout(spark: SparkSession, root: str, cutoff: str | _dt.date, horizon: in
     if store:
         out_root = out_root or output_root(spark, root)
         models = models.checkpoint()
-        _store_models(models, out_root, model_set, horizon=horizon)
+        store_models(models, out_root, model_set, horizon=horizon)
     test = rows.where(F.col("label_date") > cut)
     scored = test.join(models.select("symbol", "intercept", "coefficients"), "symbol")
     features = F.array(*[F.col(c) for c in THREE_FEATURES])
@@ -359,7 +359,7 @@ def forecast_last_session(spark: SparkSession, root: str, n: int = TRAIN_SESSION
     complete = all_present(SIX_FEATURES + ["pct_change"]) & ~F.col("__held")
     # Rank complete history rows newest first; incomplete rows get no rank.
     rank = F.sum(F.when(complete, 1).otherwise(0)).over(
-        _newest_first().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        newest_first().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     feats = feats.withColumn("__train", complete & (rank <= n))
     newest_row = F.max_by(F.struct("trading_date", *SIX_FEATURES),
                           F.when(F.col("__train"), F.col("trading_date")))
@@ -379,7 +379,7 @@ def forecast_last_session(spark: SparkSession, root: str, n: int = TRAIN_SESSION
     if store:
         out_root = out_root or output_root(spark, root)
         out = out.checkpoint()
-        _store_models(out, out_root, "last_session", horizon=0)
+        store_models(out, out_root, "last_session", horizon=0)
         run = out.withColumn("run_date", F.col("prediction_date")).withColumn(
             "written_at", F.current_timestamp())
         # Symbols move on at different dates, so a run date holds some symbols'

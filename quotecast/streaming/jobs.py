@@ -59,7 +59,8 @@ def _locations(spark: SparkSession, root: str, job: str, out_root: str | None) -
     return os.path.join(base, "checkpoint"), os.path.join(base, "table")
 
 
-def _run(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> None:
+def run_stream(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> None:
+    """Run a stream from where its checkpoint says it stopped."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -89,7 +90,7 @@ def stream_dedup_feed_polls(spark: SparkSession, root: str, out_root: str | None
     feed = table_stream(spark, root, "feed_bars")
     cols = [f.name for f in FEED_BARS.fields]
     writer = feed.dropDuplicates(cols).writeStream.format("parquet").option("path", table)
-    _run(writer.outputMode("append"), checkpoint, available_now)
+    run_stream(writer.outputMode("append"), checkpoint, available_now)
     return _stored(spark, table, cols, spark.createDataFrame([], FEED_BARS))
 
 
@@ -109,7 +110,7 @@ def stream_history_upsert(spark: SparkSession, root: str, out_root: str | None =
                period_col="trading_date")
 
     writer = table_stream(spark, root, "price_bars").writeStream.foreachBatch(apply)
-    _run(writer, checkpoint, available_now)
+    run_stream(writer, checkpoint, available_now)
     return _stored(spark, table, BAR_COLUMNS, spark.createDataFrame([], TABLES["price_bars"]))
 
 
@@ -136,7 +137,7 @@ def stream_feed_log(spark: SparkSession, root: str, out_root: str | None = None,
                ["symbol", "source_timestamp"], ["__batch"], period_col="source_timestamp",
                skip_unchanged=False)
 
-    _run(table_stream(spark, root, "feed_bars").writeStream.foreachBatch(apply), checkpoint, available_now)
+    run_stream(table_stream(spark, root, "feed_bars").writeStream.foreachBatch(apply), checkpoint, available_now)
     return _stored(spark, table, FEED_LOG_COLUMNS, feed_snapshots(spark.createDataFrame([], FEED_BARS)))
 
 
@@ -158,7 +159,7 @@ def stream_page_daily_bars(spark: SparkSession, root: str, out_root: str | None
                ["symbol", "bar_date"], ["__batch"], period_col="bar_date", skip_unchanged=False)
 
     writer = days.writeStream.outputMode("update").foreachBatch(apply)
-    _run(writer, checkpoint, available_now)
+    run_stream(writer, checkpoint, available_now)
     return _stored(spark, table, PAGE_BAR_COLUMNS, days.sparkSession.createDataFrame(
         [], "symbol string, bar_date date, open double, high double, low double, close double, "
             "n_quotes bigint, first_fetched_at timestamp, last_fetched_at timestamp"))
@@ -213,7 +214,7 @@ def stream_evaluate_predictions(spark: SparkSession, root: str, out_root: str |
                delete_keys=affected.select("symbol", "run_date"))
         batch.unpersist()
 
-    _run(both.writeStream.foreachBatch(apply), checkpoint, available_now)
+    run_stream(both.writeStream.foreachBatch(apply), checkpoint, available_now)
     return _stored(spark, eval_path, EVALUATION_COLUMNS, spark.createDataFrame(
         [], "symbol string, run_date date, prediction_date date, predicted_close double, "
             "actual_close double, abs_error double"))

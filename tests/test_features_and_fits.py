@@ -151,7 +151,7 @@ def test_refitting_one_symbol_leaves_the_others(spark, out_root):
     path = os.path.join(out_root, "models", "rolling")
     before = {r.symbol: r.trained_at for r in spark.read.parquet(path).collect()}
     one = sorted(before)[0]
-    forecasting._store_models(fitted.where(fitted.symbol == one), out_root, "rolling", 0)
+    forecasting.store_models(fitted.where(fitted.symbol == one), out_root, "rolling", 0)
     after = {r.symbol: r.trained_at for r in spark.read.parquet(path).collect()}
     assert set(after) == set(before)
     assert after[one] > before[one]
