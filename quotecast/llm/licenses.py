@@ -1,15 +1,18 @@
 """Licence notices in documents, by likeness to known notices.
 
-Every line of a text, and every paragraph of several lines, is a passage.  A
-passage carries the licence whose notice shares the most word pairs with it,
-measured by the Dice coefficient.  Notices of too different a size can't reach
-the threshold and aren't compared, which leaves very little to do for ordinary
-text.  All of it is built-in column functions on the row that holds the text.
+A notice is a sentence, a file header or a whole licence text.  It is looked for
+in windows of its own length, wherever a telling word pair of it occurs and
+across line and paragraph ends, and in whole lines and paragraphs, which may
+hold more words than the notice.  A passage carries the licence whose notice
+shares the most word pairs with it, measured by the Dice coefficient.  Documents
+without a telling pair, nearly all, aren't looked at any further.  All of it is
+built-in column functions on the row that holds the text.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,66 +58,134 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(plain, " ?\n ?", "\n")
 
 
-def word_pairs(passage: Column) -> Column:
-    """Distinct pairs of neighbouring words of a normalised passage."""
-    words = F.split(F.trim(passage), "[ \n]+")
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1),
-                                       F.slice(words, 2, F.size(words)),
-                                       lambda one, other: F.concat_ws(" ", one, other)))
+def numbered_pairs(words: Column) -> Column:
+    """Pairs of neighbouring words, in order, as 64-bit numbers."""
+    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
+                      lambda one, other: F.xxhash64(one, other))
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                   least: float = LEAST_DICE) -> DataFrame:
     """Per document its distinct ``licenses`` and the ``notices`` found: the
-    licence, its Dice coefficient and the normalised passage, in text order,
-    lines before paragraphs.
+    licence, its Dice coefficient and the normalised passage, in text order.
 
-    Equally good licences resolve to the first by name.  Null, empty and
-    notice-free texts have empty lists; repeated rows each give a row.
+    Of passages that overlap the likest counts; equally good licences resolve to
+    the first by name.  Null, empty and notice-free texts have empty lists;
+    repeated rows each give a row.
     """
-    notices = notices or NOTICES
-    pairs = [row.pairs for row in docs.sparkSession.createDataFrame(notices, "license string, notice string")
-             .select(word_pairs(normalised(F.col("notice"))).alias("pairs")).collect()]
-    known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, own)).alias("pairs"))
-                      for (name, _), own in zip(notices, pairs) if own])
-    shares = F.array(*map(F.lit, sorted({pair for own in pairs for pair in telling_pairs(own, least)})))
-    # Spaces in a passage that can reach the threshold with the smallest and the largest notice.
-    # Pairs may repeat in a passage, but no notice does so often enough to double its words.
-    sizes = [len(own) for own in pairs if own]
-    fewest, most = min(sizes) * least / (2 - least), 2 * max(sizes) * (2 - least) / least
-
-    def judge(found: Column) -> Column:
-        def compare(notice: Column) -> Column:
-            shared = F.size(F.array_intersect(found.pairs, notice.pairs))
-            dice = 2 * shared / (F.size(found.pairs) + F.size(notice.pairs))
-            return F.struct((-dice).alias("order"), notice.license.alias("license"))
-
-        near = F.filter(known, lambda notice: F.size(found.pairs).between(
-            F.size(notice.pairs) * least / (2 - least), F.size(notice.pairs) * (2 - least) / least))
-        return F.struct(F.array_min(F.transform(near, compare)).alias("best"), found.passage.alias("passage"))
-
-    spaces = lambda passage: F.length(passage) - F.length(F.translate(passage, " \n", ""))
-    lines = F.split("plain", "\n")
-    paragraphs = F.filter(F.split("plain", "\n\n+"), lambda passage: passage.contains("\n"))
-    sized = F.filter(F.concat(lines, paragraphs), lambda passage: spaces(passage).between(fewest, most))
-    paired = F.transform(sized, lambda passage: F.struct(passage.alias("passage"),
-                                                         word_pairs(passage).alias("pairs")))
-    judged = F.transform(F.filter(paired, lambda found: F.arrays_overlap(found.pairs, shares)), judge)
-    reached = F.transform(F.filter(judged, lambda found: -found.best.order >= least), lambda found: F.struct(
-        found.best.license.alias("license"), (-found.best.order).alias("dice"), found.passage.alias("passage")))
-    return (docs.select("doc_id", F.coalesce(normalised(F.col("text")), F.lit("")).alias("plain"))
-            .select("doc_id", reached.alias("notices"))
+    known, telling = _known_notices(docs.sparkSession, notices or NOTICES, least)
+    plain = F.trim(F.coalesce(normalised(F.col("text")), F.lit("")), F.lit(" \n"))
+
+    # Notices of which the document has enough pairs, in whatever places.
+    hits = F.filter("pairs", lambda pair: pair.isin(telling))
+    likely = F.filter(known, lambda notice: F.arrays_overlap("hits", notice.telling) & (
+        F.size(F.array_intersect("pairs", notice.pairs)) >= notice.enough))
+
+    # First words of lines and paragraphs keep a mark.
+    marked = F.split(F.regexp_replace(F.regexp_replace("plain", "\n\n+", " \u0002"), "\n", " \u0001"), " ")
+    places = F.filter(F.transform("pairs", lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))),
+                      lambda place: F.array_contains("hits", place.pair))
+
+    def starts(pattern: str) -> Column:
+        at = F.transform(marked, lambda word, at: F.when((at == 0) | word.rlike(pattern), at + 1))
+        return F.concat(F.array_compact(at), F.array(F.size("words") + 1))
+
+    def stretches(bounds: str) -> Column:
+        return F.zip_with(F.slice(bounds, 1, F.size(bounds) - 1), F.slice(bounds, 2, F.size(bounds)),
+                          lambda start, end: F.struct(start.alias("start"), (end - start - 1).alias("size")))
+
+    def candidates(notice: Column) -> Column:
+        """Windows for one notice, and the lines and paragraphs of a fitting size."""
+        offsets = F.transform("places", lambda place: F.struct(
+            place["at"].alias("at"), F.array_position(notice.telling, place.pair).cast("int").alias("number")))
+        windows = F.array_distinct(F.transform(
+            F.filter(offsets, lambda found: found.number > 0), lambda found: F.struct(
+                F.greatest(found["at"] - F.element_at(notice.offsets, found.number) + 1, F.lit(1)).alias("start"),
+                notice.length.alias("size"))))
+        # Pairs may repeat in a passage, but no notice does so often enough to double its words.
+        fitting = F.filter("stretches", lambda found: found.size.between(
+            notice.enough, 2 * F.size(notice.pairs) * (2 - least) / least))
+        return F.transform(F.concat(windows, fitting), lambda found: F.struct(
+            notice.license.alias("license"), notice.pairs.alias("known"), notice.enough.alias("enough"),
+            found.start.alias("start"), F.slice("pairs", found.start, found.size).alias("own")))
+
+    # Each step names what the next one uses more than once.
+    shared = F.transform(F.flatten(F.transform("likely", candidates)), lambda found: F.struct(
+        found.license.alias("license"), F.size(found.known).alias("size"), found.enough.alias("enough"),
+        found.start.alias("start"), found.own.alias("own"),
+        F.array_intersect(found.own, found.known).alias("ahead"),
+        F.get(F.array_intersect(F.reverse(found.own), found.known), F.lit(0)).alias("last")))
+    # What counts as the place of a notice is from the first pair shared with it to the last.
+    cut = F.transform(F.filter(shared, lambda found: F.size(found.ahead) >= found.enough), lambda found: F.struct(
+        found.license.alias("license"), found["size"].alias("size"), found.start.alias("start"),
+        F.size(found.ahead).alias("shared"),
+        (2 * F.size(found.ahead) / (found["size"] + F.size(F.array_distinct(found.own)))).alias("dice"),
+        F.array_position(found.own, F.get(found.ahead, F.lit(0))).cast("int").alias("from"),
+        (F.size(found.own) + 1 - F.array_position(F.reverse(found.own), found["last"])).cast("int").alias("to")))
+    reached = F.array_sort(F.transform(F.filter(cut, lambda found: found.dice >= least), lambda found: F.struct(
+        (found.start + found["from"] - 1).alias("start"), (found.start + found["to"]).alias("end"),
+        F.struct(-found.dice, -found.shared, found.license).alias("order"),
+        found.license.alias("license"), found.dice.alias("dice"))))
+
+    def resolve(kept: Column, found: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        return (F.when((F.size(kept) == 0) | (last.end < found.start), F.concat(kept, F.array(found)))
+                .when(found.order < last.order, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(found)))
+                .otherwise(kept))
+
+    best = F.aggregate("reached", F.slice("reached", 1, 0), resolve)
+    passage = lambda found: F.array_join(F.slice("words", found.start, found.end - found.start + 1), " ")
+    only_likely = lambda column: F.when(F.size("likely") > 0, column)
+    return (docs.select("doc_id", plain.alias("plain"))
+            .select("doc_id", "plain", F.split("plain", "[ \n]+").alias("words"))
+            .select("*", numbered_pairs(F.col("words")).alias("pairs"))
+            .select("*", F.array_distinct(hits).alias("hits"))
+            .select("*", F.when(F.size("hits") > 0, likely).otherwise(F.slice(known, 1, 0)).alias("likely"))
+            .select("*", only_likely(places).alias("places"), only_likely(starts("^[\u0001\u0002]")).alias("lines"),
+                    only_likely(starts("^\u0002")).alias("paragraphs"))
+            .select("*", F.array_distinct(F.concat(stretches("lines"), stretches("paragraphs"))).alias("stretches"))
+            .select("doc_id", "words", only_likely(reached).alias("reached"))
+            .select("doc_id", F.coalesce(F.transform(best, lambda found: F.struct(
+                found.license.alias("license"), found.dice.alias("dice"), passage(found).alias("passage"))),
+                F.array().cast("array<struct<license:string,dice:double,passage:string>>")).alias("notices"))
             .select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices"))
 
 
-def telling_pairs(pairs: list[str], least: float) -> list[str]:
-    """Pairs of a notice of which every passage that reaches the threshold has one.
-
-    Such a passage shares ``least / (2 - least)`` of the notice's pairs or more,
-    so it can't lack all of any larger rest.  Long pairs are rare in other text.
+def _known_notices(spark: SparkSession, notices: list[tuple[str, str]], least: float) -> tuple[Column, list[int]]:
+    """A constant array of the notices with their pairs, and all telling pairs."""
+    words = F.split(F.trim(normalised(F.col("notice")), F.lit(" \n")), "[ \n]+")
+    rows = (spark.createDataFrame(notices, "license string, notice string").select("license", words.alias("words"))
+            .select("*", numbered_pairs(F.col("words")).alias("pairs")).collect())
+    numbers = lambda values, kind: F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+    known, all_telling = [], set()
+    for row in rows:
+        if not row.pairs:
+            continue
+        distinct = list(dict.fromkeys(row.pairs))
+        # Three pairs or fewer say too little unless all of them are there.
+        enough = len(distinct) if len(distinct) < 4 else math.ceil(len(distinct) * least / (2 - least) - 1e-9)
+        telling = telling_pairs(row.words, row.pairs, enough)
+        all_telling |= telling.keys()
+        known.append(F.struct(
+            F.lit(row.license).alias("license"), numbers(distinct, "bigint").alias("pairs"),
+            F.lit(len(row.pairs)).alias("length"), F.lit(enough).alias("enough"),
+            numbers(telling, "bigint").alias("telling"), numbers(telling.values(), "int").alias("offsets")))
+    return F.array(*known), sorted(all_telling)
+
+
+def telling_pairs(words: list[str], pairs: list[int], enough: int) -> dict[int, int]:
+    """Pairs of a notice of which every passage that reaches the threshold has
+    one, with their first places.
+
+    Such a passage shares ``enough`` of the notice's distinct pairs or more, so it
+    can't lack all of any larger rest.  Pairs that occur once in the notice tell
+    where it starts, and long ones are rare in other text.
     """
-    rest = len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9) + 1
-    return sorted(pairs, key=lambda pair: (-len(pair), pair))[:rest]
+    counts, first = Counter(pairs), {}
+    for at, pair in enumerate(pairs):
+        first.setdefault(pair, at)
+    order = sorted(first, key=lambda pair: (counts[pair], -len(words[first[pair]] + words[first[pair] + 1]), pair))
+    return {pair: first[pair] for pair in order[:len(first) - enough + 1]}
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
