@@ -13,12 +13,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast.llm.corpus import corpus_table
 
+# Whole texts of licences by identifier.
+TEXTS = {path.stem: path.read_text("utf-8")
+         for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
 # Licence identifiers and the notices by which documents declare them.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -47,6 +51,32 @@ NOTICES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
                      "International License."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
+                     "International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                        "International License."),
+    ("MIT", "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file."),
+    ("Apache-2.0", "Licensed to the Apache Software Foundation (ASF) under one or more contributor license "
+                   "agreements. See the NOTICE file distributed with this work for additional information regarding "
+                   "copyright ownership. The ASF licenses this file to You under the Apache License, Version 2.0"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    *[(license, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the "
+                f"GNU {kind} Public License as published by the Free Software Foundation, either version {version} "
+                "of the License, or (at your option) any later version.")
+      for license, work, kind, version in [
+          ("GPL-2.0", "program", "General", "2"), ("LGPL-2.1", "library", "Lesser General", "2.1"),
+          ("LGPL-3.0", "program", "Lesser General", "3"),
+          ("AGPL-3.0", "program", "Affero General", "3")]],
+    # Tags at the head of source files.
+    *[(license, f"SPDX-License-Identifier: {license}") for license in TEXTS],
+    # Whole licence texts.
+    *TEXTS.items(),
 ]
 LEAST_DICE = 0.8
 
