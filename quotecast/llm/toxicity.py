@@ -40,8 +40,6 @@ NEGATION_WORDS, HARM_WORDS = 3, 4
 
 CLAUSE = re.compile(r"[^.,;:!?\n|]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-# Every ASCII sign but the apostrophe separates words.
-SIGNS = {code: " " for code in range(0x80) if not chr(code).isalpha() and chr(code) != "'"}
 
 # Labelled documents, those with the smallest hashes of their ids, to learn from.
 SAMPLE_DOCUMENTS = 10_000
@@ -76,7 +74,7 @@ class Grammar:
         """Sum over the clauses of a whole text."""
         lower = (text or "").lower()
         # Most texts hold no word that starts a match, and need no clauses.
-        words = set(lower.translate(SIGNS).split())
+        words = set(WORD.findall(lower))
         if words.isdisjoint(self.insults) and words.isdisjoint(HARM):
             return 0.0
         return sum(self.clause_weight(WORD.findall(clause[0])) for clause in CLAUSE.finditer(lower))
