@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from quotecast.llm import (
-    decontamination, licenses, quartile_digest, secrets, sentence_pieces, sequence_files, simhash,
+    decontamination, licenses, quality_rules, quartile_digest, secrets, sentence_pieces, sequence_files, simhash,
     suffix_dedup, token_counts, toxicity,
 )
 
@@ -40,6 +40,7 @@ OPERATORS = {
     "licenses": lambda docs, _: licenses.find_licenses(docs),
     "secrets": lambda docs, _: secrets.find_secrets(docs),
     "passages": lambda docs, _: decontamination.find_passages(docs, _benchmark(docs.sparkSession)),
+    "quality": lambda docs, _: quality_rules.judge_quality(docs),
     "near copies": lambda docs, _: simhash.group_near_duplicates(docs),
 }
 
