@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotecast.llm.corpus import corpus_table
-from quotecast.llm.vectors import finite_vectors, scaled_matrix
+from quotecast.llm.vectors import equally_long, finite_vectors, scaled_matrix
 
 PARTS, ENTRIES, ROUNDS, SCALE = 16, 64, 2, 256
 CELL_BITS = 4
@@ -106,13 +106,10 @@ def fit_codebooks(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES
     that are null, of another length or not finite don't count.  There are fewer
     entries if there are fewer vectors, and none without any.
     """
-    usable = finite_vectors(vectors).select("vec_id", "embedding").where(
-        (F.size("embedding") > 0) & (F.size("embedding") % parts == 0))
-    order = [F.col("vec_id").asc_nulls_last(), F.col("embedding")]
-    head = usable.orderBy(*order).first()
-    if head is None:
+    usable, length = equally_long(vectors.select("vec_id", "embedding"), parts)
+    if not length:
         return np.zeros((parts, 0, 0), np.int64)
-    usable = usable.where(F.size("embedding") == len(head.embedding))
+    order = [F.col("vec_id").asc_nulls_last(), F.col("embedding")]
     first = pa.array([row.embedding for row in usable.orderBy(*order).limit(entries).collect()])
     books = np.stack(np.split(scaled_matrix(first, scale), parts, axis=1))
     for _ in range(rounds):

@@ -14,11 +14,24 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("embedding").isNotNull() & F.forall("embedding", finite))
 
 
-def scaled_matrix(column: pa.ListArray, scale: int) -> np.ndarray:
-    """``floor(scale * component)`` of a column of equally long vectors, one row each."""
+def equally_long(vectors: DataFrame, parts: int = 1) -> tuple[DataFrame, int]:
+    """Finite vectors as long as the one with the smallest id, among those that
+    ``parts`` divides, and their length; it is 0 if there are none."""
+    usable = finite_vectors(vectors).where((F.size("embedding") > 0) & (F.size("embedding") % parts == 0))
+    first = usable.select("vec_id", F.size("embedding").alias("length")).orderBy(
+        F.col("vec_id").asc_nulls_last(), "length").first()
+    length = first.length if first else 0
+    return usable.where(F.size("embedding") == length), length
+
+
+def scaled_matrix(column: pa.ListArray, scale: int, bits: int = 26) -> np.ndarray:
+    """``floor(scale * component)`` of a column of equally long vectors, one row each.
+
+    Values of more than ``bits`` bits, which no embedding has, are refused, as sums of
+    their products would not fit 64 bits.
+    """
     flat = np.asarray(column.flatten(), dtype=np.float64)
     scaled = np.floor(flat * scale)
-    # Sums of squared differences have to fit 64 bits.
-    if scaled.size and np.abs(scaled).max() >= 1 << 26:
-        raise OverflowError(f"embedding components of {(1 << 26) // scale} or more are no embeddings")
+    if scaled.size and np.abs(scaled).max() >= 1 << bits:
+        raise OverflowError(f"components have to be below {(1 << bits) // scale}")
     return scaled.astype(np.int64).reshape(len(column), -1)
