@@ -23,7 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.functions.html import quote_fields
+from quotecast.functions.html import quote_fields, read_quote_texts
 from quotecast.functions.numeric import utc_date
 from quotecast.operators.dedup import current_models, current_predictions
 from quotecast.plans.common import as_date
@@ -51,8 +51,8 @@ def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date |
     # 1. ingest: a page's placeholder bar never replaces a loaded one.
     key = ["symbol", "trading_date"]
     loads = read_table(spark, root, "price_bars").select(*BAR_COLUMNS)
-    fields = quote_fields(F.col("html"))
-    pages = page_bars(read_table(spark, root, "quote_pages").select(
+    fields = quote_fields()
+    pages = page_bars(read_quote_texts(read_table(spark, root, "quote_pages")).select(
         "symbol", "fetched_at", *[fields[n].alias(n) for n in ["close", "prev_close", "day_low", "day_high"]]))
     loads = loads.unionByName(pages.join(loads.select(*key).distinct(), key, "left_anti").select(*BAR_COLUMNS))
     history = upsert_history(spark, loads, os.path.join(base, "history"))

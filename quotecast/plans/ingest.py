@@ -1,8 +1,8 @@
 """Ingest jobs: quote pages, feed polls and the legacy quote log.
 
-Pages are parsed in Arrow batches on the executors (see ``functions.html``); feed polls are reduced per (poll, bar date) with
-map-side combining, then per poll; the legacy log is parsed and
-de-duplicated with built-in expressions.
+Pages (see ``functions.html``) and the legacy log are parsed with built-in
+expressions; feed polls are reduced per (poll, bar date) with map-side
+combining, then per poll.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotecast.functions.html import nth_class_text, quote_fields, split_range
+from quotecast.functions.html import quote_fields, quote_text, read_quote_texts, split_range
 from quotecast.functions.numeric import round_half_even, utc_date
 from quotecast.functions.text import (
     parse_day_month_or_iso_date, parse_grouped_number, parse_signed_percent,
@@ -28,8 +28,8 @@ from quotecast.sources.upsert import upsert
 def quote_page_fields(spark: SparkSession, root: str) -> DataFrame:
     """Typed quote fields of every landed page, null where missing or
     unreadable; day_range and quoted_change rounded half-to-even."""
-    pages = read_table(spark, root, "quote_pages")
-    fields = quote_fields(F.col("html"))
+    pages = read_quote_texts(read_table(spark, root, "quote_pages"))
+    fields = quote_fields()
     parsed = pages.select("page_id", "symbol", "fetched_at",
                           *[c.alias(n) for n, c in fields.items()])
     return parsed.select(
@@ -44,11 +44,11 @@ def page_quote_audit(spark: SparkSession, root: str) -> DataFrame:
     """Flag pages whose extracted close lies outside the day range printed on
     the same page; an outside close usually means the first close on the page
     belongs to a related instrument."""
-    pages = read_table(spark, root, "quote_pages")
-    low_t, high_t = split_range(nth_class_text("html", "px-stat", 1))
+    pages = read_quote_texts(read_table(spark, root, "quote_pages"))
+    low_t, high_t = split_range(quote_text("px-stat", 1))
     parsed = pages.select(
         "page_id", "symbol",
-        parse_grouped_number(nth_class_text("html", "px-last", 0)).alias("close"),
+        parse_grouped_number(quote_text("px-last", 0)).alias("close"),
         parse_grouped_number(low_t).alias("low"),
         parse_grouped_number(high_t).alias("high"),
     )
@@ -62,8 +62,8 @@ def page_quote_audit(spark: SparkSession, root: str) -> DataFrame:
 def page_close_quotes(pages: DataFrame) -> DataFrame:
     """(page_id, symbol, fetched_at, bar_date, quote) for pages with a
     readable close; bar_date is the UTC date of the fetch."""
-    quote = parse_grouped_number(nth_class_text("html", "px-last", 0))
-    return (pages.select("page_id", "symbol", "fetched_at",
+    quote = parse_grouped_number(quote_text("px-last", 0))
+    return (read_quote_texts(pages).select("page_id", "symbol", "fetched_at",
                          utc_date("fetched_at").alias("bar_date"), quote.alias("quote"))
             .where(F.col("quote").isNotNull()))
 
@@ -100,9 +100,9 @@ def intraday_page_volatility(spark: SparkSession, root: str) -> DataFrame:
     A wide spread or many outside pages flag a day whose scraped quotes mix
     in another instrument's price.
     """
-    pages = read_table(spark, root, "quote_pages")
-    low_t, high_t = split_range(nth_class_text("html", "px-stat", 1))
-    quote = parse_grouped_number(nth_class_text("html", "px-last", 0))
+    pages = read_quote_texts(read_table(spark, root, "quote_pages"))
+    low_t, high_t = split_range(quote_text("px-stat", 1))
+    quote = parse_grouped_number(quote_text("px-last", 0))
     read = pages.select("symbol", utc_date("fetched_at").alias("bar_date"), quote.alias("quote"),
                         parse_grouped_number(low_t).alias("low"),
                         parse_grouped_number(high_t).alias("high")).where(F.col("quote").isNotNull())
@@ -144,8 +144,8 @@ def ingest_quote_pages(spark: SparkSession, root: str, store: bool = True,
     no bar are set aside with their page id, and the combined history is
     written as a new snapshot (never over the table being read).
     """
-    fields = quote_fields(F.col("html"))
-    parsed = read_table(spark, root, "quote_pages").select(
+    fields = quote_fields()
+    parsed = read_quote_texts(read_table(spark, root, "quote_pages")).select(
         "page_id", "symbol", "fetched_at",
         *[fields[n].alias(n) for n in ["close", "prev_close", "day_low", "day_high"]])
     if store:

@@ -1,11 +1,13 @@
 """Brute-force reading of quote pages with Python's html.parser, used to
-check the regular-expression extraction the jobs run on the executors."""
+check the expressions that jobs read them with."""
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
 
+# Elements without content.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _DECIMAL = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)")
 
 
@@ -20,7 +22,8 @@ class _Elements(HTMLParser):
     def handle_starttag(self, tag, attrs):
         element = (tag, (dict(attrs).get("class") or "").split(), [])
         self.elements.append(element)
-        self.open.append(element)
+        if tag not in VOID:
+            self.open.append(element)
 
     def handle_endtag(self, tag):
         # Close up to the matching open element (unclosed ones end with it).

@@ -9,7 +9,8 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from html_reading import quote_fields
+from html_reading import class_texts, quote_fields
+from quotecast.functions.html import QUOTE_TEXTS, read_quote_texts
 from quotecast.plans import ingest
 
 
@@ -47,3 +48,31 @@ def test_all_fields_match_html_parser(spark, table_set):
         r = got[page_id]
         have = (r.close, r.prev_close, r.day_low, r.day_high, r.open, r.change_percent_text)
         assert have == quote_fields(markup), page_id
+
+
+# Made-up markup with what pages may hold around a quote.
+MARKUP = [
+    '<img class="px-last"> 17 <b>x</b>', '<div class=px-last>1<br>2<br/>3</div>4', '<p class="px-last">1<p>2</div>3',
+    '<div><b><i class="px-last">1</b>2</i></div>3', '<div><span class="px-last">17</div>x</span>',
+    """<a title="class=px-last">no</a><a class='x px-last'>yes &amp; &#49;&#x32 &nbsp3</a>""",
+    '<!-- <b class="px-last">no</b> --><b class="px-last">7<!-- 8 -->9</b>', '<b class="px-last">&apos;1&#44;0&nbsp;</b>',
+    """<script>var a="<b class='px-last'>1</b>"</script><b class="px-last">5 < 6 <3</b>""",
+    '<b class="px-last"/>12<i class="px-last">3</i>', '<B CLASS="px-last">Q</B>', '<b data-class="px-last">Q</b>',
+    '<b class="px-last"><script>x</b></script>1</b>2', '<b class="px-last">unclosed', '</b><b class="px-last">1</i>2</b>',
+    '<ul><li class="px-stat">1<li class="px-stat">2</ul>3', "", None, "no tags", "<b class = px-last >1</b>",
+    '<b class="a\npx-last\tb">1</b>', "<a href=/x/ class=px-last>8</a>9", '<b x="1>2" class="px-last">3</b>',
+    '<b class="">1</b><b class>2</b><b class="px-last px-stat px-pct">3</b>', '<b class="px-last-x">1</b>',
+    '<div class="px-last">' + "<i>1</i>" * 5000 + "</div>2",
+]
+
+
+def test_markup_matches_html_parser(spark):
+    pages = spark.createDataFrame(list(enumerate(MARKUP)), "page int, html string")
+    for row in read_quote_texts(pages).collect():
+        texts = {token: class_texts(MARKUP[row.page] or "", token) for token, _ in QUOTE_TEXTS}
+        assert row.quote_texts == [(texts[token][n:] or [None])[0] for token, n in QUOTE_TEXTS], MARKUP[row.page]
+
+
+def test_pages_stay_in_the_jvm(spark, sf0001):
+    plan = ingest.quote_page_fields(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan

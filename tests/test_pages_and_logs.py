@@ -7,7 +7,6 @@ import datetime as dt
 import os
 
 from conftest import assert_same_rows, data_dir, write_tables
-from quotecast.functions.html import read_quote_texts
 from quotecast.plans import ingest
 from quotecast.streaming import jobs
 
@@ -101,7 +100,3 @@ def test_stream_page_bars_equal_batch_bars(spark, out_root):
     batch = [tuple(r) for r in ingest.page_quote_bars(spark, root).collect()]
     streamed = jobs.stream_page_daily_bars(spark, root, out_root=out_root).collect()
     assert_same_rows(streamed, batch)
-
-
-def test_entities_in_quote_texts_are_decoded():
-    assert read_quote_texts('<b class="px-last">&nbsp;1&#44;0</b>')[0] == "\xa01,0"

@@ -115,8 +115,9 @@ def test_quarantine_empties_with_the_last_bad_load(spark, table_root, out_root):
     "<b class=px-last>1,234.50</b>", '<b CLASS="px-last">1,234.50</b>',
     '<b title="a > b" class="px-last">1,234.50</b>', '<b class="px-last-x">9</b><b class="big px-last">1,2<i>34</i>.50</b>',
 ])
-def test_markup_around_a_close(markup):
-    assert read_quote_texts(f"<html>{markup}<p>after</p>")[0] == "1,234.50"
+def test_markup_around_a_close(spark, markup):
+    page = spark.createDataFrame([(f"<html>{markup}<p>after</p>",)], "html string")
+    assert read_quote_texts(page).first().quote_texts[0] == "1,234.50"
 
 
 def test_daily_runs_over_a_weekend_with_a_late_actual(spark, table_root, out_root):
