@@ -96,8 +96,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
                 left(f"[{SPACE}]+").alias("word_chars"), left(f"[^{SYMBOLS}]+").alias("n_symbols"),
                 left("[^!¡]+").alias("n_exclamations"), left(r"\P{L}+").alias("n_letters"),
                 left(r"\P{Lu}+").alias("n_capitals"), F.size(stops).alias("n_stop_words")))
-        .select("doc_id", *[(F.col(made) if isinstance(made, str) else made).cast("long").alias(name)
-                            for name, made in counts.items()]))
+        # Exploding one row into one keeps filters on the counts from repeating all of this below them.
+        .select("doc_id", F.inline(F.array(F.struct(*[
+            (F.col(made) if isinstance(made, str) else made).cast("long").alias(name) for name, made in counts.items()])))))
 
 
 def _repeated_words(texts: DataFrame) -> DataFrame:

@@ -53,6 +53,13 @@ def test_rules_name_what_they_catch(spark):
         assert row.kept == (not row.broken_rules)
 
 
+def test_filter_on_the_verdict_reads_texts_once(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"the word{at} of" for at in range(20_000)))], "doc_id long, text string")
+    judged = quality_rules.judge_quality(docs).where("kept and n_repeat_words = 0")
+    assert judged.count() == 1
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("xxhash64") == 1
+
+
 def test_own_table_of_rules(spark):
     docs = spark.createDataFrame([(1, "one two three"), (2, "one")], "doc_id long, text string")
     judged = quality_rules.judge_quality(docs, [Rule("longer", "n_words", least=2)], base_rules=[])
