@@ -53,6 +53,12 @@ def _decoded(text: Column) -> Column:
         F.replace(whole, F.lit("&apos;"), F.lit("'")))).otherwise(text)
 
 
+def _dealt_out(pages: DataFrame) -> DataFrame:
+    """Give every core pages to read where they landed in fewer pieces than that."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages if pages.isStreaming or pages.rdd.getNumPartitions() >= cores else pages.repartition(cores)
+
+
 def read_quote_texts(pages: DataFrame) -> DataFrame:
     """Replace the column ``html`` by ``quote_texts``: the texts of ``QUOTE_TEXTS``,
     null where a page has no such element."""
@@ -97,14 +103,16 @@ def read_quote_texts(pages: DataFrame) -> DataFrame:
         joined = F.array_join(F.transform(own, lambda found: part(found["tag"], 4)), "")
         return F.when(start.isNotNull(), _decoded(joined))
 
-    return (pages.select(*names, F.regexp_extract_all("html", F.lit(_TAG), F.lit(0)).alias("tags"))
+    return (_dealt_out(pages).select(*names, F.regexp_extract_all("html", F.lit(_TAG), F.lit(0)).alias("tags"))
             .select("*", likely.alias("likely"))
             .select("*", *[found.alias(token) for token, found in holders.items()])
             .select(*names, "tags", starts.alias("starts"), F.transform("tags", lambda tag: F.lower(
                 F.regexp_extract(tag, _NAME, 1))).alias("opened"))
             .select(*names, "starts", F.when(F.size(F.array_compact("starts")) > 0, F.aggregate(
                 F.transform("tags", step), nothing, walk, inside)).alias("inside"))
-            .select(*names, F.array(*[text(number) for number in range(len(QUOTE_TEXTS))]).alias("quote_texts")))
+            # Exploding one row into one keeps filters on the texts from repeating all of this below them.
+            .select(*names, F.explode(F.array(F.array(*[text(number) for number in range(len(QUOTE_TEXTS))])))
+                    .alias("quote_texts")))
 
 
 def quote_text(token: str, n: int) -> Column:
