@@ -19,10 +19,12 @@ from quotecast.functions.text import (
 )
 from quotecast.operators.validation import PLACEHOLDER_OPEN
 from quotecast.session import output_root
-from quotecast.sources.schemas import BAR_COLUMNS
-from quotecast.sources.sinks import path_exists, read_stored, write_snapshot
+from quotecast.sources.landings import run_stream, table_stream
+from quotecast.sources.schemas import BAR_COLUMNS, FEED_BARS, PRICE_BARS
+from quotecast.sources.sinks import path_exists, read_stored, write_partitions, write_snapshot
 from quotecast.sources.tables import read_table
 from quotecast.sources.upsert import upsert
+from quotecast.sources.versions import add_rows, read_version
 
 
 def quote_page_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -140,24 +142,32 @@ def ingest_quote_pages(spark: SparkSession, root: str, store: bool = True,
     """Turn each landed quote page into a bar dated on its fetch day and add
     it to the bar history; repeats are kept.
 
-    With ``store`` the parsed pages are checkpointed once, pages that yield
-    no bar are set aside with their page id, and the combined history is
-    written as a new snapshot (never over the table being read).
+    With ``store`` only loads and pages that landed since the last run are read.
+    They are added to the stored history as its next version, never over a table
+    being read; pages that yield no bar are set aside with their page id.
     """
     fields = quote_fields()
-    parsed = read_quote_texts(read_table(spark, root, "quote_pages")).select(
-        "page_id", "symbol", "fetched_at",
-        *[fields[n].alias(n) for n in ["close", "prev_close", "day_low", "day_high"]])
-    if store:
-        parsed = parsed.checkpoint()
-    bars = read_table(spark, root, "price_bars").select(*BAR_COLUMNS)
-    combined = bars.unionByName(page_bars(parsed))
-    if store:
-        out_root = out_root or output_root(spark, root)
-        write_snapshot(parsed.where(~_gives_bar()).select("page_id", "symbol", "fetched_at"), out_root, "rejected_pages")
-        path = write_snapshot(combined, out_root, "bar_history")
-        combined = read_stored(spark, path)
-    return combined
+    columns = ["page_id", "symbol", "fetched_at",
+               *[fields[n].alias(n) for n in ["close", "prev_close", "day_low", "day_high"]]]
+    if not store:
+        pages = read_quote_texts(read_table(spark, root, "quote_pages")).select(*columns)
+        return read_table(spark, root, "price_bars").select(*BAR_COLUMNS).unionByName(page_bars(pages))
+    out_root = out_root or output_root(spark, root)
+    history = os.path.join(out_root, "bar_history")
+
+    def add_loads(batch: DataFrame, batch_id: int) -> None:
+        add_rows(batch.select(*BAR_COLUMNS), history, f"loads-{batch_id}")
+
+    def add_pages(batch: DataFrame, batch_id: int) -> None:
+        parsed = read_quote_texts(batch).select(*columns).checkpoint()
+        rejected = parsed.where(~_gives_bar()).select("page_id", "symbol", "fetched_at")
+        write_partitions(rejected.withColumn("batch", F.lit(batch_id)), os.path.join(out_root, "rejected_pages"), ["batch"])
+        add_rows(page_bars(parsed), history, f"pages-{batch_id}")
+
+    for name, add in (("price_bars", add_loads), ("quote_pages", add_pages)):
+        run_stream(table_stream(spark, root, name).writeStream.foreachBatch(add),
+                   os.path.join(history, "progress", name))
+    return read_version(spark, history, PRICE_BARS).select(*BAR_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -199,25 +209,43 @@ def feed_snapshots(feed: DataFrame) -> DataFrame:
     )
 
 
+def update_feed_log(spark: SparkSession, root: str, base: str, available_now: bool = True) -> DataFrame:
+    """Take the polls that landed since the last call into the feed log below
+    ``base`` and return the whole log.
+
+    A poll's rows may land apart.  Each batch adds its bars to a stored table of
+    polls, and only the log rows of the polls it touched are derived anew.  Both
+    writes give the same table when a batch is repeated after a failure.
+    """
+    table, polls = os.path.join(base, "table"), os.path.join(base, "polls")
+    poll, values = ["symbol", "fetched_at"], ["close", "open", "high", "low", "volume"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        bars = poll_bars(batch).checkpoint()
+        if bars.isEmpty():
+            return
+        grown = path_exists(spark, polls)
+        upsert(spark, polls, bars, [*poll, "bar_date"], values, period_col="fetched_at", materialise=False)
+        touched = bars if not grown else read_stored(spark, polls).join(bars.select(*poll).distinct(), poll, "left_semi")
+        upsert(spark, table, feed_snapshots(touched).withColumn("__batch", F.lit(batch_id)),
+               ["symbol", "source_timestamp"], ["__batch"], period_col="source_timestamp", skip_unchanged=False)
+
+    run_stream(table_stream(spark, root, "feed_bars").writeStream.foreachBatch(apply),
+               os.path.join(base, "checkpoint"), available_now)
+    log = feed_snapshots(spark.createDataFrame([], FEED_BARS))
+    return read_stored(spark, table, log.schema).select(*log.columns)
+
+
 def ingest_feed_snapshots(spark: SparkSession, root: str, store: bool = True,
                           out_root: str | None = None) -> DataFrame:
     """Reduce every landed feed poll to one log row.
 
-    With ``store`` new polls are added to the stored feed log, and the row of
-    a poll that has grown by a later landing is replaced; the whole log is
-    returned.
+    With ``store`` only polls that landed since the last run are read; the row of a
+    poll that has grown is replaced, and the whole stored log is returned.
     """
-    log = feed_snapshots(read_table(spark, root, "feed_bars"))
     if not store:
-        return log
-    path = os.path.join(out_root or output_root(spark, root), "feed_log_table")
-    changed = log
-    if path_exists(spark, path):
-        changed = log.exceptAll(read_stored(spark, path).select(*log.columns))
-    upsert(spark, path, changed.withColumn("logged_at", F.current_timestamp()),
-           ["symbol", "source_timestamp"], ["logged_at"], period_col="source_timestamp",
-           skip_unchanged=False)
-    return read_stored(spark, path).select(*log.columns) if path_exists(spark, path) else log
+        return feed_snapshots(read_table(spark, root, "feed_bars"))
+    return update_feed_log(spark, root, os.path.join(out_root or output_root(spark, root), "feed_log"))
 
 
 def feed_daily_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -19,10 +19,10 @@ from quotecast.operators.validation import PRICES, with_reasons
 from quotecast.plans.common import as_date
 from quotecast.plans.forecasting import MIN_TRAIN_ROWS, TRAIN_SESSIONS, newest_first, store_models
 from quotecast.session import output_root
+from quotecast.sources.landings import run_stream, table_stream
 from quotecast.sources.sinks import path_exists, read_stored, write_partitions, write_snapshot
 from quotecast.sources.tables import read_table
 from quotecast.sources.upsert import upsert
-from quotecast.streaming.jobs import run_stream, table_stream
 
 BAR = ["symbol", "trading_date"]
 CLEAN_BARS = ("symbol string, trading_date date, is_load boolean, landed_at timestamp, "

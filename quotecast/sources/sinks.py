@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def new_snapshot_path(root: str, name: str) -> str:
@@ -132,9 +133,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     return path
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table written by one of the writers above."""
-    return spark.read.parquet(path)
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a stored table written by one of the writers above.  With a schema, a
+    table of which nothing was written yet has no rows."""
+    if schema is None:
+        return spark.read.parquet(path)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):

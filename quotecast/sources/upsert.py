@@ -84,12 +84,16 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     parts = _partitions(incoming, bucket_col, buckets, period_col, grain)
     part_cols = list(parts)
     incoming = incoming.withColumns(parts)
+    if not exists:
+        first = latest_per_key(incoming, part_cols + keys, order_by).checkpoint()
+        if not first.isEmpty():
+            write_partitions(first, path, part_cols)
+        return
     if materialise:
         incoming = incoming.checkpoint()
-    if incoming.isEmpty() and (not exists or delete_keys is None or delete_keys.isEmpty()):
+    if incoming.isEmpty() and (delete_keys is None or delete_keys.isEmpty()):
         return
-    combined = incoming
-    if exists and delete_keys is None and skip_unchanged:
+    if delete_keys is None and skip_unchanged:
         # Rows already stored exactly as they are change nothing; dropping
         # them first makes a rerun with the same loads read but not write,
         # and narrows the rewrite to partitions that really change.
@@ -99,19 +103,18 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
         incoming = incoming.subtract(stored).checkpoint()
         if incoming.isEmpty():
             return
-    if exists:
-        touched = incoming.select(*part_cols)
-        if delete_keys is not None:
-            touched = touched.unionByName(delete_keys.select(
-                *[c.alias(n) for n, c in _partitions(delete_keys, bucket_col, buckets,
-                                                      period_col, grain).items()]))
-        stored = read_stored(spark, path).join(touched.distinct(), part_cols, "left_semi")
-        if delete_keys is not None:
-            stored = stored.join(delete_keys.select(*keys).distinct(), keys, "left_anti")
-        combined = stored.select(*columns, *part_cols).unionByName(incoming)
+    touched = incoming.select(*part_cols)
+    if delete_keys is not None:
+        touched = touched.unionByName(delete_keys.select(
+            *[c.alias(n) for n, c in _partitions(delete_keys, bucket_col, buckets,
+                                                  period_col, grain).items()]))
+    stored = read_stored(spark, path).join(touched.distinct(), part_cols, "left_semi")
+    if delete_keys is not None:
+        stored = stored.join(delete_keys.select(*keys).distinct(), keys, "left_anti")
+    combined = stored.select(*columns, *part_cols).unionByName(incoming)
     merged = latest_per_key(combined, part_cols + keys, order_by).checkpoint()
     write_partitions(merged, path, part_cols)
-    if exists and delete_keys is not None:
+    if delete_keys is not None:
         filled = merged.select(*part_cols).distinct()
         for gone in touched.distinct().join(filled, part_cols, "left_anti").collect():
             clear_partition(merged, path, gone.asDict())

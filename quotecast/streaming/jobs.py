@@ -16,59 +16,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from quotecast.operators.dedup import current_bars, current_predictions
-from quotecast.plans.ingest import (
-    daily_bars_from_quotes, feed_snapshots, page_close_quotes, poll_bars,
-)
+from quotecast.plans.ingest import daily_bars_from_quotes, page_close_quotes, update_feed_log
 from quotecast.session import output_root
+from quotecast.sources.landings import run_stream, table_stream
 from quotecast.sources.schemas import BAR_COLUMNS, FEED_BARS, PREDICTIONS, TABLES
-from quotecast.sources.sinks import is_directory, path_exists, read_stored
-from quotecast.sources.tables import landing_pattern
+from quotecast.sources.sinks import path_exists, read_stored
 from quotecast.sources.upsert import upsert
 
-FEED_LOG_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "change",
-                    "percent_change", "source_timestamp"]
 PAGE_BAR_COLUMNS = ["symbol", "bar_date", "open", "high", "low", "close", "n_quotes",
                     "first_fetched_at", "last_fetched_at"]
 EVALUATION_COLUMNS = ["symbol", "run_date", "prediction_date", "predicted_close",
                       "actual_close", "abs_error"]
 
 
-def table_stream(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table read as a stream of new files, with its declared schema.
-
-    A table landed as a folder (``name.parquet/part-*.parquet``) is streamed
-    from that folder; otherwise every file in the root named ``name`` plus
-    an optional number (``name.parquet``, ``name-0002.parquet``, ...) is a
-    landing of the table.
-    """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = os.path.join(root, f"{name}.parquet")
-    if is_directory(spark, folder):
-        return reader.parquet(folder)
-    return reader.option("pathGlobFilter", landing_pattern(name)).parquet(root)
-
-
 def _locations(spark: SparkSession, root: str, job: str, out_root: str | None) -> tuple[str, str]:
     base = os.path.join(out_root or output_root(spark, root), "streams", job)
     return os.path.join(base, "checkpoint"), os.path.join(base, "table")
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> None:
-    """Run a stream from where its checkpoint says it stopped."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-
-
 def _stored(spark: SparkSession, path: str, columns: list[str], schema_like: DataFrame) -> DataFrame:
     if path_exists(spark, path):
         return read_stored(spark, path).select(*columns)
@@ -116,29 +83,9 @@ def stream_history_upsert(spark: SparkSession, root: str, out_root: str | None =
 
 def stream_feed_log(spark: SparkSession, root: str, out_root: str | None = None,
                     available_now: bool = True) -> DataFrame:
-    """Keep the feed log current as polls land, however late.
-
-    A poll's rows may land in different micro-batches.  Each batch adds its
-    bars to a stored table of polls, and the log rows of the polls it touched
-    are derived anew and upserted by (symbol, source_timestamp).  Both writes
-    are idempotent, and no state is held between batches.
-    """
-    checkpoint, table = _locations(spark, root, "feed_log", out_root)
-    polls = os.path.join(os.path.dirname(table), "polls")
-    poll, values = ["symbol", "fetched_at"], ["close", "open", "high", "low", "volume"]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bars = poll_bars(batch).checkpoint()
-        upsert(spark, polls, bars, [*poll, "bar_date"], values, period_col="fetched_at", materialise=False)
-        if bars.isEmpty():
-            return
-        touched = read_stored(spark, polls).join(bars.select(*poll).distinct(), poll, "left_semi")
-        upsert(spark, table, feed_snapshots(touched).withColumn("__batch", F.lit(batch_id)),
-               ["symbol", "source_timestamp"], ["__batch"], period_col="source_timestamp",
-               skip_unchanged=False)
-
-    run_stream(table_stream(spark, root, "feed_bars").writeStream.foreachBatch(apply), checkpoint, available_now)
-    return _stored(spark, table, FEED_LOG_COLUMNS, feed_snapshots(spark.createDataFrame([], FEED_BARS)))
+    """Keep the feed log current as polls land, however late."""
+    base = os.path.join(out_root or output_root(spark, root), "streams", "feed_log")
+    return update_feed_log(spark, root, base, available_now)
 
 
 def stream_page_daily_bars(spark: SparkSession, root: str, out_root: str | None = None,
