@@ -32,7 +32,7 @@ from quotecast.plans.history import upsert_history
 from quotecast.plans.ingest import page_bars
 from quotecast.session import output_root
 from quotecast.sources.schemas import BAR_COLUMNS
-from quotecast.sources.sinks import path_exists, replace_runs, write_changed_partitions
+from quotecast.sources.sinks import QUARTER, read_stored, replace_runs, with_quarter, write_changed_partitions
 from quotecast.sources.tables import read_table
 from quotecast.sources.upsert import upsert
 
@@ -75,8 +75,7 @@ def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date |
     # 3. predict: the run's partition of the prediction table.
     preds_path = os.path.join(base, "predictions")
     own = replace_runs(score_latest(known, models, day).withColumn("run_date", F.lit(day)), preds_path, [day])
-    if path_exists(spark, preds_path):
-        own = spark.read.schema(own.schema).parquet(preds_path)
+    own = read_stored(spark, preds_path, own.schema).select(*own.columns)
 
     # 4. evaluate every run against the actual bars of its prediction dates.
     earlier = current_predictions(read_table(spark, root, "predictions").where(F.col("run_date") < F.lit(day)))
@@ -89,5 +88,5 @@ def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date |
         F.col("predicted_close").isNotNull() & F.col("actual_close").isNotNull()).select(
         "symbol", "run_date", "prediction_date", "feature_date", "model_id", "predicted_close",
         "actual_close", F.abs(F.col("predicted_close") - F.col("actual_close")).alias("abs_error")).checkpoint()
-    write_changed_partitions(evaluated, os.path.join(base, "evaluations"), ["run_date"])
+    write_changed_partitions(with_quarter(evaluated), os.path.join(base, "evaluations"), [QUARTER])
     return evaluated

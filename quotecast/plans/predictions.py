@@ -16,7 +16,7 @@ from quotecast.functions.text import format_run_keys
 from quotecast.operators.dedup import current_bars, current_models, current_predictions
 from quotecast.plans.common import as_date, history
 from quotecast.session import output_root
-from quotecast.sources.sinks import replace_runs, write_changed_partitions
+from quotecast.sources.sinks import QUARTER, replace_runs, with_quarter, write_changed_partitions
 from quotecast.sources.tables import read_table
 
 # Rank accuracy of the approximate percentiles: the relative rank error is at
@@ -73,7 +73,7 @@ def evaluate_predictions(spark: SparkSession, root: str, run_date: str | _dt.dat
 
     A prediction without a bar gives no row; an empty result is not an
     error.  With ``store`` the rows are written under an evaluation root of
-    their own, partitioned by run date, replacing only that run.
+    their own, replacing only that run.
     """
     day = as_date(run_date) if run_date is not None else _newest_run(spark, root)
     preds = _run_rows(spark, root, day)
@@ -103,9 +103,8 @@ def evaluation_backfill(spark: SparkSession, root: str, store: bool = True,
                         out_root: str | None = None) -> DataFrame:
     """Evaluate every current prediction whose actual session exists, so late
     actuals are scored too.  With ``store`` the evaluations are written
-    partitioned by run date; of the recomputed runs, only those whose rows
-    changed (a late actual, a corrected load, a rewritten prediction) are
-    replaced."""
+    partitioned by the quarter of their run; only quarters in which a row changed
+    (a late actual, a corrected load, a rewritten prediction) are replaced."""
     out = _current_evaluations(spark, root).select(
         "symbol", "run_date", "prediction_date", "predicted_close",
         F.col("close").alias("actual_close"),
@@ -113,7 +112,7 @@ def evaluation_backfill(spark: SparkSession, root: str, store: bool = True,
     if store:
         out_root = out_root or output_root(spark, root)
         out = out.checkpoint()
-        write_changed_partitions(out, os.path.join(out_root, "evaluation_backfill"), ["run_date"])
+        write_changed_partitions(with_quarter(out), os.path.join(out_root, "evaluation_backfill"), [QUARTER])
     return out
 
 

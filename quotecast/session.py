@@ -14,7 +14,7 @@ OUTPUT_ROOT_CONF = "quotecast.output.root"
 
 # Version of the partition layout of stored tables (upserted tables are
 # partitioned by symbol bucket and period); raised whenever it changes.
-STORAGE_LAYOUT = 2
+STORAGE_LAYOUT = 3
 
 
 def build_session(master: str | None = None, app_name: str = "quotecast",

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Partition column of tables that hold one run a day.
+QUARTER = "run_quarter"
+
+
 def new_snapshot_path(root: str, name: str) -> str:
     """A path for a new snapshot of ``name``; never one that already exists."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -63,21 +67,31 @@ def clear_partition(df: DataFrame, path: str, values: dict[str, object]) -> None
         df.drop(*values).limit(0).write.mode("overwrite").parquet(folder)
 
 
+def with_quarter(df: DataFrame, run_col: str = "run_date") -> DataFrame:
+    """Add the quarter that a run is stored with: a day's rows are too few for a
+    partition of their own."""
+    return df.withColumn(QUARTER, F.trunc(run_col, "quarter"))
+
+
 def replace_runs(df: DataFrame, path: str, runs: list[_dt.date], run_col: str = "run_date") -> DataFrame:
     """Store ``df`` as all rows of the given runs and return them as stored.
 
-    A run without rows any more loses those stored for it; other runs stay.
+    Runs share a partition with the others of their quarter, whose rows are kept.  A
+    run without rows any more loses those stored for it.
     """
-    rows = df.checkpoint()
-    written = {row[0] for row in rows.select(run_col).distinct().collect()}
+    spark = df.sparkSession
+    rows = with_quarter(df, run_col).checkpoint()
+    quarters = {_dt.date(run.year, (run.month - 1) // 3 * 3 + 1, 1) for run in runs}
+    kept = read_stored(spark, path, rows.schema).select(*rows.columns).where(
+        F.col(QUARTER).isin(list(quarters)) & ~F.col(run_col).isin(list(runs)))
+    merged = rows.unionByName(kept).checkpoint()
+    written = {row[0] for row in merged.select(QUARTER).distinct().collect()}
     if written:
-        write_run_partition(rows, path, run_col)
-    for run in set(runs) - written:
-        clear_partition(rows, path, {run_col: run})
-    if not path_exists(df.sparkSession, path):
-        return rows
-    stored = df.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.where(F.col(run_col).isin(list(runs))).select(*rows.columns)
+        write_partitions(merged, path, [QUARTER])
+    for quarter in quarters - written:
+        clear_partition(merged, path, {QUARTER: quarter})
+    stored = read_stored(spark, path, rows.schema).where(F.col(QUARTER).isin(list(quarters)))
+    return stored.where(F.col(run_col).isin(list(runs))).select(*df.columns)
 
 
 def write_changed_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> str:

@@ -42,9 +42,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", landing_pattern(name)).parquet(root)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
     """Read CSV files with a header; a declared schema skips the inference pass."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(header=True, **options)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:

@@ -155,3 +155,18 @@ def test_upsert_rewrites_only_touched_periods(spark, out_root):
     assert sorted(os.listdir(year_2024)) == before
     got = sorted((r.trading_date, r.close) for r in spark.read.parquet(path).collect())
     assert got == [(D(2024, 5, 2), 1.0), (D(2025, 5, 2), 3.0)]
+
+
+def test_years_of_runs_share_few_files(spark, out_root):
+    """A backfill of a run a day writes tens of files; one day can still be replaced alone."""
+    from quotecast.sources.sinks import replace_runs
+
+    runs = [dt.date(2020, 1, 1) + dt.timedelta(days=n) for n in range(1400)]
+    values = lambda days, value: spark.createDataFrame([(day, value) for day in days], "run_date date, v int")
+    assert replace_runs(values(runs, 1), out_root, runs).count() == 1400
+    files = [name for _, _, names in os.walk(out_root) for name in names if name.endswith(".parquet")]
+    assert len(files) < 50
+    assert [row.v for row in replace_runs(values(runs[7:8], 2), out_root, runs[7:8]).collect()] == [2]
+    assert replace_runs(values([], 0), out_root, runs[9:11]).count() == 0
+    stored = {row.run_date: row.v for row in spark.read.parquet(out_root).collect()}
+    assert stored == {day: 2 if day == runs[7] else 1 for day in runs if day not in runs[9:11]}
