@@ -29,7 +29,7 @@ WINDOW_WORDS = 10
 BLOCK_BYTES = 4 << 20
 
 # Words are runs of digits, Latin letters and all characters beyond ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _WORD_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20
                     for byte in bytes(range(256)).lower())
 _FOUND = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()),
@@ -129,21 +129,57 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                   cut_passages: bool = False) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window, or, with
-    ``cut_passages``, with just the hit words and what lies between them cut."""
+    ``cut_passages``, with just the hit words and what lies between them cut.
+
+    Null and wordless texts hold none and stay as they are.
+    """
+    if cut_passages:
+        return _without_passages(docs, benchmark, window)
     sc = docs.sparkSession.sparkContext
     for number, block in enumerate(window_blocks(benchmark, window)):
         sent = sc.broadcast(block)
 
         def edit(text: str | None, sent=sent) -> object:
-            ranges = sent.value.scan(text)[1]
-            if not ranges:
-                return text
-            return cut(text, ranges) if cut_passages else DROPPED
+            return DROPPED if sent.value.scan(text)[1] else text
 
         docs = edit_texts(docs.checkpoint() if number else docs, edit)
     return docs
 
 
+def _without_passages(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """Cut the passages of all items at once: what one block of windows hits must not
+    hide from the next."""
+    sc, names = docs.sparkSession.sparkContext, docs.columns
+    at = names.index("text")
+    marked = docs.select("*", F.array().cast("array<bigint>").alias("__hits"))
+    hit_ranges = lambda hits: list(zip(hits[::2], hits[1::2]))
+    for number, block in enumerate(window_blocks(benchmark, window)):
+        sent = sc.broadcast(block)
+
+        def mark(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [merge_ranges(sent.value.scan(text.as_py())[1] + hit_ranges(hits.as_py()))
+                         for text, hits in zip(batch.column(at), batch.column(len(names)))]
+                places = [[place for pair in ranges for place in pair] for ranges in found]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:-1], pa.array(places, batch.schema.field(len(names)).type)], schema=batch.schema)
+
+        marked = (marked.checkpoint() if number else marked).mapInArrow(mark, marked.schema)
+
+    def cut_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(names, batch.columns))
+            texts = [cut(text.as_py(), hit_ranges(hits.as_py())) if len(hits) else text.as_py()
+                     for text, hits in zip(columns["text"], batch.column(len(names)))]
+            columns["text"] = pa.array(texts, batch.schema.field("text").type)
+            if "n_chars" in columns:
+                columns["n_chars"] = pa.array([None if text is None else len(text) for text in texts],
+                                              batch.schema.field("n_chars").type)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return marked.mapInArrow(cut_hits, docs.schema)
+
+
 def cut(text: str, ranges: list[tuple[int, int]]) -> str:
     """The text without the given ranges of words."""
     places = [match.span() for match in WORD.finditer(text)]
