@@ -103,11 +103,16 @@ def fit_grouped_ols(df: DataFrame, group_cols: list[str], features: list[str], l
     carried to the output.  Output: group columns, the extra columns,
     train_rows (int), intercept, coefficients, feature_names.
     """
-    k = len(features)
     extra = extra or {}
     aggs = moment_columns(features, label, where) + [e.alias(n) for n, e in extra.items()]
     moments = df.groupBy(*group_cols).agg(*aggs).where(F.col("__n") >= min_rows)
-    passthrough = list(group_cols) + list(extra)
+    return fit_moments(moments, list(group_cols) + list(extra), features)
+
+
+def fit_moments(moments: DataFrame, passthrough: list[str], features: list[str]) -> DataFrame:
+    """One model for every row of moments (see ``moment_columns``), beside the columns
+    to pass through: train_rows (int), intercept, coefficients, feature_names."""
+    k = len(features)
     fields = {f.name: f for f in moments.schema.fields}
     out_schema = T.StructType([fields[c] for c in passthrough] + [
         T.StructField("train_rows", T.IntegerType()),

@@ -28,15 +28,36 @@ from quotecast.functions.numeric import utc_date
 from quotecast.operators.dedup import current_models, current_predictions
 from quotecast.plans.common import as_date
 from quotecast.plans.forecasting import TRAIN_SESSIONS, rolling_models, score_latest
-from quotecast.plans.history import upsert_history
 from quotecast.plans.ingest import page_bars
 from quotecast.session import output_root
-from quotecast.sources.schemas import BAR_COLUMNS
+from quotecast.sources.landings import run_stream, table_stream
+from quotecast.sources.schemas import BAR_COLUMNS, PRICE_BARS
 from quotecast.sources.sinks import QUARTER, read_stored, replace_runs, with_quarter, write_changed_partitions
 from quotecast.sources.tables import read_table
 from quotecast.sources.upsert import upsert
 
 
+def _take_in(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Add newly landed loads and page bars to the stored history and return it.  A
+    page's placeholder bar never replaces a loaded one."""
+    path, fields = os.path.join(base, "history"), quote_fields()
+    columns = [fields[name].alias(name) for name in ["close", "prev_close", "day_low", "day_high"]]
+
+    def add(bars: DataFrame, loaded: bool) -> None:
+        upsert(spark, path, bars.select(*BAR_COLUMNS, F.lit(loaded).alias("loaded")), ["symbol", "trading_date"],
+               ["loaded", "loaded_at"], period_col="trading_date")
+
+    def add_loads(batch: DataFrame, _: int) -> None:
+        add(batch, True)
+
+    def add_pages(batch: DataFrame, _: int) -> None:
+        add(page_bars(read_quote_texts(batch).select("symbol", "fetched_at", *columns)), False)
+
+    for name, apply in (("price_bars", add_loads), ("quote_pages", add_pages)):
+        run_stream(table_stream(spark, root, name).writeStream.foreachBatch(apply), os.path.join(base, "progress", name))
+    return read_stored(spark, path, PRICE_BARS).select(*BAR_COLUMNS)
+
+
 def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date | None = None,
                          n: int = TRAIN_SESSIONS, out_root: str | None = None) -> DataFrame:
     """Run the four stages for one run date and return the evaluations of all
@@ -48,14 +69,8 @@ def daily_forecast_cycle(spark: SparkSession, root: str, as_of: str | _dt.date |
     """
     base = os.path.join(out_root or output_root(spark, root), "daily_cycle")
 
-    # 1. ingest: a page's placeholder bar never replaces a loaded one.
-    key = ["symbol", "trading_date"]
-    loads = read_table(spark, root, "price_bars").select(*BAR_COLUMNS)
-    fields = quote_fields()
-    pages = page_bars(read_quote_texts(read_table(spark, root, "quote_pages")).select(
-        "symbol", "fetched_at", *[fields[n].alias(n) for n in ["close", "prev_close", "day_low", "day_high"]]))
-    loads = loads.unionByName(pages.join(loads.select(*key).distinct(), key, "left_anti").select(*BAR_COLUMNS))
-    history = upsert_history(spark, loads, os.path.join(base, "history"))
+    # 1. ingest what landed since the last run.
+    history = _take_in(spark, root, base)
     day = as_date(as_of) if as_of is not None else history.agg(F.max("trading_date")).first()[0]
     known = history.where(F.col("trading_date") < F.lit(day))
 
