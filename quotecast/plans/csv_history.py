@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quotecast.sources.schemas import PRICE_BARS
-from quotecast.sources.sinks import read_stored, write_snapshot
+from quotecast.sources.sinks import any_match, read_stored, write_snapshot
 from quotecast.sources.tables import CSV_BAR_HEADERS, read_csv, trim_column_names
 
 TEXT = "line"
@@ -29,12 +29,14 @@ def read_bar_lines(spark: SparkSession, path: str) -> DataFrame:
     ``problem`` is ``field_count`` where fields are missing or too many, else
     ``bad_value`` where a date or number can't be read.  Empty fields are null.
     """
-    header = spark.read.option("header", True).option("recursiveFileLookup", True).csv(path).columns
+    found = any_match(spark, os.path.join(path, "symbol=*", "*"))
+    header = spark.read.options(header=True, recursiveFileLookup=True).csv(path).columns if found else list(CSV_BAR_HEADERS)
     kinds = {name: PRICE_BARS[CSV_BAR_HEADERS[name.strip()]].dataType for name in header}
     schema = StructType([StructField(name, kind) for name, kind in kinds.items()]).add(TEXT, "string").add("symbol", "string")
-    lines = trim_column_names(read_csv(spark, path, schema, columnNameOfCorruptRecord=TEXT, enforceSchema=False,
-                                       columnPruning=False).select("*", F.col("_metadata.file_path").alias("file")))
-    # A number that isn't finite was written as text by no program that kept prices.
+    lines = trim_column_names(
+        read_csv(spark, path, schema, columnNameOfCorruptRecord=TEXT, enforceSchema=False, columnPruning=False)
+        .select("*", F.col("_metadata.file_path").alias("file")) if found else
+        spark.createDataFrame([], schema.add("file", "string")))
     problem = F.when(F.col(TEXT).isNotNull(), F.when(
         F.regexp_count(TEXT, F.lit(_FIELD)) != len(header), "field_count").otherwise("bad_value"))
     values = [F.when(F.col(TEXT).isNull(), F.col(name)).alias(column) for name, column in CSV_BAR_HEADERS.items()]

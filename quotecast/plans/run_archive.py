@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotecast.operators.dedup import current_bars
-from quotecast.sources.sinks import QUARTER, read_stored, with_quarter, write_partitions
+from quotecast.sources.sinks import QUARTER, any_match, read_stored, with_quarter, write_partitions
 from quotecast.sources.tables import read_csv, snake_case_columns, trim_column_names
 
 RUN = "Symbol string, `Prediction Date` date, `Predicted Close` double"
@@ -22,12 +22,13 @@ RUN = "Symbol string, `Prediction Date` date, `Predicted Close` double"
 def read_run_folders(spark: SparkSession, path: str, inside: str = "", schema: str = RUN) -> DataFrame:
     """All dated runs below ``path``, or what lies in the folder ``inside`` of each,
     with ``run_date`` and lower-case column names."""
-    files = os.path.join(path, "prediction_" + "[0-9]" * 8, inside, "*.csv")
-    if inside == "":
-        # The nested folder's name ends like a file's.
-        files = os.path.join(path, "prediction_" + "[0-9]" * 8, "part-*.csv")
-    day = F.regexp_extract(F.col("_metadata.file_path"), r"/prediction_(\d{8})/", 1)
-    rows = read_csv(spark, files, StructType.fromDDL(schema)).select("*", F.to_date(day, "yyyyMMdd").alias("run_date"))
+    # The nested folder's name ends like a file's.
+    files = os.path.join(path, "prediction_" + "[0-9]" * 8, inside, "part-*.csv")
+    if any_match(spark, files):
+        day = F.regexp_extract(F.col("_metadata.file_path"), r"/prediction_(\d{8})/", 1)
+        rows = read_csv(spark, files, StructType.fromDDL(schema)).select("*", F.to_date(day, "yyyyMMdd").alias("run_date"))
+    else:
+        rows = spark.createDataFrame([], schema + ", run_date date")
     return snake_case_columns(trim_column_names(rows))
 
 

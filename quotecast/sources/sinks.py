@@ -77,9 +77,9 @@ def replace_runs(df: DataFrame, path: str, runs: list[_dt.date], run_col: str =
     """Store ``df`` as all rows of the given runs and return them as stored.
 
     Runs share a partition with the others of their quarter, whose rows are kept.  A
-    run without rows any more loses those stored for it.
+    run without rows any more loses those stored for it; no date is no run.
     """
-    spark = df.sparkSession
+    spark, runs = df.sparkSession, [run for run in runs if run is not None]
     rows = with_quarter(df, run_col).checkpoint()
     quarters = {_dt.date(run.year, (run.month - 1) // 3 * 3 + 1, 1) for run in runs}
     kept = read_stored(spark, path, rows.schema).select(*rows.columns).where(

@@ -45,18 +45,27 @@ def _stored(spark: SparkSession, path: str, columns: list[str], schema_like: Dat
 # ---------------------------------------------------------------------------
 
 def stream_dedup_feed_polls(spark: SparkSession, root: str, out_root: str | None = None,
-                            available_now: bool = True) -> DataFrame:
+                            available_now: bool = True, remember: str | None = None) -> DataFrame:
     """Pass landed feed rows on with exact repeats removed.
 
     Streaming de-duplication keeps every row seen in checkpointed state, and
     the file sink commits each micro-batch exactly once, so a restart neither
     re-emits nor loses rows.  Different polls of one bar differ in
     ``fetched_at`` and are kept.
+
+    With ``remember`` (such as ``"7 days"``) a row is forgotten that long after it
+    landed, so state stops growing with the feed.  No new row is lost by that, however
+    old its poll; a repeat that lands later still is passed on again.
     """
     checkpoint, table = _locations(spark, root, "dedup_feed_polls", out_root)
     feed = table_stream(spark, root, "feed_bars")
     cols = [f.name for f in FEED_BARS.fields]
-    writer = feed.dropDuplicates(cols).writeStream.format("parquet").option("path", table)
+    if remember is None:
+        distinct = feed.dropDuplicates(cols)
+    else:
+        landed = feed.withColumn("landed_at", F.current_timestamp()).withWatermark("landed_at", remember)
+        distinct = landed.dropDuplicatesWithinWatermark(cols).drop("landed_at")
+    writer = distinct.writeStream.format("parquet").option("path", table)
     run_stream(writer.outputMode("append"), checkpoint, available_now)
     return _stored(spark, table, cols, spark.createDataFrame([], FEED_BARS))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import write_tables
 from quotecast.plans import ingest
 from quotecast.sources.versions import add_rows, read_version, unused_folders
+from quotecast.streaming.jobs import stream_dedup_feed_polls
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 3, 4, 9, 30, tzinfo=UTC)
@@ -67,3 +69,18 @@ def test_versions(spark, out_root):
         add_rows(rows(number), out_root, f"batch {number}", most_folders=3)
         assert found() == [1, 1, *range(2, number + 1)]
     assert len(unused_folders(spark, out_root, keep=1)) == 3 and unused_folders(spark, out_root, keep=9) == []
+
+
+def test_repeats_are_forgotten_after_a_while(spark, table_root, out_root):
+    poll = lambda symbol: (symbol, T0, DAY, 1.0, 9.0, 1.0, 2.0, 5.0)
+    root = write_tables(table_root, {"feed_bars": [poll("A"), poll("A"), poll("B")]})
+    passed = lambda: sorted(row.symbol for row in stream_dedup_feed_polls(
+        spark, root, out_root=out_root, remember="2 seconds").collect())
+    state = os.path.join(out_root, "streams", "dedup_feed_polls", "checkpoint")
+    held = lambda: spark.read.format("statestore").load(state).count()
+    assert passed() == ["A", "B"] == passed() and held() == 2
+    for number in (2, 3):
+        time.sleep(2.5)
+        _land(root, "feed_bars", number, [poll(f"C{number}")])
+        passed()
+    assert passed() == ["A", "B", "C2", "C3"] and held() < 4
