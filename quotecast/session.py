@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 # below the cluster's shared checkpoint folder.
 OUTPUT_ROOT_CONF = "quotecast.output.root"
 
+# Where streams keep their state.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Version of the partition layout of stored tables (upserted tables are
 # partitioned by symbol bucket and period); raised whenever it changes.
 STORAGE_LAYOUT = 3
@@ -41,8 +45,7 @@ def build_session(master: str | None = None, app_name: str = "quotecast",
         # Streaming state (every distinct feed row, every open poll and day)
         # grows with the data; RocksDB keeps it on local disk instead of the
         # executors' heap.  A restarted query keeps the provider it began with.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        STATE_STORE: ROCKSDB,
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

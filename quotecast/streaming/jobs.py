@@ -13,17 +13,19 @@ Checkpoints and sinks live below the output root of the table set.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.operators.dedup import current_bars, current_predictions
 from quotecast.plans.ingest import daily_bars_from_quotes, page_close_quotes, update_feed_log
-from quotecast.session import output_root
+from quotecast.session import ROCKSDB, STATE_STORE, output_root
 from quotecast.sources.landings import run_stream, table_stream
-from quotecast.sources.schemas import BAR_COLUMNS, FEED_BARS, PREDICTIONS, TABLES
+from quotecast.sources.schemas import BAR_COLUMNS, FEED_BARS, TABLES
 from quotecast.sources.sinks import path_exists, read_stored
 from quotecast.sources.upsert import upsert
+from quotecast.streaming.evaluation import OUTPUT, Evaluations
 
 PAGE_BAR_COLUMNS = ["symbol", "bar_date", "open", "high", "low", "close", "n_quotes",
                     "first_fetched_at", "last_fetched_at"]
@@ -125,52 +127,42 @@ def stream_evaluate_predictions(spark: SparkSession, root: str, out_root: str |
                                 available_now: bool = True) -> DataFrame:
     """Evaluate predictions as they are written and as actual bars arrive.
 
-    Both tables are read as streams into one micro-batch flow.  Each batch
-    upserts new prediction writes into the stored current predictions (the
-    state that holds predictions until their actual arrives) and new loads
-    into the stored current actuals, then recomputes the evaluations of every
-    (symbol, run_date) the batch touched and replaces them in the stored
-    evaluations.  All three writes are idempotent upserts.
+    Both tables are read as one stream whose state holds each symbol's current
+    predictions and closes (see ``evaluation``).  A batch gives the evaluations it
+    changed, however late their actual came, and these replace the stored ones.
     """
-    base = os.path.join(out_root or output_root(spark, root), "streams", "evaluate_predictions")
-    checkpoint = os.path.join(base, "checkpoint")
-    preds_path, bars_path, eval_path = (os.path.join(base, n) for n in
-                                        ("predictions", "actuals", "evaluations"))
-    pred_cols = [f.name for f in PREDICTIONS.fields]
-    preds = table_stream(spark, root, "predictions").withColumn("__kind", F.lit("p"))
-    loads = table_stream(spark, root, "price_bars").withColumn("__kind", F.lit("b"))
-    both = preds.unionByName(loads, allowMissingColumns=True)
+    checkpoint, table = _locations(spark, root, "evaluate_predictions", out_root)
+    nothing = lambda kind: F.lit(None).cast(kind)
+    preds = table_stream(spark, root, "predictions").select(
+        "symbol", F.col("prediction_date").alias("day"), F.unix_micros("written_at").alias("stamp"),
+        F.col("predicted_close").alias("value"), "prediction_id", "run_date")
+    loads = table_stream(spark, root, "price_bars").select(
+        "symbol", F.col("trading_date").alias("day"), F.unix_micros("loaded_at").alias("stamp"),
+        F.col("close").alias("value"), nothing("long").alias("prediction_id"), nothing("date").alias("run_date"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new_preds = current_predictions(batch.where(F.col("__kind") == "p").select(*pred_cols))
-        new_bars = current_bars(batch.where(F.col("__kind") == "b").select(*BAR_COLUMNS))
-        upsert(spark, preds_path, new_preds, ["symbol", "run_date"], ["written_at", "prediction_id"],
-               period_col="run_date")
-        upsert(spark, bars_path, new_bars, ["symbol", "trading_date"], ["loaded_at"],
-               period_col="trading_date")
-        if not (path_exists(spark, preds_path) and path_exists(spark, bars_path)):
-            # Only one side has arrived so far; its rows wait in the stored state.
-            batch.unpersist()
-            return
-        cur_preds = read_stored(spark, preds_path).select(*pred_cols)
-        actuals = read_stored(spark, bars_path).select(*BAR_COLUMNS)
-        by_pred = cur_preds.join(new_preds.select("symbol", "run_date"), ["symbol", "run_date"],
-                                 "left_semi")
-        by_bar = cur_preds.join(new_bars.select("symbol", F.col("trading_date").alias("prediction_date")),
-                                ["symbol", "prediction_date"], "left_semi")
-        affected = by_pred.unionByName(by_bar).distinct()
-        evaluated = affected.join(actuals.withColumnRenamed("trading_date", "prediction_date"),
-                                  ["symbol", "prediction_date"]).select(
-            "symbol", "run_date", "prediction_date", "predicted_close",
-            F.col("close").alias("actual_close"),
-            F.abs(F.col("predicted_close") - F.col("close")).alias("abs_error"))
-        upsert(spark, eval_path, evaluated.withColumn("__batch", F.lit(batch_id)),
-               ["symbol", "run_date"], ["__batch"], period_col="run_date",
-               delete_keys=affected.select("symbol", "run_date"))
-        batch.unpersist()
-
-    run_stream(both.writeStream.foreachBatch(apply), checkpoint, available_now)
-    return _stored(spark, eval_path, EVALUATION_COLUMNS, spark.createDataFrame(
+        changed = batch.checkpoint()
+        evaluated = changed.where("has_actual").select(
+            "symbol", "run_date", "prediction_date", "predicted_close", "actual_close",
+            F.abs(F.col("predicted_close") - F.col("actual_close")).alias("abs_error"), F.lit(batch_id).alias("__batch"))
+        upsert(spark, table, evaluated, ["symbol", "run_date"], ["__batch"], period_col="run_date",
+               delete_keys=changed.select("symbol", "run_date"), materialise=False)
+
+    evaluations = preds.unionByName(loads).groupBy("symbol").transformWithState(
+        Evaluations(), OUTPUT, "Update", "None")
+    with _rocksdb(spark):
+        run_stream(evaluations.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
+    return _stored(spark, table, EVALUATION_COLUMNS, spark.createDataFrame(
         [], "symbol string, run_date date, prediction_date date, predicted_close double, "
             "actual_close double, abs_error double"))
+
+
+@contextmanager
+def _rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Keep state in RocksDB, which state of several maps needs, while a stream starts."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
