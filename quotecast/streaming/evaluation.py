@@ -1,8 +1,9 @@
 """State of the stream that evaluates predictions.
 
 For each symbol it keeps the current prediction of every run and the current close of
-every session, in maps of which a batch reads and writes only the dates it touches.
-Both grow with the calendar, not with how often rows are loaded again.
+every session.  Every access to the state costs a call, so dates are kept by quarter: a
+long history takes few calls, and a day's rows read and write only the quarters they
+touch.  The state grows with the calendar, not with how often rows are loaded again.
 """
 
 from __future__ import annotations
@@ -25,54 +26,77 @@ def _newer(one: tuple, other: tuple | None) -> bool:
     return other is None or rank(one) > rank(other)
 
 
+def _quarter(at: _dt.date | None) -> _dt.date | None:
+    return at and _dt.date(at.year, (at.month - 1) // 3 * 3 + 1, 1)
+
+
+class Versions:
+    """The current version of each date of one symbol, read from the state by quarter."""
+
+    def __init__(self, state: MapState):
+        self.state, self.known = state, state.exists()
+        self.quarters: dict[_dt.date | None, dict[_dt.date | None, tuple]] = {}
+
+    def of(self, quarter: _dt.date | None) -> dict[_dt.date | None, tuple]:
+        """All versions of a quarter, by date."""
+        if quarter not in self.quarters:
+            columns = self.state.getValue((quarter,)) if self.known else None
+            self.quarters[quarter] = {at: tuple(version) for at, *version in zip(*columns or ())}
+        return self.quarters[quarter]
+
+    def get(self, at: _dt.date | None) -> tuple | None:
+        return self.of(_quarter(at)).get(at)
+
+    def update(self, found: dict[_dt.date | None, tuple]) -> set[_dt.date | None]:
+        """Store the versions that are newer than those known, and name their dates."""
+        newer = {at for at, version in found.items() if _newer(version, self.get(at))}
+        for at in newer:
+            self.of(_quarter(at))[at] = found[at]
+        for quarter in set(map(_quarter, newer)):
+            columns = zip(*((at, *version) for at, version in self.of(quarter).items()))
+            self.state.updateValue((quarter,), tuple(map(list, columns)))
+        return newer
+
+
 class Evaluations(StatefulProcessor):
     """Gives every run anew whose prediction or actual close changed."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.runs = handle.getMapState("runs", "run_date date", "stamp long, prediction_id long, day date, value double")
-        self.closes = handle.getMapState("closes", "day date", "stamp long, value double")
-        # Runs that ever predicted a session.
-        self.waiting = handle.getMapState("waiting", "day date", "run_dates array<date>")
+        self.runs = handle.getMapState("runs", "quarter date", "run_dates array<date>, stamps array<long>, "
+                                       "prediction_ids array<long>, days array<date>, values array<double>")
+        self.closes = handle.getMapState("closes", "quarter date",
+                                         "days array<date>, stamps array<long>, values array<double>")
+        # Quarters of the runs that ever predicted a session of a quarter.
+        self.waiting = handle.getMapState("waiting", "quarter date", "run_quarters array<date>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        runs: dict[_dt.date, tuple] = {}
-        closes: dict[_dt.date, tuple] = {}
+        new_runs: dict[_dt.date, tuple] = {}
+        new_closes: dict[_dt.date, tuple] = {}
         for row in rows:
-            newest, at, version = (closes, row.day, (row.stamp, row.value)) if row.run_date is None else (
-                runs, row.run_date, (row.stamp, row.prediction_id, row.day, row.value))
+            newest, at, version = (new_closes, row.day, (row.stamp, row.value)) if row.run_date is None else (
+                new_runs, row.run_date, (row.stamp, row.prediction_id, row.day, row.value))
             if _newer(version, newest.get(at)):
                 newest[at] = version
-        changed = set()
-        waited = self.waiting.exists()
-        for day in self._updated(self.closes, closes):
-            if waited:
-                changed |= set(self._waiting_for(day))
-        for run_date in self._updated(self.runs, runs):
-            changed.add(run_date)
-            day = runs[run_date][2]
-            if run_date not in (others := self._waiting_for(day)):
-                self.waiting.updateValue((day,), ([*others, run_date],))
+        runs, closes = Versions(self.runs), Versions(self.closes)
+        days, changed = closes.update(new_closes), runs.update(new_runs)
+        self._wait({(_quarter(new_runs[run_date][2]), _quarter(run_date)) for run_date in changed})
+        for quarter in {run for day in set(map(_quarter, days)) for run in self._waiting_for(day)}:
+            changed |= {run_date for run_date, (_, _, day, _) in runs.of(quarter).items() if day in days}
         for run_date in sorted(changed):
-            _, _, day, value = self._get(self.runs, run_date)
-            actual = self._get(self.closes, day)
+            _, _, day, value = runs.get(run_date)
+            actual = closes.get(day)
             yield Row(symbol=key[0], run_date=run_date, prediction_date=day, predicted_close=value,
                       has_actual=actual is not None, actual_close=actual[1] if actual else None)
 
-    def _updated(self, state: MapState, found: dict[_dt.date, tuple]) -> Iterator[_dt.date]:
-        """Store the versions that are newer than those known, and name their dates."""
-        known = state.exists()
-        for at, version in found.items():
-            if not known or _newer(version, self._get(state, at)):
-                state.updateValue((at,), version)
-                yield at
-
-    def _waiting_for(self, day: _dt.date) -> list[_dt.date]:
-        return (self._get(self.waiting, day) or ([],))[0]
-
-    @staticmethod
-    def _get(state: MapState, at: _dt.date) -> tuple | None:
-        value = state.getValue((at,))
-        return None if value is None else tuple(value)
+    def _wait(self, pairs: set[tuple[_dt.date | None, _dt.date]]) -> None:
+        """Remember which quarters' runs predict sessions of which quarters."""
+        for day in {day for day, _ in pairs}:
+            known = self._waiting_for(day)
+            if more := {run for other, run in pairs if other == day}.difference(known):
+                self.waiting.updateValue((day,), ([*known, *more],))
+
+    def _waiting_for(self, day: _dt.date | None) -> list[_dt.date]:
+        return (self.waiting.getValue((day,)) or ([],))[0] if self.waiting.exists() else []
 
     def close(self) -> None:
         pass

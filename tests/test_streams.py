@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
+from pyspark.sql import Row
 
 from conftest import assert_same_rows, data_dir, write_tables
 from quotecast.streaming import jobs
+from quotecast.streaming.evaluation import Evaluations
 
 D = dt.date
 UTC = dt.timezone.utc
@@ -52,6 +55,48 @@ def test_evaluations_follow_late_actuals_and_rewrites(spark, table_root, out_roo
     assert final == {D(2024, 3, 4): 1.0, D(2024, 3, 5): 4.0}
 
 
+class CountedMap(dict):
+    """Map state in memory that counts the calls made to it."""
+
+    calls = 0
+
+    def exists(self):
+        self.calls += 1
+        return bool(self)
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+
+def test_long_histories_take_few_state_calls():
+    # Made-up closes and predictions of one symbol over four years.
+    maps: dict[str, CountedMap] = {}
+    handle = SimpleNamespace(getMapState=lambda name, key, value: maps.setdefault(name, CountedMap()))
+    state = Evaluations()
+    state.init(handle)
+    row = lambda day, value, run=None: Row(symbol="S", day=day, stamp=1, value=value,
+                                           prediction_id=run and 1, run_date=run)
+    calls = lambda: sum(found.calls for found in maps.values())
+    days = [D(2020, 1, 1) + dt.timedelta(i) for i in range(1461)]
+    # Each run predicts the next day; closes land first, then the runs, then one corrected close.
+    assert not list(state.handleInputRows(("S",), iter([row(day, 2.0) for day in days]), None))
+    runs = [row(day + dt.timedelta(1), 3.0, day) for day in days]
+    found = list(state.handleInputRows(("S",), iter(runs), None))
+    assert [(r.run_date, r.prediction_date, r.actual_close) for r in found] == [
+        (day, day + dt.timedelta(1), 2.0 if day < days[-1] else None) for day in days]
+    assert calls() < 200
+    before = calls()
+    late = Row(symbol="S", day=D(2021, 1, 1), stamp=2, value=5.0, prediction_id=None, run_date=None)
+    found = list(state.handleInputRows(("S",), iter([late]), None))
+    assert [(r.run_date, r.actual_close) for r in found] == [(D(2020, 12, 31), 5.0)]
+    assert calls() - before < 12
+
+
 def test_feed_log_from_several_landings_equals_batch(spark, table_root, out_root):
     src = os.path.join(data_dir(), "sf0.01")
     _split(src, "feed_bars", table_root, 3)
