@@ -43,6 +43,8 @@ def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 # What an edit returns for a document that goes.
 DROPPED = ...
+# Documents whose old and new texts a worker holds at the same time.
+EDITED_DOCUMENTS = 1_000
 
 
 def edit_texts(docs: DataFrame, edit: Callable[[str | None], object]) -> DataFrame:
@@ -53,7 +55,9 @@ def edit_texts(docs: DataFrame, edit: Callable[[str | None], object]) -> DataFra
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (batch.slice(start, EDITED_DOCUMENTS) for batch in batches
+                  for start in range(0, len(batch), EDITED_DOCUMENTS))
+        for batch in slices:
             at = names.index("text")
             made = [edit(text.as_py()) for text in batch.column(at)]
             kept = [text is not DROPPED for text in made]

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,8 +29,9 @@ from quotecast.llm.corpus import corpus_table
 from quotecast.llm.word_bpe import pieces as text_parts
 
 MARK = "▁"
-# Words and pairs of pieces that a worker remembers before it starts anew.
-TABLE_WORDS = 1_000_000
+# Words that a worker remembers before it forgets all but those of its latest texts.
+TABLE_WORDS = 200_000
+# Pairs of pieces that it remembers before it starts anew.
 TABLE_PAIRS = 1_000_000
 # Documents encoded together.
 BATCH_DOCUMENTS = 1_000
@@ -87,6 +89,8 @@ class PieceModel:
         if known is None:
             if len(self.pairs) >= TABLE_PAIRS:
                 self.pairs.clear()
+            # Pieces recur in many pairs, which share one string of each.
+            pair = sys.intern(before), sys.intern(piece)
             known = self.pairs[pair] = self.merge(before + piece) == [part for part in pair if part]
         return known
 
@@ -126,14 +130,18 @@ class PieceModel:
         return np.array([self.bytes[byte] for byte in char.encode()], "<i4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of every text, without begin and end; a null text has none."""
+        """Ids of every text, without begin and end; a null text has none.
+
+        Most words of a corpus are rare and only fill the table.  When it is full, it
+        keeps those of the latest texts, which hold the common ones.
+        """
         split = [[word for i, part in enumerate(text_parts(text))
                   for word in self.words(MARK * (not i) + part.replace(" ", MARK))] if text else []
                  for text in texts]
-        new = set().union(*split).difference(self.table)
+        found = set().union(*split)
+        new = found.difference(self.table)
         if len(self.table) + len(new) > TABLE_WORDS:
-            self.table.clear()
-            new = set().union(*split)
+            self.table = {word: self.table[word] for word in found.difference(new)}
         self.table.update(self.encode_words(new))
         return [np.frombuffer(b"".join(map(self.table.__getitem__, words)), "<i4") for words in split]
 
