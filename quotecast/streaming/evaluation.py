Hand rows to streamed evaluations as frames

Symptom: stream_evaluate_predictions spent most of its CPU in Python while taking in bars and predictions.
Evidence: Spark read each field of each row by itself for the stateful operator: 74 us a row for 100,000 bars, 11 us as frames.
Fix: the operator takes and returns pandas frames; nulls, NaN and large ids are kept apart. The stream starts anew in a folder of its own, since Spark can't read on the state of the operator on single rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1428 -> 582 s, shuffle 0.16 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.12 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3020 -> 1442 s, shuffle 0.95 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.71 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1341 -> 544 s, shuffle 0.16 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.12 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -4,19 +4,39 @@ For each symbol it keeps the current prediction of every run and the current clo
 every session.  Every access to the state costs a call, so dates are kept by quarter: a
 long history takes few calls, and a day's rows read and write only the quarters they
 touch.  The state grows with the calendar, not with how often rows are loaded again.
+
+Spark hands rows over as pandas frames, since it would read them value by value
+otherwise.  Pandas has no null in numbers, so ``framed`` marks those.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections import namedtuple
 from collections.abc import Iterator
 
-from pyspark.sql import Row
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import MapState
 
 OUTPUT = ("symbol string, run_date date, prediction_date date, predicted_close double, has_actual boolean, "
           "actual_close double")
+_OUTPUT_FRAME = pa.schema([("symbol", pa.string()), ("run_date", pa.date32()), ("prediction_date", pa.date32()),
+                           ("predicted_close", pa.float64()), ("has_actual", pa.bool_()), ("actual_close", pa.float64())])
+
+# The least long stands for null; no time and no id comes near it.
+_NO_NUMBER = -2 ** 63
+_Input = namedtuple("_Input", "day run_date stamp prediction_id value")
+
+
+def framed(rows: DataFrame) -> DataFrame:
+    """Input of ``FramedEvaluations`` from rows of ``symbol`` and the fields of ``_Input``."""
+    number = lambda name: F.coalesce(name, F.lit(_NO_NUMBER)).alias(name)
+    return rows.select("symbol", "day", "run_date", number("stamp"), number("prediction_id"), "value",
+                       F.col("value").isNotNull().alias("has_value"))
 
 
 def _newer(one: tuple, other: tuple | None) -> bool:
@@ -100,3 +120,21 @@ class Evaluations(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class FramedEvaluations(Evaluations):
+    """The same evaluations, taking rows as ``framed`` gives them and returning frames."""
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        found = [row.asDict() for row in super().handleInputRows(key, self._rows(rows), timerValues)]
+        if found:
+            # Columns kept by Arrow tell a null from a NaN.
+            yield pa.Table.from_pylist(found, _OUTPUT_FRAME).to_pandas(types_mapper=pd.ArrowDtype)
+
+    @staticmethod
+    def _rows(frames: Iterator[pd.DataFrame]) -> Iterator[_Input]:
+        number = lambda value: None if value == _NO_NUMBER else value
+        for frame in frames:
+            columns = (frame[name].tolist() for name in (*_Input._fields, "has_value"))
+            for day, run_date, stamp, prediction_id, value, has_value in zip(*columns):
+                yield _Input(day, run_date, number(stamp), number(prediction_id), value if has_value else None)

@@ -25,7 +25,7 @@ from quotecast.sources.landings import run_stream, table_stream
 from quotecast.sources.schemas import BAR_COLUMNS, FEED_BARS, TABLES
 from quotecast.sources.sinks import path_exists, read_stored
 from quotecast.sources.upsert import upsert
-from quotecast.streaming.evaluation import OUTPUT, Evaluations
+from quotecast.streaming.evaluation import OUTPUT, FramedEvaluations, framed
 
 PAGE_BAR_COLUMNS = ["symbol", "bar_date", "open", "high", "low", "close", "n_quotes",
                     "first_fetched_at", "last_fetched_at"]
@@ -131,8 +131,9 @@ def stream_evaluate_predictions(spark: SparkSession, root: str, out_root: str |
     predictions and closes (see ``evaluation``).  A batch gives the evaluations it
     changed, however late their actual came, and these replace the stored ones.
     """
-    # State by single dates, as kept in the folder evaluate_predictions, can't be read on.
-    checkpoint, table = _locations(spark, root, "evaluate_predictions_by_quarter", out_root)
+    # State kept in folders named otherwise can't be read on: by single dates in evaluate_predictions,
+    # by an operator on single rows in evaluate_predictions_by_quarter.
+    checkpoint, table = _locations(spark, root, "evaluate_predictions_framed", out_root)
     nothing = lambda kind: F.lit(None).cast(kind)
     preds = table_stream(spark, root, "predictions").select(
         "symbol", F.col("prediction_date").alias("day"), F.unix_micros("written_at").alias("stamp"),
@@ -149,8 +150,8 @@ def stream_evaluate_predictions(spark: SparkSession, root: str, out_root: str |
         upsert(spark, table, evaluated, ["symbol", "run_date"], ["__batch"], period_col="run_date",
                delete_keys=changed.select("symbol", "run_date"), materialise=False)
 
-    evaluations = preds.unionByName(loads).groupBy("symbol").transformWithState(
-        Evaluations(), OUTPUT, "Update", "None")
+    evaluations = framed(preds.unionByName(loads)).groupBy("symbol").transformWithStateInPandas(
+        FramedEvaluations(), OUTPUT, "Update", "None")
     with _rocksdb(spark):
         run_stream(evaluations.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
     return _stored(spark, table, EVALUATION_COLUMNS, spark.createDataFrame(

@@ -7,12 +7,13 @@ import datetime as dt
 import os
 from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import Row
 
 from conftest import assert_same_rows, data_dir, write_tables
 from quotecast.streaming import jobs
-from quotecast.streaming.evaluation import Evaluations
+from quotecast.streaming.evaluation import Evaluations, FramedEvaluations, framed
 
 D = dt.date
 UTC = dt.timezone.utc
@@ -76,9 +77,8 @@ class CountedMap(dict):
 def test_long_histories_take_few_state_calls():
     # Made-up closes and predictions of one symbol over four years.
     maps: dict[str, CountedMap] = {}
-    handle = SimpleNamespace(getMapState=lambda name, key, value: maps.setdefault(name, CountedMap()))
     state = Evaluations()
-    state.init(handle)
+    state.init(_handle(maps))
     row = lambda day, value, run=None: Row(symbol="S", day=day, stamp=1, value=value,
                                            prediction_id=run and 1, run_date=run)
     calls = lambda: sum(found.calls for found in maps.values())
@@ -97,6 +97,44 @@ def test_long_histories_take_few_state_calls():
     assert calls() - before < 12
 
 
+def _handle(maps: dict[str, CountedMap]) -> SimpleNamespace:
+    return SimpleNamespace(getMapState=lambda name, key, value: maps.setdefault(name, CountedMap()))
+
+
+def test_frames_keep_nulls_nans_and_large_numbers(spark):
+    # Made-up rows: two predictions of a run whose ids a float can't tell apart, and odd closes.
+    large, nan = 2 ** 62, float("nan")
+    rows = [("S", D(2024, 3, 4), 1, 3.0, large + 1, D(2024, 3, 4)), ("S", D(2024, 3, 5), 1, 2.0, large, D(2024, 3, 4)),
+            ("S", D(2024, 3, 5), None, nan, 7, D(2024, 3, 5)), ("S", D(2024, 3, 6), 1, None, 8, D(2024, 3, 6)),
+            ("S", D(2024, 3, 4), 1, None, None, None), ("S", D(2024, 3, 5), 1, nan, None, None)]
+    frame = framed(spark.createDataFrame(
+        rows, "symbol string, day date, stamp long, value double, prediction_id long, run_date date")).toPandas()
+    state, maps = FramedEvaluations(), {}
+    state.init(_handle(maps))
+    found, = state.handleInputRows(("S",), iter([frame[:3], frame[3:]]), None)
+    assert isinstance(found, pd.DataFrame)
+    assert str(found["actual_close"].array.__arrow_array__().to_pylist()) == "[None, nan, None]"
+    assert str(found["predicted_close"].array.__arrow_array__().to_pylist()) == "[3.0, nan, None]"
+    assert found["has_actual"].tolist() == [True, True, False]
+    ids = [number for _, _, numbers, *_ in maps["runs"].values() for number in numbers]
+    assert sorted(ids) == [7, 8, large + 1]
+    assert maps["runs"][(D(2024, 1, 1),)][1][ids.index(7)] is None
+
+
+def test_streamed_evaluations_tell_null_from_nan(spark, table_root, out_root):
+    # Made-up closes and predictions, some missing; one symbol has no name.
+    t, nan = dt.datetime(2024, 3, 4, 18, tzinfo=UTC), float("nan")
+    bar = lambda symbol, day, close: (symbol, D(2024, 3, day), 1.0, 1.0, 1.0, close, 0.0, 0.0, t)
+    run = lambda number, symbol, day, close: (number, D(2024, 3, day), symbol, D(2024, 3, day), close, None, t)
+    root = write_tables(table_root, {
+        "price_bars": [bar("S", 4, nan), bar("S", 5, None), bar("S", 6, 1.0), bar(None, 4, 3.0)],
+        "predictions": [run(1, "S", 4, 1.0), run(2, "S", 5, 1.0), run(3, "S", 6, None), run(4, "S", 7, 1.0),
+                        run(5, None, 4, nan)]})
+    found = jobs.stream_evaluate_predictions(spark, root, out_root=out_root).collect()
+    assert sorted(str((r.symbol, r.run_date.day, r.predicted_close, r.actual_close, r.abs_error)) for r in found) == [
+        "('S', 4, 1.0, nan, nan)", "('S', 5, 1.0, None, None)", "('S', 6, None, 1.0, None)", "(None, 4, nan, 3.0, nan)"]
+
+
 def test_feed_log_from_several_landings_equals_batch(spark, table_root, out_root):
     src = os.path.join(data_dir(), "sf0.01")
     _split(src, "feed_bars", table_root, 3)
