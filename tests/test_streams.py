@@ -159,6 +159,16 @@ def test_dedup_and_page_bars_from_several_landings(spark, table_root, out_root):
     assert_same_rows(bars, [tuple(r) for r in ingest.page_quote_bars(spark, src).collect()])
 
 
+def test_streams_with_state_store_one_file_a_partition(spark, table_root, out_root):
+    src = os.path.join(data_dir(), "sf0.01")
+    for table in ("quote_pages", "predictions", "price_bars"):
+        _split(src, table, table_root, 1)
+    for job in (jobs.stream_page_daily_bars, jobs.stream_evaluate_predictions):
+        files = job(spark, table_root, out_root=out_root).inputFiles()
+        assert files
+        assert len({os.path.dirname(file) for file in files}) == len(files)
+
+
 def test_batch_jobs_read_every_landing(spark, table_root):
     from quotecast.plans import history
 
