@@ -186,14 +186,15 @@ def poll_bars(feed: DataFrame) -> DataFrame:
             .select("symbol", "fetched_at", "bar_date", "b.*"))
 
 
-def feed_snapshots(feed: DataFrame) -> DataFrame:
+def feed_snapshots(feed: DataFrame, reduced: bool = False) -> DataFrame:
     """One log row per poll: its last bar rounded half-to-even, and the
-    change against the poll's previous bar's unrounded close."""
-    bars = poll_bars(feed)
-    w = Window.partitionBy("symbol", "fetched_at").orderBy("bar_date")
+    change against the poll's previous bar's unrounded close.
+
+    ``reduced`` says that ``feed`` holds rows as ``poll_bars`` gives them."""
+    bars = feed if reduced else poll_bars(feed)
     last_first = Window.partitionBy("symbol", "fetched_at").orderBy(F.col("bar_date").desc())
     staged = bars.select(
-        "*", F.lag("close").over(w).alias("__prev"),
+        "*", F.lead("close").over(last_first).alias("__prev"),
         F.row_number().over(last_first).alias("__rn"),
     ).where(F.col("__rn") == 1)
     rc = round_half_even("close", 2)
@@ -225,10 +226,10 @@ def update_feed_log(spark: SparkSession, root: str, base: str, available_now: bo
         if bars.isEmpty():
             return
         grown = path_exists(spark, polls)
-        upsert(spark, polls, bars, [*poll, "bar_date"], values, period_col="fetched_at", materialise=False)
+        upsert(spark, polls, bars, [*poll, "bar_date"], values, period_col="fetched_at", materialise=False, unique=True)
         touched = bars if not grown else read_stored(spark, polls).join(bars.select(*poll).distinct(), poll, "left_semi")
-        upsert(spark, table, feed_snapshots(touched).withColumn("__batch", F.lit(batch_id)),
-               ["symbol", "source_timestamp"], ["__batch"], period_col="source_timestamp", skip_unchanged=False)
+        upsert(spark, table, feed_snapshots(touched, reduced=True).withColumn("__batch", F.lit(batch_id)),
+               ["symbol", "source_timestamp"], ["__batch"], period_col="source_timestamp", skip_unchanged=False, unique=True)
 
     run_stream(table_stream(spark, root, "feed_bars").writeStream.foreachBatch(apply),
                os.path.join(base, "checkpoint"), available_now)

@@ -65,7 +65,7 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
            order_by: list[str], bucket_col: str = "symbol", buckets: int = DEFAULT_BUCKETS,
            period_col: str | None = None, grain: str = DEFAULT_GRAIN,
            delete_keys: DataFrame | None = None, skip_unchanged: bool = True,
-           materialise: bool = True) -> None:
+           materialise: bool = True, unique: bool = False) -> None:
     """Merge ``incoming`` into the table at ``path``.
 
     ``period_col`` (a key column holding a date or timestamp) adds the time
@@ -76,7 +76,8 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     that carry a fresh stamp (a fit time, a batch number) and so never match.
     ``materialise`` checkpoints the incoming rows once, since they are read
     several times; turn it off when they are already a cheap read of
-    checkpointed rows.
+    checkpointed rows.  ``unique`` says that the incoming rows hold each key
+    once, so that the first rows of a table are stored without a reduction.
     """
     columns = incoming.columns
     exists = path_exists(spark, path)
@@ -85,7 +86,9 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
     part_cols = list(parts)
     incoming = incoming.withColumns(parts)
     if not exists:
-        first = latest_per_key(incoming, part_cols + keys, order_by).checkpoint()
+        first = incoming if unique else latest_per_key(incoming, part_cols + keys, order_by)
+        if materialise or not unique:
+            first = first.checkpoint()
         if not first.isEmpty():
             write_partitions(first, path, part_cols)
         return

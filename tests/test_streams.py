@@ -144,6 +144,34 @@ def test_feed_log_from_several_landings_equals_batch(spark, table_root, out_root
     assert_same_rows(streamed, [tuple(r) for r in batch])
 
 
+def test_feed_log_keeps_odd_polls_over_landings(spark, table_root, out_root):
+    # Made-up polls: repeats, two closes on one date, bars without a date, a symbol without a name.
+    bar = lambda symbol, hour, day, close: (symbol, dt.datetime(2024, 3, 5, hour, tzinfo=UTC), day and D(2024, 3, day),
+                                            None, close, close, close, 1.0)
+    landings = [[bar("S", 1, 4, 90.0), bar("S", 1, 4, 90.0), bar("S", 1, 4, 95.0), bar("S", 1, 5, 99.0),
+                 bar("S", 2, None, 50.0), bar("S", 2, 4, 60.0), bar(None, 1, 4, 7.0)],
+                [bar("S", 1, 6, 100.0)]]
+    expected = [[("S", 1, 5, 99.0, 4.0, 4.21), ("S", 2, 4, 60.0, 10.0, 20.0), (None, 1, 4, 7.0, 0.0, 0.0)],
+                [("S", 1, 6, 100.0, 1.0, 1.01), ("S", 2, 4, 60.0, 10.0, 20.0), (None, 1, 4, 7.0, 0.0, 0.0)]]
+    for number, (rows, want) in enumerate(zip(landings, expected)):
+        write_tables(os.path.join(out_root, "landed"), {"feed_bars": rows})
+        pq.write_table(pq.read_table(os.path.join(out_root, "landed", "feed_bars.parquet")),
+                       os.path.join(table_root, f"feed_bars-{number:04d}.parquet"))
+        log = jobs.stream_feed_log(spark, table_root, out_root=out_root).selectExpr(
+            "symbol", "hour(source_timestamp)", "day(date)", "close", "change", "percent_change").collect()
+        assert_same_rows(log, want)
+
+
+def test_reduced_polls_are_shuffled_once_for_the_log(spark):
+    from quotecast.plans import ingest
+    from quotecast.sources.schemas import FEED_BARS
+
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    bars = ingest.poll_bars(spark.createDataFrame([], FEED_BARS))
+    log = ingest.feed_snapshots(spark.createDataFrame([], bars.schema), reduced=True)
+    assert plan(log).count("Exchange") == 1
+
+
 def test_dedup_and_page_bars_from_several_landings(spark, table_root, out_root):
     import duckdb
 
